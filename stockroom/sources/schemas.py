@@ -71,3 +71,31 @@ KEYED_TABLES = [
 def key_column(table: str) -> str:
     """Name of a table's key, its first column."""
     return SCHEMAS[table].fields[0].name
+
+
+_D = T.DateType()
+
+# Working-layer fact tables written by the stock ledger.
+WORKING_SCHEMAS = {
+    "sales_fact": _struct(
+        ("sales_id", _L), ("order_id", _L), ("order_date", _D), ("product_id", _L),
+        ("quantity", _I), ("sales", _MONEY), ("cogs", _MONEY), ("profit", _MONEY),
+        ("discount", _MONEY), ("customer_id", _L),
+    ),
+    "orders_fact": _struct(("order_id", _L), ("order_date", _D), ("expenses", _MONEY), ("customer_id", _L)),
+    "backorders_fact": _struct(
+        ("backorder_id", _L), ("quantity", _I), ("date_backorder", _D), ("product_id", _L),
+        ("customer_id", _L),
+    ),
+    "daily_inventory_fact": _struct(
+        ("daily_inventory_id", _L), ("product_id", _L), ("quantity", _L),
+        ("cost_price", T.DecimalType(18, 2)), ("inventory_date", _D),
+    ),
+    "purchase_fact": _struct(
+        ("purchase_id", _L), ("order_date", _D), ("delivery_date", _D), ("supplier_id", _L),
+        ("product_id", _L), ("order_quantity", _I), ("order_cost", _MONEY), ("status", _S),
+    ),
+    "inventory_fact": _struct(
+        ("inventory_id", _L), ("product_id", _L), ("quantity", _I), ("cost_price", _MONEY),
+    ),
+}

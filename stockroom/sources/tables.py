@@ -91,8 +91,13 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     return path
 
 
+def latest_version(spark: SparkSession, table_dir: str) -> int:
+    """Highest version number of a versioned table (only file footers are read)."""
+    versions = spark.read.option("mergeSchema", "true").parquet(table_dir)
+    return int(versions.agg(F.max("version")).first()[0])
+
+
 def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read the highest version of a versioned table (partition pruning keeps it to one folder)."""
-    all_versions = spark.read.parquet(table_dir)
-    latest = all_versions.agg(F.max("version")).first()[0]
-    return all_versions.where(F.col("version") == F.lit(latest)).drop("version")
+    """Read the highest version of a versioned table; versions may differ in columns."""
+    v = latest_version(spark, table_dir)
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={v:06d}")
