@@ -21,3 +21,21 @@ def date_lit(value) -> Column:
 def day_number(col: Column, origin) -> Column:
     """Whole days from ``origin`` to the date of ``col``."""
     return F.datediff(F.to_date(col), date_lit(origin))
+
+
+_EPOCH_NTZ = dt.datetime(1970, 1, 1)
+
+
+def ntz_to_instant(col: Column) -> Column:
+    """A wall-clock ``timestamp_ntz`` as the instant with the same UTC wall clock.
+
+    Streaming watermarks and windows need ``timestamp`` columns; this keeps
+    hour boundaries on the wall clock whatever the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(col: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
