@@ -42,6 +42,10 @@ _IN = ["product_id", "day", "kind", "line_id", "order_id", "customer_id", "qty",
 
 CONFIG, OPEN_ORDER, LINE, CLOSE = 0, 1, 2, 3
 
+# New orders are numbered by their order day: -(days since this epoch). A
+# product raises at most one order a day, so the number is unique per product.
+ORDER_EPOCH = dt.date(2000, 1, 1)
+
 
 def _half_up(num: int, den: int) -> int:
     q = (abs(num) * 2 + den) // (den * 2)
@@ -54,7 +58,6 @@ def _replay_fold(batches):
     cfg = None
     pending: list = []
     pending_qty = 0
-    seq = 0
     for rb in batches:
         c = {name: rb.column(name).to_pylist() for name in _IN}
         out = {name: [] for name in _OUT}
@@ -66,7 +69,7 @@ def _replay_fold(batches):
         for i in range(len(c["kind"])):
             p = c["product_id"][i]
             if p != key:
-                key, q, v, cfg, pending, pending_qty, seq = p, 0, 0, None, [], 0, 0
+                key, q, v, cfg, pending, pending_qty = p, 0, 0, None, [], 0
             kind = c["kind"][i]
             day = c["day"][i]
             if kind == CONFIG:
@@ -101,11 +104,11 @@ def _replay_fold(batches):
                 pending = still
                 level, lot, lead, lot_cents, _, purchasable = cfg
                 if purchasable and lot > 0 and level > q + pending_qty:
-                    seq += 1
+                    ref = -(day - ORDER_EPOCH).days
                     due = day + dt.timedelta(days=lead)
-                    pending.append((due, lot, lot_cents, -seq))
+                    pending.append((due, lot, lot_cents, ref))
                     pending_qty += lot
-                    emit("order", p, day, -seq, qty=lot, amount=lot_cents, due=due)
+                    emit("order", p, day, ref, qty=lot, amount=lot_cents, due=due)
                 emit("snapshot", p, day, qty=q, amount=v)
         yield pa.RecordBatch.from_arrays(
             [pa.array(out[name], t) for name, t in zip(_OUT, _OUT_TYPES)], names=_OUT)
@@ -132,8 +135,8 @@ def replay(stock: DataFrame, open_orders: DataFrame, lines: DataFrame, products:
     products are replayed. ``open_orders``: ``purchase_id, product_id, due,
     qty, cents`` of orders not yet received. ``lines``: distinct valid lines
     with ``order_date``. Record types: ``sale``, ``backorder``, ``receipt``,
-    ``order`` (new purchase order, ``ref_id`` its negative sequence number
-    within the product) and ``snapshot``. Lines of products without stock are
+    ``order`` (new purchase order; ``ref_id`` is minus its order day counted
+    from ``ORDER_EPOCH``) and ``snapshot``. Lines of products without stock are
     not included (they are backordered in full by :func:`unstocked_backorders`).
     """
     spark = stock.sparkSession
@@ -201,3 +204,20 @@ def open_orders_from_export(purchase_orders: DataFrame, products: DataFrame, sta
                 F.col("order_quantity").cast("bigint").alias("qty"),
                 F.coalesce(cost, F.lit(0)).cast("bigint").alias("cents"))
     )
+
+
+def state_after(long_table: DataFrame, open_orders: DataFrame, day: dt.date):
+    """Stock and open orders at the close of ``day`` from a replay's long table.
+
+    Returns ``(stock, open_orders)`` in the shapes :func:`replay` takes, so a
+    later period continues exactly where this one stopped.
+    """
+    rec = F.col("record_type")
+    stock = long_table.where((rec == "snapshot") & (F.col("day") == date_lit(day))).select(
+        "product_id", F.col("qty").alias("q0"), F.col("amount").alias("v0"))
+    raised = long_table.where(rec == "order").select(
+        F.col("ref_id").alias("purchase_id"), "product_id", "due", "qty", F.col("amount").alias("cents"))
+    received = long_table.where(rec == "receipt").select("product_id", F.col("ref_id").alias("purchase_id"))
+    still_open = open_orders.select("purchase_id", "product_id", "due", "qty", "cents").unionByName(raised).join(
+        received, ["product_id", "purchase_id"], "left_anti")
+    return stock, still_open
