@@ -1,8 +1,7 @@
 """Order-line intake: de-duplication, validation and quarantine.
 
-Repeated deliveries of a line are identical rows, so de-duplication keeps
-any one copy per ``line_id``. It is a hash aggregate on ``line_id`` with
-map-side combine; no window and no sort.
+Repeated deliveries of a line are identical rows, so de-duplication is a
+``distinct`` over whole rows: a hash aggregate, with no sort.
 """
 
 from __future__ import annotations
@@ -17,17 +16,26 @@ LINE_COLUMNS = ["line_id", "order_id", "order_ts", "received_ts", "customer_id",
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``."""
-    return order_lines.dropDuplicates(["line_id"])
+    """One row per ``line_id`` (repeated deliveries of a line are identical rows)."""
+    return order_lines.distinct()
 
 
-def valid_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct lines with a positive quantity and a known product, with ``order_date``."""
+def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct lines with a positive quantity and a known product, with ``order_date``.
+
+    The result is hash-partitioned by (product, order date): that one
+    exchange serves the de-duplication (copies share product and date), the
+    per-day demand aggregate and the within-day allocation window, and it
+    spreads a busy product over as many tasks as it has trading days.
+    """
+    n = partitions or int(order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = products.select("product_id")
     return (
-        distinct_lines(order_lines.where(F.col("quantity") > 0))
-        .join(known, "product_id", "left_semi")
+        order_lines.where(F.col("quantity") > 0)
         .withColumn("order_date", F.to_date("order_ts"))
+        .repartition(n, "product_id", "order_date")
+        .distinct()
+        .join(known, "product_id", "left_semi")
     )
 
 

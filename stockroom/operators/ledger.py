@@ -135,8 +135,11 @@ def allocate(lines: DataFrame, opening: DataFrame, receipts: DataFrame,
     w = (Window.partitionBy("product_id", "order_date").orderBy("order_ts", "line_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = F.col("x_start") - F.sum("quantity").over(w)
-    j = lines.join(days.select("product_id", "order_date", "x_start", "g_before", "cycle"),
-                   ["product_id", "order_date"], "inner").withColumn("_x", x)
+    # A shuffled hash join keeps the lines in their (product, day) partitions, so the
+    # window below needs no further exchange, and never broadcasts a table that
+    # grows with the number of products.
+    day_cols = days.select("product_id", "order_date", "x_start", "g_before", "cycle")
+    j = lines.join(day_cols.hint("shuffle_hash"), ["product_id", "order_date"], "inner").withColumn("_x", x)
     lost = F.greatest(F.lit(0), -F.least(F.col("g_before"), F.col("_x")))
     lost_prev = F.greatest(F.lit(0), -F.least(F.col("g_before"), F.col("_x") + F.col("quantity")))
     back = (lost - lost_prev).cast("int")

@@ -58,9 +58,19 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows of one output partition into few tasks before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks: rows
+    of one partition value land in the same tasks (few files per folder),
+    while an oversized partition value is split over several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create or replace a table at ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = _balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,14 +81,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
     Rerunning a day rewrites that day's folder instead of adding a second copy.
     """
-    (df.write.mode("overwrite")
+    (_balanced(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

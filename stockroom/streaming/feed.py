@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.dates import ntz_to_instant
 from stockroom.sources.schemas import SCHEMAS
-from stockroom.sources.tables import output_root, overwrite_partitions
+from stockroom.sources.tables import output_root
 
 # Lines reach the platform at most this long after they were placed.
 MAX_LATENESS = "11 days"
@@ -50,9 +50,17 @@ def run_folders(spark: SparkSession, job: str, out_dir: str | None, checkpoint:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch so that a replay of the same batch replaces it."""
+    """Write one micro-batch so that a replay of the same batch replaces it.
+
+    A micro-batch is bounded by its trigger, so its rows are simply
+    hash-partitioned by the output partition columns: one file per folder.
+    """
     parts = (partition_by or []) + ["batch"]
-    overwrite_partitions(df.withColumn("batch", F.lit(batch_id).cast("bigint")), path, parts)
+    rows = df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    if partition_by:
+        rows = rows.repartition(*partition_by)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
 
 def run_to_end(query_builder, checkpoint: str):
