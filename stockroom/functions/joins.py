@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (places, product groups, categories) hold tens of rows.
+SMALL_TABLE_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger table is returned
+    unmarked, and Spark's own size estimate and adaptive execution choose
+    the join strategy.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.codes import is_pending, status_code
 from stockroom.functions.dates import date_lit
+from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.money import money, percent, ratio
 from stockroom.operators import warehouse
 from stockroom.operators.mart import line_cogs, line_revenue
@@ -29,7 +30,7 @@ def revenue_by_country_and_origin(shipped_lines: DataFrame, customers: DataFrame
     customers or suppliers form NULL groups. Lines are first reduced to one
     row per (customer, origin) so the customer join sees aggregated rows.
     """
-    known = F.broadcast(places.select("country").distinct())
+    known = broadcast_if_small(places.select("country").distinct())
     origin = (
         products.select("product_id", "supplier_id")
         .join(suppliers.select("supplier_id", "country").join(known, "country", "left_semi"),
@@ -123,7 +124,7 @@ def orders_per_customer(shipped_lines: DataFrame) -> DataFrame:
 
 def customers_per_country(customers: DataFrame, places: DataFrame) -> DataFrame:
     """Customers per known country; a country with several cities counts each customer once."""
-    known = F.broadcast(places.select("country").distinct())
+    known = broadcast_if_small(places.select("country").distinct())
     return (
         customers.join(known, "country", "left_semi")
         .groupBy(F.col("country").alias("customer_country"))
@@ -136,7 +137,7 @@ def customers_per_geo(customers: DataFrame, places: DataFrame) -> DataFrame:
     counts = warehouse.resolve_geo(customers, places).groupBy("geo_id").agg(
         F.count(F.lit(1)).alias("qty")
     )
-    return counts.join(F.broadcast(places), "geo_id", "left").select(
+    return counts.join(broadcast_if_small(places), "geo_id", "left").select(
         "geo_id", "country", "city", "qty"
     )
 
@@ -162,7 +163,7 @@ def category_scorecard(categories: DataFrame, groups: DataFrame, products: DataF
         .agg(F.sum("qty").alias("stock_qty"), F.sum("value").alias("stock_value"))
     )
     skus = prod_cat.groupBy("category_id").agg(F.count(F.lit(1)).alias("skus"))
-    g = F.broadcast(groups.select("group_id", "group_name"))
+    g = broadcast_if_small(groups.select("group_id", "group_name"))
     rev = F.coalesce(F.col("revenue"), F.lit(0))
     cogs = F.coalesce(F.col("cogs"), F.lit(0))
     return (
@@ -190,7 +191,7 @@ def stock_by_category(opening_stock: DataFrame, products: DataFrame, categories:
         F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("qty"),
         F.sum("cost_price_amount").alias("value"),
     )
-    hierarchy = F.broadcast(
+    hierarchy = broadcast_if_small(
         warehouse.load_product_hierarchy(categories, groups).select(
             "category_id", "category_name", "group_name"
         )

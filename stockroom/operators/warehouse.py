@@ -1,9 +1,10 @@
 """Loading legacy master data into the warehouse dimensions.
 
 The fixed lookup tables (places, product groups, categories) are small by
-construction and are broadcast; everything that grows with the business
-(products, customers, suppliers, stock) is joined without hints so that
-Spark's size check and adaptive execution choose the strategy.
+construction and are broadcast after a row-count check; everything that
+grows with the business (products, customers, suppliers, stock) is joined
+without hints so that Spark's size estimate and adaptive execution choose
+the strategy.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.dates import date_lit
+from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.money import money
 
 
@@ -28,13 +30,13 @@ def resolve_geo(df: DataFrame, places: DataFrame, match_col: str = "country") ->
     ``match_col`` names the column holding the country; legacy rows with city
     and country swapped carry a city there and so do not resolve.
     """
-    lookup = F.broadcast(country_places(places).withColumnRenamed("country", "_geo_country"))
+    lookup = broadcast_if_small(country_places(places).withColumnRenamed("country", "_geo_country"))
     return df.join(lookup, df[match_col] == lookup["_geo_country"], "inner").drop("_geo_country")
 
 
 def unresolved_geo(df: DataFrame, places: DataFrame, match_col: str = "country") -> DataFrame:
     """Rows of ``df`` whose country names no place (the ones :func:`resolve_geo` drops)."""
-    lookup = F.broadcast(places.select(F.col("country").alias("_geo_country")).distinct())
+    lookup = broadcast_if_small(places.select(F.col("country").alias("_geo_country")).distinct())
     return df.join(lookup, df[match_col] == lookup["_geo_country"], "left_anti")
 
 
@@ -55,7 +57,7 @@ def load_customers(customers: DataFrame, places: DataFrame, match_col: str = "co
 
 def load_product_hierarchy(categories: DataFrame, groups: DataFrame) -> DataFrame:
     """Categories with their group name; a category whose group is missing keeps a NULL name."""
-    g = F.broadcast(groups.select("group_id", "group_name"))
+    g = broadcast_if_small(groups.select("group_id", "group_name"))
     return categories.join(g, "group_id", "left").select(
         "category_id", "category_name", "description", "group_id", "group_name"
     )
@@ -63,7 +65,7 @@ def load_product_hierarchy(categories: DataFrame, groups: DataFrame) -> DataFram
 
 def orphan_categories(categories: DataFrame, groups: DataFrame) -> DataFrame:
     """Categories that point at a group that does not exist."""
-    return categories.join(F.broadcast(groups.select("group_id")), "group_id", "left_anti")
+    return categories.join(broadcast_if_small(groups.select("group_id")), "group_id", "left_anti")
 
 
 def load_products(products: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def assign_surrogate_keys(df: DataFrame, order_by: list[str], start: int, key: s
     w = Window.partitionBy("_bucket").orderBy(*order_by)
     return (
         ranged.withColumn("_rn", F.row_number().over(w))
-        .join(F.broadcast(offsets), "_bucket")
+        .join(F.broadcast(offsets), "_bucket")  # one row per bucket
         .withColumn(key, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint"))
         .drop("_bucket", "_rn", "_offset")
     )

@@ -26,7 +26,7 @@ def _valid_flags(batch: DataFrame, products: DataFrame) -> DataFrame:
     known = products.select("product_id", F.lit(True).alias("_known"))
     reason = (F.when(F.coalesce(F.col("quantity"), F.lit(0)) <= 0, F.lit("not_positive_quantity"))
               .when(F.col("_known").isNull(), F.lit("unknown_product")))
-    return batch.join(F.broadcast(known), "product_id", "left").withColumn("reason", reason).drop("_known")
+    return batch.join(known, "product_id", "left").withColumn("reason", reason).drop("_known")
 
 
 def order_line_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -87,7 +87,7 @@ def hourly_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out, ck = run_folders(spark, "hourly_demand", out_dir, checkpoint)
     products = read_table(spark, data_dir, "products").select("product_id")
     lines = deduplicated(order_line_stream(spark, data_dir))
-    valid = lines.where(F.col("quantity") > 0).join(F.broadcast(products), "product_id", "left_semi")
+    valid = lines.where(F.col("quantity") > 0).join(products, "product_id", "left_semi")
     hourly = valid.groupBy(
         F.window("event_ts", "1 hour").alias("w"),
         F.coalesce(channel_code(), F.lit("unknown")).alias("channel"),
@@ -128,7 +128,7 @@ def stockout_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | No
                                      LEDGER_OPEN).cache()
     known = products.select("product_id").cache()
     lines = deduplicated(order_line_stream(spark, data_dir))
-    valid = lines.where(F.col("quantity") > 0).join(F.broadcast(known), "product_id", "left_semi")
+    valid = lines.where(F.col("quantity") > 0).join(known, "product_id", "left_semi")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts"))
