@@ -345,3 +345,58 @@ def daily_snapshots(costed: DataFrame, opening: DataFrame, receipts: DataFrame,
         (F.col("q0") + run("r_qty") - run("s_qty")).cast("bigint").alias("quantity"),
         from_cents(F.col("v0") + run("r_cents") - run("s_cents")).alias("cost_value"),
     )
+
+
+# ------------------------------------------------------ service levels
+
+def _fill(shipped, ordered):
+    return F.round(F.try_divide(F.lit(100) * shipped.cast("decimal(24,4)"), ordered.cast("decimal(24,4)")),
+                   2).cast("decimal(9,2)")
+
+
+def fill_rate_by_category(allocated: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Units ordered, shipped and lost, and the fill rate, per month and category.
+
+    Lines are reduced to one row per (product, month) before the product and
+    category joins.
+    """
+    per_product = allocated.groupBy(
+        "product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    ).agg(F.sum("quantity").alias("o"), F.sum("shipped_qty").alias("s"), F.sum("backorder_qty").alias("b"))
+    names = categories.select("category_id", "category_name")
+    return (
+        per_product.join(products.select("product_id", "category_id"), "product_id", "left")
+        .groupBy("year", "month", "category_id")
+        .agg(F.sum("o").cast("bigint").alias("units_ordered"), F.sum("s").cast("bigint").alias("units_shipped"),
+             F.sum("b").cast("bigint").alias("units_lost"))
+        .join(names, "category_id", "left")
+        .select("year", "month", "category_id", "category_name", "units_ordered", "units_shipped",
+                "units_lost", _fill(F.col("units_shipped"), F.col("units_ordered")).alias("fill_rate_percent"))
+    )
+
+
+def fill_rate_by_channel(allocated: DataFrame) -> DataFrame:
+    """Orders, lines and units per month and sales channel, with the unit fill rate."""
+    channel = F.coalesce(F.lower(F.trim(F.col("channel"))), F.lit("unknown"))
+    return allocated.groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"), channel.alias("channel")
+    ).agg(
+        F.countDistinct("order_id").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units_ordered"),
+        F.sum("shipped_qty").cast("bigint").alias("units_shipped"),
+    ).withColumn("fill_rate_percent", _fill(F.col("units_shipped"), F.col("units_ordered")))
+
+
+def stock_cover(closing: DataFrame, costed: DataFrame, days: int) -> DataFrame:
+    """Days of stock cover per stocked product: closing units over average daily units shipped.
+
+    NULL when the product shipped nothing in the period.
+    """
+    rate = costed.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("shipped"))
+    return closing.join(rate, "product_id", "left").select(
+        "product_id", F.col("quantity").alias("closing_qty"),
+        F.coalesce(F.col("shipped"), F.lit(0)).cast("bigint").alias("units_shipped"),
+        F.round(F.try_divide(F.col("quantity").cast("decimal(24,4)") * F.lit(days),
+                             F.col("shipped").cast("decimal(24,4)")), 1).cast("decimal(18,1)").alias("cover_days"),
+    )

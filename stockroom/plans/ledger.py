@@ -129,3 +129,22 @@ def monthly_sales_vs_backorders(spark: SparkSession, data_dir: str) -> DataFrame
             .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
             .agg(F.sum("backorder_qty").cast("bigint").alias("backorder_qty")))
     return sales.join(back, ["year", "month"], "left")
+
+
+def fill_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ordered units shipped per month and category in 2017: where stock-outs hurt."""
+    led = Ledger(spark, data_dir)
+    return lg.fill_rate_by_category(led.allocated(), led.t.products, led.t.product_categories)
+
+
+def fill_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and fill rate per month for store and web sales in 2017."""
+    return lg.fill_rate_by_channel(Ledger(spark, data_dir).allocated())
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock of 2017 in days of average 2017 shipments, per stocked product."""
+    led = Ledger(spark, data_dir)
+    closing = lg.closing_stock(led.year_sales(), led.opening, led.year_receipts())
+    days = (YEAR_END - YEAR_START).days + 1
+    return lg.stock_cover(closing, led.year_sales(), days)

@@ -79,3 +79,33 @@ def test_availability_matches_oracle(spark, case):
     from tests.oracle import assert_matches
     d, _ = case
     assert_matches(ledger.availability_check(spark, d), d, ledger.AVAILABILITY_CHECK_SQL)
+
+
+def test_fill_rates_add_up(spark, case):
+    from collections import defaultdict
+    d, ref = case
+    rows = ledger.fill_rate_by_category(spark, d).collect()
+    ordered = sum(r.units_ordered for r in rows)
+    assert ordered == sum(ref["lines"][k]["quantity"] for k in ref["alloc"])
+    assert sum(r.units_shipped for r in rows) == sum(s for s, _ in ref["alloc"].values())
+    by_channel = defaultdict(int)
+    for k, (s, _) in ref["alloc"].items():
+        ch = ref["lines"][k]["channel"]
+        by_channel[(ch.strip().lower() if ch is not None else "unknown")] += s
+    got = defaultdict(int)
+    for r in ledger.fill_rate_by_channel(spark, d).collect():
+        got[r.channel] += r.units_shipped
+    assert dict(got) == dict(by_channel)
+
+
+def test_stock_cover(spark, case):
+    d, _ = case
+    cover = {r.product_id: r for r in ledger.stock_cover_days(spark, d).collect()}
+    closing = {r.product_id: r for r in ledger.closing_stock(spark, d).collect()}
+    assert set(cover) == set(closing)
+    for p, r in cover.items():
+        assert r.closing_qty == closing[p].quantity and r.units_shipped == closing[p].sold_qty
+        if r.units_shipped:
+            assert abs(float(r.cover_days) - r.closing_qty * 365 / r.units_shipped) <= 0.05
+        else:
+            assert r.cover_days is None
