@@ -47,3 +47,25 @@ def test_stockout_alerts_equal_batch_allocation(spark, data_dir):
             F.min("order_ts"), F.count(F.lit(1)), F.sum("backorder_qty").cast("bigint")).collect()
     }
     assert got == want
+
+
+def test_stockout_alerts_resume_across_a_stop(spark, data_root, scratch):
+    import tempfile
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    src = os.path.join(data_root, "sf0.001")
+    landing = tempfile.mkdtemp(prefix="alerts-landing-", dir=scratch)
+    for name in ("products", "opening_stock", "purchase_orders"):
+        pq.write_table(pq.read_table(f"{src}/{name}.parquet"), f"{landing}/{name}.parquet")
+    lines = pq.read_table(f"{src}/order_lines.parquet")
+    cut = lines.column("received_ts")[len(lines) // 2]
+    pq.write_table(lines.filter(pc.less(lines.column("received_ts"), cut)), f"{landing}/order_lines-1.parquet")
+    work = tempfile.mkdtemp(prefix="alerts-", dir=scratch)
+    jobs.stockout_alerts_stream(spark, landing, f"{work}/out", f"{work}/ck")
+    pq.write_table(lines.filter(pc.greater_equal(lines.column("received_ts"), cut)),
+                   f"{landing}/order_lines-2.parquet")
+    resumed = {tuple(r) for r in jobs.stockout_alerts_stream(spark, landing, f"{work}/out", f"{work}/ck").collect()}
+    batch = {tuple(r) for r in jobs.stockout_alerts_stream(spark, src).collect()}
+    assert resumed == batch
