@@ -111,3 +111,36 @@ def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the highest version of a versioned table; versions may differ in columns."""
     v = latest_version(spark, table_dir)
     return spark.read.parquet(f"{table_dir.rstrip('/')}/version={v:06d}")
+
+
+def load_rows(spark: SparkSession, name: str, rows: list[dict], defaults: dict | None = None) -> DataFrame:
+    """Literal rows of an export table given by column name; omitted columns are NULL or defaulted.
+
+    For seeding small reference data (a new place, a corrected category);
+    bulk data is read from files.
+    """
+    schema = SCHEMAS[name]
+    defaults = defaults or {}
+    values = [tuple(r.get(f.name, defaults.get(f.name)) for f in schema.fields) for r in rows]
+    return spark.createDataFrame(values, schema)
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """A DataFrame with ``df``'s schema and no rows, e.g. to create an empty working table."""
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, properties: dict,
+                        partition_column: str | None = None, lower: int | None = None,
+                        upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """Read a table of the operational database over JDBC.
+
+    With ``partition_column`` (a numeric key) and its bounds, the read is split
+    into ``partitions`` range queries that run in parallel on the executors;
+    without it one task reads the whole table, which suits small master data
+    only. The JDBC driver of the database must be on the cluster's classpath.
+    """
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                               upperBound=upper, numPartitions=partitions, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)

@@ -39,3 +39,11 @@ def test_geo_resolution_takes_smallest_place_and_drops_unknown(spark):
         [(1, "Germany"), (2, "Paris"), (3, "France "), (4, "France")], "supplier_id long, country string")
     got = {r.supplier_id: r.geo_id for r in warehouse.resolve_geo(sup, places).collect()}
     assert got == {1: 4, 4: 7}
+
+
+def test_load_rows_fills_omitted_columns(spark):
+    from stockroom.sources.tables import empty_like, load_rows
+    df = load_rows(spark, "places", [{"geo_id": 1, "country": "Chile"}], {"city": "unknown"})
+    assert df.collect()[0].asDict() == {"geo_id": 1, "country": "Chile", "city": "unknown"}
+    empty = empty_like(df)
+    assert empty.count() == 0 and empty.schema == df.schema
