@@ -109,3 +109,11 @@ def test_stock_cover(spark, case):
             assert abs(float(r.cover_days) - r.closing_qty * 365 / r.units_shipped) <= 0.05
         else:
             assert r.cover_days is None
+
+
+def test_rerunning_the_snapshot_replaces_dates(spark, sf0001, scratch):
+    out = f"{scratch}/snapshot-rerun"
+    first = ledger.daily_stock_snapshot(spark, sf0001, out).count()
+    again = ledger.daily_stock_snapshot(spark, sf0001, out)
+    assert again.count() == first
+    assert again.groupBy("product_id", "inventory_date").count().where("count > 1").count() == 0
