@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (places, product groups, categories) hold tens of rows.
+# Lookup tables (places, product groups, categories) hold tens of rows.
 SMALL_TABLE_ROWS = 100_000
 
 

@@ -116,7 +116,7 @@ def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
 def load_rows(spark: SparkSession, name: str, rows: list[dict], defaults: dict | None = None) -> DataFrame:
     """Literal rows of an export table given by column name; omitted columns are NULL or defaulted.
 
-    For seeding small reference data (a new place, a corrected category);
+    For seeding small lookup data (a new place, a corrected category);
     bulk data is read from files.
     """
     schema = SCHEMAS[name]

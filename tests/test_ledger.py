@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from stockroom.plans import ledger
-from tests.ledger_reference import simulate
+from tests.sequential_ledger import simulate
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
