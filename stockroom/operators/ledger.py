@@ -37,19 +37,27 @@ HEADER_EXPENSES = "3.00"
 
 # --------------------------------------------------------------- inputs
 
-def opening_state(opening_stock: DataFrame, products: DataFrame) -> DataFrame:
+def opening_state(opening_stock: DataFrame, products: DataFrame,
+                  missing_stock_as_zero: bool = False) -> DataFrame:
     """Per product with a stock row: units ``q0`` and value ``v0`` in cents.
 
     Each row's amount is rounded to cents before summing; a NULL amount counts
-    as units times the product's unit cost.
+    as units times the product's unit cost. By default a product without a
+    stock row has unknown stock: it never ships, receives or reorders. With
+    ``missing_stock_as_zero`` every product starts with an empty stock row.
     """
     amount = F.coalesce(F.col("cost_price_amount"), F.col("quantity") * F.col("cost_price"))
-    return (
+    state = (
         opening_stock.join(products.select("product_id", "cost_price"), "product_id", "left")
         .groupBy("product_id")
         .agg(F.sum("quantity").cast("bigint").alias("q0"),
              F.coalesce(F.sum(cents(amount)), F.lit(0)).cast("bigint").alias("v0"))
     )
+    if not missing_stock_as_zero:
+        return state
+    empty = products.select("product_id", F.lit(0).cast("bigint").alias("q0"),
+                            F.lit(0).cast("bigint").alias("v0")).join(state, "product_id", "left_anti")
+    return state.unionByName(empty)
 
 
 def scheduled_receipts(purchase_orders: DataFrame, products: DataFrame, opening: DataFrame,

@@ -27,11 +27,11 @@ YEAR_END = dt.date(2017, 12, 31)
 class Ledger:
     """The ledger of one data folder, built lazily from its export tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, missing_stock_as_zero: bool = False):
         self.t = Tables(spark, data_dir)
         t = self.t
         self.lines = demand.valid_lines(t.order_lines, t.products)
-        self.opening = lg.opening_state(t.opening_stock, t.products)
+        self.opening = lg.opening_state(t.opening_stock, t.products, missing_stock_as_zero)
         self.receipts = lg.scheduled_receipts(t.purchase_orders, t.products, self.opening, YEAR_START)
         self.days = lg.ledger_days(self.lines, self.opening, self.receipts)
 

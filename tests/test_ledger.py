@@ -117,3 +117,15 @@ def test_rerunning_the_snapshot_replaces_dates(spark, sf0001, scratch):
     again = ledger.daily_stock_snapshot(spark, sf0001, out)
     assert again.count() == first
     assert again.groupBy("product_id", "inventory_date").count().where("count > 1").count() == 0
+
+
+def test_missing_stock_as_zero_lets_unstocked_products_receive(spark, sf001):
+    default = ledger.Ledger(spark, sf001)
+    zero = ledger.Ledger(spark, sf001, missing_stock_as_zero=True)
+    n_products = default.t.products.count()
+    assert zero.opening.join(default.t.products, "product_id", "left_semi").count() == n_products
+
+    def shipped(led):
+        return led.allocated().agg({"shipped_qty": "sum"}).first()[0]
+
+    assert shipped(zero) >= shipped(default)
