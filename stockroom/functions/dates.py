@@ -23,7 +23,12 @@ def day_number(col: Column, origin) -> Column:
     return F.datediff(F.to_date(col), date_lit(origin))
 
 
-_EPOCH_NTZ = dt.datetime(1970, 1, 1)
+def ntz_lit(value: str) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal from its text, free of any time zone."""
+    return F.lit(value).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def ntz_to_instant(col: Column) -> Column:
@@ -32,10 +37,10 @@ def ntz_to_instant(col: Column) -> Column:
     Streaming watermarks and windows need ``timestamp`` columns; this keeps
     hour boundaries on the wall clock whatever the session time zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
+    micros = F.timestamp_diff("MICROSECOND", ntz_lit(_EPOCH), col)
     return F.timestamp_micros(micros)
 
 
 def instant_to_ntz(col: Column) -> Column:
     """Inverse of :func:`ntz_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), ntz_lit(_EPOCH))

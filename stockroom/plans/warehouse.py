@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions.dates import ntz_lit
 from stockroom.operators import mart, quality, warehouse
 from stockroom.plans.common import Tables
 from stockroom.sources.schemas import WORKING_SCHEMAS
@@ -15,7 +16,7 @@ from stockroom.sources.tables import append_table, new_run_folder, write_table
 
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2030, 1, 1)
-BATCH_CUTOFF = dt.datetime(2016, 12, 1)
+BATCH_CUTOFF = "2016-12-01 00:00:00"
 
 
 def product_hierarchy_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +213,9 @@ def product_batch_append(spark: SparkSession, data_dir: str, out_dir: str | None
     t = Tables(spark, data_dir)
     path = out_dir or new_run_folder(spark, "product_dim")
     cols = ["product_id", "product_name", "created_at"]
-    base = t.products.where(F.col("created_at") < F.lit(BATCH_CUTOFF)).select(
+    base = t.products.where(F.col("created_at") < ntz_lit(BATCH_CUTOFF)).select(
         *cols, F.lit("base").alias("loaded_in"))
-    batch = t.products.where(F.col("created_at") >= F.lit(BATCH_CUTOFF)).select(
+    batch = t.products.where(F.col("created_at") >= ntz_lit(BATCH_CUTOFF)).select(
         *cols, F.lit("batch").alias("loaded_in"))
     write_table(base, path)
     warehouse.checked_append(spark.read.parquet(path), batch, "product_id")
