@@ -1,11 +1,21 @@
 """Replaying business days with reorders: sell, receive, reorder, snapshot.
 
 Unlike :mod:`stockroom.operators.ledger`, purchase orders raised by the
-ledger feed later receipts, so each product's days depend on each other and
-are folded in order. Products stay independent: events are partitioned by
-product, sorted by Spark and streamed through ``mapInArrow`` batch by batch
-with constant memory per product (stock, value and its open orders). Nothing
-loops over days on the driver, and the plan does not grow with the period.
+ledger feed later receipts, so a product's days depend on each other. The
+dependency runs only through day totals: a day ships
+``min(units at opening, units demanded)`` in total whatever the order of its
+lines. The replay therefore runs in three steps:
+
+1. **Day plan** (a fold over at most one row per product and day): opening
+   units, units shipped, receipts, new orders and the closing units of every
+   day, plus the stock cycle of each day (cycles end at sell-outs).
+   Partitioned by product and streamed through ``mapInArrow``; a product's
+   rows are bounded by the number of days, never by its lines.
+2. **Lines** are served within their (product, day) from the day's opening
+   units with the allocation window of :func:`stockroom.operators.ledger.allocate`,
+   partitioned by (product, day).
+3. **Costs** come from the moving-average fold of
+   :func:`stockroom.operators.ledger.cost_shipments`, keyed by (product, cycle).
 
 One business day of a product runs in a fixed order:
 
@@ -24,102 +34,99 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.codes import is_pending
 from stockroom.functions.dates import date_lit
 from stockroom.functions.money import cents
+from stockroom.operators import ledger as lg
 
 LEDGER_SCHEMA = ("record_type string, product_id long, day date, ref_id long, order_id long, "
                  "customer_id long, qty long, amount long, cost long, due date")
-_OUT = ["record_type", "product_id", "day", "ref_id", "order_id", "customer_id", "qty", "amount",
-        "cost", "due"]
-_OUT_TYPES = [pa.string(), pa.int64(), pa.date32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(),
-              pa.int64(), pa.int64(), pa.date32()]
-_IN = ["product_id", "day", "kind", "line_id", "order_id", "customer_id", "qty", "amount", "due",
-       "ref_id", "level", "lot", "lead", "lot_cents", "price_e4", "purchasable"]
 
-CONFIG, OPEN_ORDER, LINE, CLOSE = 0, 1, 2, 3
+CONFIG, OPEN_ORDER, DAY = 0, 1, 2
 
 # New orders are numbered by their order day: -(days since this epoch). A
 # product raises at most one order a day, so the number is unique per product.
 ORDER_EPOCH = dt.date(2000, 1, 1)
 
+_PLAN_IN = ["product_id", "day", "kind", "qty", "amount", "due", "ref_id", "level", "lot", "lead",
+            "lot_cents", "purchasable"]
+_PLAN_OUT = ["record_type", "product_id", "day", "ref_id", "qty", "amount", "due", "q_start",
+             "shipped", "cycle", "sellout"]
+_PLAN_TYPES = [pa.string(), pa.int64(), pa.date32(), pa.int64(), pa.int64(), pa.int64(), pa.date32(),
+               pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+PLAN_SCHEMA = ("record_type string, product_id long, day date, ref_id long, qty long, amount long, "
+               "due date, q_start long, shipped long, cycle long, sellout int")
 
-def _half_up(num: int, den: int) -> int:
-    q = (abs(num) * 2 + den) // (den * 2)
-    return q if num >= 0 else -q
 
+def _plan_fold(batches):
+    """Per product, walk its days: ship day totals, receive, reorder, close.
 
-def _replay_fold(batches):
+    Emits ``day`` rows (opening units, units shipped, closing units in ``qty``,
+    stock cycle and sell-out flag), ``receipt`` rows (with the cycle they
+    arrive in) and ``order`` rows.
+    """
     key = None
-    q = v = 0
+    q = 0
     cfg = None
     pending: list = []
     pending_qty = 0
+    cycle = 0
     for rb in batches:
-        c = {name: rb.column(name).to_pylist() for name in _IN}
-        out = {name: [] for name in _OUT}
+        c = {name: rb.column(name).to_pylist() for name in _PLAN_IN}
+        out = {name: [] for name in _PLAN_OUT}
 
-        def emit(kind, p, day, ref=None, order=None, cust=None, qty=None, amount=None, cost=None, due=None):
-            for name, val in zip(_OUT, (kind, p, day, ref, order, cust, qty, amount, cost, due)):
+        def emit(*values):
+            for name, val in zip(_PLAN_OUT, values):
                 out[name].append(val)
 
         for i in range(len(c["kind"])):
             p = c["product_id"][i]
             if p != key:
-                key, q, v, cfg, pending, pending_qty = p, 0, 0, None, [], 0
+                key, q, cfg, pending, pending_qty, cycle = p, 0, None, [], 0, 0
             kind = c["kind"][i]
-            day = c["day"][i]
             if kind == CONFIG:
-                q, v = max(c["qty"][i], 0), c["amount"][i]
-                cfg = (c["level"][i], c["lot"][i], c["lead"][i], c["lot_cents"][i], c["price_e4"][i],
-                       c["purchasable"][i])
-            elif kind == OPEN_ORDER:
+                q = max(c["qty"][i], 0)
+                cfg = (c["level"][i], c["lot"][i], c["lead"][i], c["lot_cents"][i], c["purchasable"][i])
+                continue
+            if kind == OPEN_ORDER:
                 pending.append((c["due"][i], c["qty"][i], c["amount"][i], c["ref_id"][i]))
                 pending_qty += c["qty"][i]
-            elif kind == LINE:
-                want = c["qty"][i]
-                n = min(want, q)
-                if n > 0:
-                    cost = v if n >= q else _half_up(v * n, q)
-                    q -= n
-                    v -= cost
-                    emit("sale", p, day, c["line_id"][i], c["order_id"][i], c["customer_id"][i], n,
-                         _half_up(cfg[4] * n, 100), cost)
-                if want > n:
-                    emit("backorder", p, day, c["line_id"][i], c["order_id"][i], c["customer_id"][i],
-                         want - n)
-            else:
-                still = []
-                for due, oq, oc, ref in pending:
-                    if due <= day:
-                        q += oq
-                        v += oc
-                        pending_qty -= oq
-                        emit("receipt", p, day, ref, qty=oq, amount=oc, due=due)
-                    else:
-                        still.append((due, oq, oc, ref))
-                pending = still
-                level, lot, lead, lot_cents, _, purchasable = cfg
-                if purchasable and lot > 0 and level > q + pending_qty:
-                    ref = -(day - ORDER_EPOCH).days
-                    due = day + dt.timedelta(days=lead)
-                    pending.append((due, lot, lot_cents, ref))
-                    pending_qty += lot
-                    emit("order", p, day, ref, qty=lot, amount=lot_cents, due=due)
-                emit("snapshot", p, day, qty=q, amount=v)
+                continue
+            day = c["day"][i]
+            q_start = q
+            shipped = min(q, c["qty"][i])
+            q -= shipped
+            sellout = 1 if (q_start > 0 and q == 0) else 0
+            day_cycle = cycle
+            cycle += sellout
+            still = []
+            for due, oq, oc, ref in pending:
+                if due <= day:
+                    q += oq
+                    pending_qty -= oq
+                    emit("receipt", p, day, ref, oq, oc, due, None, None, cycle, None)
+                else:
+                    still.append((due, oq, oc, ref))
+            pending = still
+            level, lot, lead, lot_cents, purchasable = cfg
+            if purchasable and lot > 0 and level > q + pending_qty:
+                ref = -(day - ORDER_EPOCH).days
+                due = day + dt.timedelta(days=lead)
+                pending.append((due, lot, lot_cents, ref))
+                pending_qty += lot
+                emit("order", p, day, ref, lot, lot_cents, due, None, None, None, None)
+            emit("day", p, day, None, q, None, None, q_start, shipped, day_cycle, sellout)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(out[name], t) for name, t in zip(_OUT, _OUT_TYPES)], names=_OUT)
+            [pa.array(out[name], t) for name, t in zip(_PLAN_OUT, _PLAN_TYPES)], names=_PLAN_OUT)
 
 
 def _typed(df: DataFrame, **values) -> DataFrame:
-    types = {"product_id": "bigint", "day": "date", "kind": "int", "line_id": "bigint",
-             "order_id": "bigint", "customer_id": "bigint", "qty": "bigint", "amount": "bigint",
+    types = {"product_id": "bigint", "day": "date", "kind": "int", "qty": "bigint", "amount": "bigint",
              "due": "date", "ref_id": "bigint", "level": "int", "lot": "int", "lead": "int",
-             "lot_cents": "bigint", "price_e4": "bigint", "purchasable": "boolean",
-             "order_ts": "timestamp_ntz"}
+             "lot_cents": "bigint", "purchasable": "boolean"}
     cols = []
     for name, t in types.items():
         expr = values.get(name)
@@ -127,33 +134,27 @@ def _typed(df: DataFrame, **values) -> DataFrame:
     return df.select(*cols)
 
 
-def replay(stock: DataFrame, open_orders: DataFrame, lines: DataFrame, products: DataFrame,
-           suppliers: DataFrame, start: dt.date, end: dt.date, partitions: int | None = None) -> DataFrame:
-    """Replay ``[start, end]`` from a stock state; returns the long ledger table.
+def plan_days(stock: DataFrame, open_orders: DataFrame, daily_demand: DataFrame, products: DataFrame,
+              suppliers: DataFrame, start: dt.date, end: dt.date, partitions: int | None = None) -> DataFrame:
+    """The day plan of every stocked product over ``[start, end]`` (see the module notes).
 
-    ``stock``: ``product_id, q0, v0`` (units, value in cents); only these
-    products are replayed. ``open_orders``: ``purchase_id, product_id, due,
-    qty, cents`` of orders not yet received. ``lines``: distinct valid lines
-    with ``order_date``. Record types: ``sale``, ``backorder``, ``receipt``,
-    ``order`` (new purchase order; ``ref_id`` is minus its order day counted
-    from ``ORDER_EPOCH``) and ``snapshot``. Lines of products without stock are
-    not included (they are backordered in full by :func:`unstocked_backorders`).
+    ``daily_demand``: ``product_id, day, d_qty``. Each product contributes one
+    row per day plus its configuration and open orders.
     """
     spark = stock.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     s, e = date_lit(start), date_lit(end)
     cfg = (
         stock.join(products.select("product_id", "supplier_id", "reorder_level", "reorder_quantity",
-                                   "cost_price", "price"), "product_id", "left")
+                                   "cost_price"), "product_id", "left")
         .join(suppliers.select("supplier_id", "lead_time"), "supplier_id", "left")
     )
     config_rows = _typed(
-        cfg, product_id=F.col("product_id"), kind=F.lit(CONFIG), qty=F.col("q0"), amount=F.col("v0"),
+        cfg, product_id=F.col("product_id"), kind=F.lit(CONFIG), qty=F.col("q0"),
         level=F.coalesce(F.col("reorder_level"), F.lit(0)),
         lot=F.coalesce(F.col("reorder_quantity"), F.lit(0)),
         lead=F.coalesce(F.col("lead_time"), F.lit(0)),
         lot_cents=F.coalesce(cents(F.col("cost_price") * F.col("reorder_quantity")), F.lit(0)),
-        price_e4=F.coalesce((F.col("price") * F.lit(10000)).cast("bigint"), F.lit(0)),
         purchasable=F.col("lead_time").isNotNull() & (F.coalesce(F.col("reorder_level"), F.lit(0)) > 0),
     )
     order_rows = _typed(
@@ -161,21 +162,78 @@ def replay(stock: DataFrame, open_orders: DataFrame, lines: DataFrame, products:
         product_id=F.col("product_id"), kind=F.lit(OPEN_ORDER), qty=F.col("qty"), amount=F.col("cents"),
         due=F.col("due"), ref_id=F.col("purchase_id"),
     )
-    line_rows = _typed(
-        lines.where(F.col("order_date").between(s, e)).join(stock.select("product_id"), "product_id",
-                                                             "left_semi"),
-        product_id=F.col("product_id"), day=F.col("order_date"), kind=F.lit(LINE),
-        line_id=F.col("line_id"), order_id=F.col("order_id"), customer_id=F.col("customer_id"),
-        qty=F.col("quantity"), order_ts=F.col("order_ts"),
-    )
-    close_rows = _typed(
-        stock.select("product_id", F.explode(F.sequence(s, e, F.expr("interval 1 day"))).alias("day")),
-        product_id=F.col("product_id"), day=F.col("day"), kind=F.lit(CLOSE),
+    grid = stock.select("product_id", F.explode(F.sequence(s, e, F.expr("interval 1 day"))).alias("day"))
+    day_rows = _typed(
+        grid.join(daily_demand, ["product_id", "day"], "left"),
+        product_id=F.col("product_id"), day=F.col("day"), kind=F.lit(DAY),
+        qty=F.coalesce(F.col("d_qty"), F.lit(0)),
     )
-    events = config_rows.unionByName(order_rows).unionByName(line_rows).unionByName(close_rows)
+    events = config_rows.unionByName(order_rows).unionByName(day_rows)
     ordered = events.repartition(n_parts, "product_id").sortWithinPartitions(
-        "product_id", F.col("day").asc_nulls_first(), "kind", "order_ts", "line_id")
-    return ordered.mapInArrow(_replay_fold, LEDGER_SCHEMA)
+        "product_id", "kind", "day", "ref_id")
+    return ordered.mapInArrow(_plan_fold, PLAN_SCHEMA)
+
+
+def replay(stock: DataFrame, open_orders: DataFrame, lines: DataFrame, products: DataFrame,
+           suppliers: DataFrame, start: dt.date, end: dt.date, partitions: int | None = None,
+           work_dir: str | None = None) -> DataFrame:
+    """Replay ``[start, end]`` from a stock state; returns the long ledger table.
+
+    ``stock``: ``product_id, q0, v0`` (units, value in cents); only these
+    products are replayed. ``open_orders``: ``purchase_id, product_id, due,
+    qty, cents`` of orders not yet received. ``lines``: distinct valid lines
+    with ``order_date``. Record types: ``sale``, ``backorder``, ``receipt``,
+    ``order`` (new purchase order; ``ref_id`` is minus its order day counted
+    from ``ORDER_EPOCH``) and ``snapshot``. Lines of products without stock are
+    not included (they are backordered in full by :func:`unstocked_backorders`).
+
+    With ``work_dir`` the day plan is written there once and read back, so the
+    steps that use it do not repeat its fold.
+    """
+    s, e = date_lit(start), date_lit(end)
+    stocked = (lines.where(F.col("order_date").between(s, e))
+               .join(stock.select("product_id"), "product_id", "left_semi"))
+    demand = stocked.groupBy("product_id", F.col("order_date").alias("day")).agg(
+        F.sum("quantity").cast("bigint").alias("d_qty"))
+    plan = plan_days(stock, open_orders, demand, products, suppliers, start, end, partitions)
+    if work_dir:
+        plan.write.mode("overwrite").parquet(f"{work_dir}/day_plan")
+        plan = stock.sparkSession.read.schema(PLAN_SCHEMA).parquet(f"{work_dir}/day_plan")
+    days = plan.where(F.col("record_type") == "day").select(
+        "product_id", "day", F.col("q_start").alias("x_start"), F.col("q_start").alias("g_before"),
+        "cycle", "sellout", F.col("qty").alias("q_end"), "shipped")
+    receipts = plan.where(F.col("record_type") == "receipt").groupBy("product_id", "day").agg(
+        F.sum("qty").cast("bigint").alias("r_qty"), F.sum("amount").cast("bigint").alias("r_cents"))
+    allocated = lg.allocate(stocked, stock, receipts, keep_balances=True, days=days)
+    costed = lg.cost_shipments(allocated, days, stock, receipts, products, partitions)
+    null_long = F.lit(None).cast("bigint")
+    sales = costed.select(
+        F.lit("sale").alias("record_type"), "product_id", F.col("order_date").alias("day"),
+        F.col("line_id").alias("ref_id"), "order_id", "customer_id", "qty",
+        F.col("sales_cents").alias("amount"), F.col("cogs_cents").alias("cost"),
+        F.lit(None).cast("date").alias("due"))
+    lost = allocated.where(F.col("backorder_qty") > 0).select(
+        F.lit("backorder").alias("record_type"), "product_id", F.col("order_date").alias("day"),
+        F.col("line_id").alias("ref_id"), "order_id", "customer_id",
+        F.col("backorder_qty").cast("bigint").alias("qty"), null_long.alias("amount"),
+        null_long.alias("cost"), F.lit(None).cast("date").alias("due"))
+    moves = plan.where(F.col("record_type").isin("receipt", "order")).select(
+        "record_type", "product_id", "day", "ref_id", null_long.alias("order_id"),
+        null_long.alias("customer_id"), "qty", "amount", null_long.alias("cost"), "due")
+    cogs_per_day = costed.groupBy("product_id", F.col("order_date").alias("day")).agg(
+        F.sum("cogs_cents").alias("cogs"))
+    w = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    value = (F.col("v0") + F.sum(F.coalesce(F.col("r_cents"), F.lit(0))).over(w)
+             - F.sum(F.coalesce(F.col("cogs"), F.lit(0))).over(w))
+    snaps = (days.select("product_id", "day", "q_end")
+             .join(stock.select("product_id", "v0"), "product_id")
+             .join(receipts, ["product_id", "day"], "left")
+             .join(cogs_per_day, ["product_id", "day"], "left")
+             .select(F.lit("snapshot").alias("record_type"), "product_id", "day", null_long.alias("ref_id"),
+                     null_long.alias("order_id"), null_long.alias("customer_id"),
+                     F.col("q_end").alias("qty"), value.cast("bigint").alias("amount"),
+                     null_long.alias("cost"), F.lit(None).cast("date").alias("due")))
+    return sales.unionByName(lost).unionByName(moves).unionByName(snaps)
 
 
 def unstocked_backorders(lines: DataFrame, stock: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

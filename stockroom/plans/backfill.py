@@ -76,7 +76,8 @@ def _run(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date, job:
     lines = demand.valid_lines(t.order_lines, t.products)
     stock = lg.opening_state(t.opening_stock, t.products)
     orders = replay.open_orders_from_export(t.purchase_orders, t.products, start)
-    long_table = replay.replay(stock, orders, lines, t.products, t.suppliers, start, end).unionByName(
+    long_table = replay.replay(stock, orders, lines, t.products, t.suppliers, start, end,
+                               work_dir=f"{root}/_work").unionByName(
         replay.unstocked_backorders(lines, stock, start, end))
     write_table(long_table, f"{root}/ledger", ["record_type"])
     written = spark.read.parquet(f"{root}/ledger")

@@ -77,10 +77,12 @@ class LedgerStore:
     def lines(self) -> DataFrame:
         return self._read("lines", _LINES_SCHEMA)
 
-    def replay_period(self, first: dt.date, last: dt.date, state_batch) -> tuple[DataFrame, DataFrame]:
+    def replay_period(self, first: dt.date, last: dt.date, state_batch,
+                      work: str) -> tuple[DataFrame, DataFrame]:
         stock, orders = self.state(state_batch)
         period = self.lines().drop("batch").where(F.col("order_date").between(F.lit(first), F.lit(last)))
-        long_table = replay.replay(stock, orders, period, self.products, self.suppliers, first, last)
+        long_table = replay.replay(stock, orders, period, self.products, self.suppliers, first, last,
+                                   work_dir=work)
         return long_table.unionByName(replay.unstocked_backorders(period, stock, first, last)), orders
 
     def step(self, batch_id: int) -> None:
@@ -92,7 +94,8 @@ class LedgerStore:
         if max_ts is not None:
             last = (max_ts - dt.timedelta(days=LATENESS_DAYS)).date() - dt.timedelta(days=1)
             if last > closed:
-                long_table, orders = self.replay_period(closed + dt.timedelta(days=1), last, state_batch)
+                long_table, orders = self.replay_period(closed + dt.timedelta(days=1), last, state_batch,
+                                                        f"{self.out}/_work/batch={batch_id}")
                 write_batch(long_table, f"{self.out}/ledger", batch_id, ["record_type"])
                 written = (self.spark.read.parquet(f"{self.out}/ledger")
                            .where(F.col("batch") == F.lit(batch_id)).drop("batch"))
@@ -115,7 +118,8 @@ class LedgerStore:
         if max_ts is None or max_ts.date() <= closed:
             write_table(self.spark.createDataFrame([], replay.LEDGER_SCHEMA), path)
             return
-        long_table, _ = self.replay_period(closed + dt.timedelta(days=1), max_ts.date(), state_batch)
+        long_table, _ = self.replay_period(closed + dt.timedelta(days=1), max_ts.date(), state_batch,
+                                           f"{self.out}/_work/final")
         write_table(long_table, path)
 
     def snapshots(self) -> DataFrame:
