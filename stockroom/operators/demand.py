@@ -23,17 +23,18 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
 def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct lines with a positive quantity and a known product, with ``order_date``.
 
-    The result is hash-partitioned by (product, order date): that one
+    The result is hash-partitioned by (product, order date) (into
+    ``partitions`` parts, or as many as adaptive execution picks): that one
     exchange serves the de-duplication (copies share product and date), the
     per-day demand aggregate and the within-day allocation window, and it
     spreads a busy product over as many tasks as it has trading days.
     """
-    n = partitions or int(order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = products.select("product_id")
+    keyed = order_lines.where(F.col("quantity") > 0).withColumn("order_date", F.to_date("order_ts"))
+    by_key = (keyed.repartition(partitions, "product_id", "order_date") if partitions
+              else keyed.repartition("product_id", "order_date"))
     return (
-        order_lines.where(F.col("quantity") > 0)
-        .withColumn("order_date", F.to_date("order_ts"))
-        .repartition(n, "product_id", "order_date")
+        by_key
         .distinct()
         .join(known, "product_id", "left_semi")
     )

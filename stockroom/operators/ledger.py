@@ -214,8 +214,6 @@ def cost_shipments(allocated: DataFrame, days: DataFrame, opening: DataFrame, re
     half away from zero. The fold is keyed by (product, stock cycle) and sorted
     by Spark, so a busy product spreads over as many tasks as it has cycles.
     """
-    spark = allocated.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     null_long = F.lit(None).cast("bigint")
     sales = allocated.where(F.col("shipped_qty") > 0).join(
         products.select("product_id", "price"), "product_id", "left").select(
@@ -242,7 +240,9 @@ def cost_shipments(allocated: DataFrame, days: DataFrame, opening: DataFrame, re
         null_long.alias("sales_cents"),
     )
     events = sales.unionByName(rec).unionByName(opening_rows)
-    ordered = events.repartition(n_parts, "product_id", "cycle").sortWithinPartitions(
+    keyed = (events.repartition(partitions, "product_id", "cycle") if partitions
+             else events.repartition("product_id", "cycle"))
+    ordered = keyed.sortWithinPartitions(
         "product_id", "cycle", F.col("day").asc_nulls_first(), "kind", "order_ts", "line_id"
     )
     return ordered.mapInArrow(_cost_fold, _FOLD_SCHEMA)

@@ -141,8 +141,6 @@ def plan_days(stock: DataFrame, open_orders: DataFrame, daily_demand: DataFrame,
     ``daily_demand``: ``product_id, day, d_qty``. Each product contributes one
     row per day plus its configuration and open orders.
     """
-    spark = stock.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     s, e = date_lit(start), date_lit(end)
     cfg = (
         stock.join(products.select("product_id", "supplier_id", "reorder_level", "reorder_quantity",
@@ -169,7 +167,8 @@ def plan_days(stock: DataFrame, open_orders: DataFrame, daily_demand: DataFrame,
         qty=F.coalesce(F.col("d_qty"), F.lit(0)),
     )
     events = config_rows.unionByName(order_rows).unionByName(day_rows)
-    ordered = events.repartition(n_parts, "product_id").sortWithinPartitions(
+    keyed = events.repartition(partitions, "product_id") if partitions else events.repartition("product_id")
+    ordered = keyed.sortWithinPartitions(
         "product_id", "kind", "day", "ref_id")
     return ordered.mapInArrow(_plan_fold, PLAN_SCHEMA)
 
