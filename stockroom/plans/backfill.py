@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ YEAR_END = dt.date(2017, 12, 31)
 ID_EPOCH = dt.date(2000, 1, 1)
 
 
-def ledger_facts(spark: SparkSession, long_table: DataFrame, purchase_orders: DataFrame) -> dict[str, DataFrame]:
-    """Split the long ledger table into the six working fact tables."""
+def ledger_facts_core(long_table: DataFrame) -> dict[str, DataFrame]:
+    """Sales, backorders, order headers and daily snapshots from the long ledger table."""
     rec = F.col("record_type")
     sales = long_table.where(rec == "sale").select(
         F.col("ref_id").alias("sales_id"), "order_id", F.col("day").alias("order_date"), "product_id",
@@ -43,8 +44,17 @@ def ledger_facts(spark: SparkSession, long_table: DataFrame, purchase_orders: Da
         (F.col("product_id") * F.lit(100000) + F.datediff("day", F.lit(ID_EPOCH))).alias("daily_inventory_id"),
         "product_id", F.col("qty").alias("quantity"), from_cents(F.col("amount")).alias("cost_price"),
         F.col("day").alias("inventory_date"))
+    return {"sales_fact": sales, "backorders_fact": backorders, "orders_fact": headers,
+            "daily_inventory_fact": snapshots}
+
+
+def ledger_facts(spark: SparkSession, long_table: DataFrame, purchase_orders: DataFrame) -> dict[str, DataFrame]:
+    """Split the long ledger table into the six working fact tables."""
+    rec = F.col("record_type")
+    facts = ledger_facts_core(long_table)
     last = F.max_by(F.struct("qty", "amount"), "day")
-    closing = long_table.where(rec == "snapshot").groupBy("product_id").agg(last.alias("s")).select(
+    facts["inventory_fact"] = long_table.where(rec == "snapshot").groupBy("product_id").agg(
+        last.alias("s")).select(
         F.col("product_id").alias("inventory_id"), "product_id", F.col("s.qty").cast("int").alias("quantity"),
         from_cents(F.col("s.amount"), 12).alias("cost_price"))
     received = long_table.where(rec == "receipt").select("product_id", "ref_id", F.lit(True).alias("got"))
@@ -62,11 +72,8 @@ def ledger_facts(spark: SparkSession, long_table: DataFrame, purchase_orders: Da
                    F.when(F.col("got"), F.lit("completed")).otherwise(F.lit("pending")).alias("status"),
                    (-F.col("ref_id")).alias("seq")))
     new = warehouse.assign_surrogate_keys(new, ["order_date", "product_id", "seq"], int(start), "purchase_id")
-    return {
-        "sales_fact": sales, "backorders_fact": backorders, "orders_fact": headers,
-        "daily_inventory_fact": snapshots, "inventory_fact": closing,
-        "purchase_fact": exported.unionByName(new.drop("seq"), allowMissingColumns=True),
-    }
+    facts["purchase_fact"] = exported.unionByName(new.drop("seq"), allowMissingColumns=True)
+    return facts
 
 
 def _run(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date, job: str,
@@ -106,11 +113,80 @@ def stock_ledger_backfill(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _snapshots(spark, _run(spark, data_dir, YEAR_START, YEAR_END, "stock_ledger_backfill", out_dir))
 
 
+_STOCK_STATE = "product_id long, q0 long, v0 long, day date"
+_ORDER_STATE = "purchase_id long, product_id long, due date, qty long, cents long, day date"
+
+
+class ClosingOrderError(RuntimeError):
+    """Raised when a day is closed before the day before it."""
+
+
+def _closed_state(spark: SparkSession, t: Tables, root: str, day: dt.date):
+    """Stock and open orders at the close of the day before ``day``.
+
+    The first close starts from the export's opening stock and open orders.
+    """
+    try:
+        stocks = spark.read.schema(_STOCK_STATE).parquet(f"{root}/state_stock")
+        stocks.schema  # resolves the path now, so a first close is detected here
+    except AnalysisException:
+        return (lg.opening_state(t.opening_stock, t.products),
+                replay.open_orders_from_export(t.purchase_orders, t.products, day))
+    last = stocks.where(F.col("day") < F.lit(day)).agg(F.max("day")).first()[0]
+    if last is None:
+        return (lg.opening_state(t.opening_stock, t.products),
+                replay.open_orders_from_export(t.purchase_orders, t.products, day))
+    if last != day - dt.timedelta(days=1):
+        raise ClosingOrderError(f"last closed day is {last}; close the days up to {day} in order")
+    orders = spark.read.schema(_ORDER_STATE).parquet(f"{root}/state_orders")
+    return (stocks.where(F.col("day") == F.lit(last)).drop("day"),
+            orders.where(F.col("day") == F.lit(last)).drop("day"))
+
+
 def daily_close(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 day: dt.date = YEAR_START) -> DataFrame:
-    """Close one business day from the opening stock; returns that day's snapshots.
+    """Close one business day; returns that day's snapshots.
+
+    Starts from the state stored by the previous day's close under ``out_dir``
+    (the opening stock for the first day), sells the day's lines, receives
+    the orders due, raises reorders and snapshots stock. Writes the day's
+    sales, order headers, backorders, purchase events (receipts and new
+    orders) and snapshots as date partitions, and the closing state for the
+    next day. Closing a day again replaces its partitions; days must be
+    closed in order.
+    """
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_folder(spark, "daily_close")
+    stock, orders = _closed_state(spark, t, root, day)
+    lines = demand.valid_lines(t.order_lines, t.products).where(F.col("order_date") == F.lit(day))
+    long_table = replay.replay(stock, orders, lines, t.products, t.suppliers, day, day,
+                               work_dir=f"{root}/_work/day={day.isoformat()}").unionByName(
+        replay.unstocked_backorders(lines, stock, day, day))
+    overwrite_partitions(long_table.withColumn("close_day", F.lit(day)), f"{root}/ledger",
+                         ["close_day", "record_type"])
+    written = (spark.read.parquet(f"{root}/ledger").where(F.col("close_day") == F.lit(day))
+               .drop("close_day"))
+    new_stock, new_orders = replay.state_after(written, orders, day)
+    overwrite_partitions(new_stock.withColumn("day", F.lit(day)), f"{root}/state_stock", ["day"])
+    overwrite_partitions(new_orders.withColumn("day", F.lit(day)), f"{root}/state_orders", ["day"])
+    facts = ledger_day_facts(written)
+    for name, df in facts.items():
+        overwrite_partitions(df.withColumn("close_day", F.lit(day)), f"{root}/{name}", ["close_day"])
+    return spark.read.parquet(f"{root}/daily_inventory_fact").where(
+        F.col("close_day") == F.lit(day)).select(
+        "product_id", "inventory_date", "quantity", F.col("cost_price").alias("cost_value"))
+
 
-    Sells the day's lines, receives the orders due, raises reorders and
-    snapshots stock, writing the six fact tables of the day.
+def ledger_day_facts(long_table: DataFrame) -> dict[str, DataFrame]:
+    """The day-partitioned facts of one close: the ledger's six tables in append form.
+
+    Purchases are written as events (receipts of existing orders and newly
+    raised orders) rather than by rewriting the purchase table every day.
     """
-    return _snapshots(spark, _run(spark, data_dir, day, day, "daily_close", out_dir))
+    rec = F.col("record_type")
+    facts = ledger_facts_core(long_table)
+    facts["purchase_events"] = long_table.where(rec.isin("receipt", "order")).select(
+        F.col("record_type").alias("event"), "product_id", F.col("day").alias("event_date"),
+        F.col("ref_id").alias("purchase_ref"), F.col("qty").cast("int").alias("order_quantity"),
+        from_cents(F.col("amount"), 12).alias("order_cost"), F.col("due").alias("delivery_date"))
+    return facts

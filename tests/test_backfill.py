@@ -70,3 +70,18 @@ def test_purchase_ids_continue_the_sequence(spark, run):
     n = new.count()
     if n:
         assert new.agg(F.max("purchase_id")).first()[0] == exported_max + n
+
+
+def test_chained_daily_closes_equal_the_backfill(spark, run, scratch):
+    import datetime as dt
+    d, _, snaps = run
+    out = os.path.join(scratch, f"chain-{os.path.basename(d)}")
+    got = []
+    for i in range(3):
+        got += [tuple(r) for r in backfill.daily_close(spark, d, out, dt.date(2017, 1, 1) + dt.timedelta(days=i)).collect()]
+    want = snaps.where("inventory_date <= date'2017-01-03'")
+    assert sorted(got) == sorted(map(tuple, want.collect()))
+    again = backfill.daily_close(spark, d, out, dt.date(2017, 1, 3)).count()
+    assert again == want.where("inventory_date = date'2017-01-03'").count()
+    with pytest.raises(backfill.ClosingOrderError):
+        backfill.daily_close(spark, d, out, dt.date(2017, 1, 6))
