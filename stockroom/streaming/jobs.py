@@ -191,6 +191,8 @@ def stockout_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         return lg.allocate(period.drop("batch"), st.select("product_id", "q0"), receipts.where(due))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # nothing arrived: the latest alert table and state stay current
         max_ts, closed, state_batch = progress(batch_id)
         new = batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts"))
         write_batch(new.where(F.col("order_date") <= F.lit(closed)), f"{out}/late_lines", batch_id)
