@@ -42,7 +42,7 @@ def order_line_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     stream = deduplicated(order_line_stream(spark, data_dir))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        flagged = _valid_flags(batch.drop("event_ts"), products).cache()
+        flagged = _valid_flags(batch.drop("event_ts"), products).persist()
         good = demand.clean_demand(flagged.where(F.col("reason").isNull()))
         write_batch(good, f"{out}/demand", batch_id, ["order_date"])
         bad = flagged.where(F.col("reason").isNotNull()).select(*demand.LINE_COLUMNS, "reason")
@@ -191,13 +191,21 @@ def stockout_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         return lg.allocate(period.drop("batch"), st.select("product_id", "q0"), receipts.where(due))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return  # nothing arrived: the latest alert table and state stay current
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                close_and_alert(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def close_and_alert(batch: DataFrame, batch_id: int) -> None:
         max_ts, closed, state_batch = progress(batch_id)
         new = batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts"))
         write_batch(new.where(F.col("order_date") <= F.lit(closed)), f"{out}/late_lines", batch_id)
-        write_batch(new.where(F.col("order_date") > F.lit(closed)), f"{out}/lines", batch_id,
-                    ["order_date"])
+        # one folder per batch, sorted by date: reads of the open days skip older
+        # files by their date statistics
+        write_batch(new.where(F.col("order_date") > F.lit(closed)).sortWithinPartitions("order_date"),
+                    f"{out}/lines", batch_id)
         every = _read_or_empty(spark, f"{out}/lines", _ALERT_LINES)
         batch_max = every.where(F.col("batch") == F.lit(batch_id)).agg(F.max("order_ts")).first()[0]
         if batch_max is not None and (max_ts is None or batch_max > max_ts):

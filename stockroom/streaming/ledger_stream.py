@@ -146,13 +146,18 @@ def stock_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     valid = stream.where(F.col("quantity") > 0).join(known, "product_id", "left_semi")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return  # nothing arrived: the stored state stays current
-        _, closed, _ = store.progress(batch_id)
-        new = batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts"))
-        write_batch(new.where(F.col("order_date") <= F.lit(closed)), f"{out}/late_lines", batch_id)
-        write_batch(new.where(F.col("order_date") > F.lit(closed)), f"{out}/lines", batch_id)
-        store.step(batch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return  # nothing arrived: the stored state stays current
+            _, closed, _ = store.progress(batch_id)
+            new = batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts"))
+            write_batch(new.where(F.col("order_date") <= F.lit(closed)), f"{out}/late_lines", batch_id)
+            write_batch(new.where(F.col("order_date") > F.lit(closed)).sortWithinPartitions("order_date"),
+                        f"{out}/lines", batch_id)
+            store.step(batch_id)
+        finally:
+            batch.unpersist()
 
     run_to_end(valid.writeStream.foreachBatch(sink), ck)
     if final:
