@@ -311,16 +311,25 @@ def stock_unit_cost(opening_stock: DataFrame, products: DataFrame, product_ids=N
     )
 
 
-def reconcile_snapshot(cleaned: DataFrame, opening_stock: DataFrame, day) -> DataFrame:
-    """Closing count of ``day`` beside the opening stock, per stocked product."""
+def reconcile_snapshot(cleaned: DataFrame, opening_stock: DataFrame, day=None) -> DataFrame:
+    """Closing count of ``day`` beside the opening stock, per stocked product.
+
+    With ``day`` None the counts of all days are summed per product, which
+    balances only while a single day is counted.
+    """
     stock = opening_stock.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("stock_qty"),
         F.sum("cost_price_amount").cast("decimal(18,4)").alias("stock_cost"),
     )
-    counted = cleaned.where(F.col("inventory_date") == date_lit(day)).select(
-        "product_id", F.col("quantity").alias("daily_qty"),
-        F.col("cost_price_amount").alias("daily_cost"),
-    )
+    if day is None:
+        counted = cleaned.groupBy("product_id").agg(
+            F.sum("quantity").cast("bigint").alias("daily_qty"),
+            F.sum("cost_price_amount").alias("daily_cost"))
+    else:
+        counted = cleaned.where(F.col("inventory_date") == date_lit(day)).select(
+            "product_id", F.col("quantity").alias("daily_qty"),
+            F.col("cost_price_amount").alias("daily_cost"),
+        )
     return stock.join(counted, "product_id", "left")
 
 
