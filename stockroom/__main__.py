@@ -1,7 +1,8 @@
-"""Run one job from the command line, e.g. with spark-submit.
+"""Run one job from the command line.
 
-    spark-submit -m stockroom <job> <data_dir> [--out PATH] [--show N]
+    python -m stockroom <job> <data_dir> [--out PATH] [--show N]
     python -m stockroom list
+    spark-submit --py-files stockroom.zip stockroom/__main__.py <job> <data_dir> ...
 
 ``--out`` writes the job's result as Parquet; ``--show`` prints its first rows.
 """
