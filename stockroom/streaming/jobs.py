@@ -103,15 +103,45 @@ def hourly_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return current_hourly_demand(spark, out)
 
 
+_HOURLY = "window_start timestamp_ntz, channel string, lines long, units long, batch long"
+
+
 def current_hourly_demand(spark: SparkSession, out: str) -> DataFrame:
-    """Latest value of every (hour, channel) written by :func:`hourly_demand_stream`."""
-    updates = spark.read.parquet(f"{out}/updates")
+    """Latest value of every (hour, channel) written by :func:`hourly_demand_stream`.
+
+    Reads the latest compacted table (if any) and only the update batches
+    written after it.
+    """
+    base = _read_or_empty(spark, f"{out}/compacted", _HOURLY)
+    upto = base.agg(F.max("batch")).first()[0]
+    updates = _read_or_empty(spark, f"{out}/updates", _HOURLY)
+    if upto is not None:
+        updates = updates.where(F.col("batch") > F.lit(upto))
+        base = base.where(F.col("batch") == F.lit(upto))
     latest = F.max_by(F.struct("lines", "units"), "batch")
-    return updates.groupBy("window_start", "channel").agg(latest.alias("v")).select(
+    return base.unionByName(updates).groupBy("window_start", "channel").agg(latest.alias("v")).select(
         "window_start", "channel", F.col("v.lines").cast("bigint").alias("lines"),
         F.col("v.units").cast("bigint").alias("units"))
 
 
+def compact_hourly_demand(spark: SparkSession, out: str) -> None:
+    """Fold the update log of :func:`hourly_demand_stream` into one compacted table.
+
+    The compacted table is written as a new partition tagged with the last
+    batch it covers; readers then skip the older update batches.
+    """
+    updates = _read_or_empty(spark, f"{out}/updates", _HOURLY)
+    upto = updates.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return
+    current = current_hourly_demand(spark, out).withColumn("batch", F.lit(upto).cast("bigint"))
+    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+        f"{out}/compacted_next")
+    snapshot = spark.read.schema(_HOURLY).parquet(f"{out}/compacted_next").where(F.col("batch") == F.lit(upto))
+    snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+        f"{out}/compacted")
+
+
 _ALERT_LINES = (
     "line_id long, order_id long, order_ts timestamp_ntz, received_ts timestamp_ntz, customer_id long, "
     "product_id long, quantity int, channel string, order_date date, batch long")

@@ -69,3 +69,12 @@ def test_stockout_alerts_resume_across_a_stop(spark, data_root, scratch):
     resumed = {tuple(r) for r in jobs.stockout_alerts_stream(spark, landing, f"{work}/out", f"{work}/ck").collect()}
     batch = {tuple(r) for r in jobs.stockout_alerts_stream(spark, src).collect()}
     assert resumed == batch
+
+
+def test_hourly_compaction_keeps_the_answer(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "hourly-compact")
+    before = sorted(map(tuple, jobs.hourly_demand_stream(spark, d, out, f"{out}-ck").collect()))
+    jobs.compact_hourly_demand(spark, out)
+    after = sorted(map(tuple, jobs.current_hourly_demand(spark, out).collect()))
+    assert before == after
