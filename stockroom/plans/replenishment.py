@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from stockroom.operators import replenishment as rp
 from stockroom.operators import reports
 from stockroom.plans.common import Tables
-from stockroom.sources.tables import append_table, new_run_folder, read_latest_version, write_table, write_version
+from stockroom.sources.tables import (
+    append_table, latest_version, new_run_folder, read_latest_version, read_version, write_next_version,
+    write_table,
+)
 
 LEDGER_OPEN = dt.date(2017, 1, 1)
 RECEIPT_DAY = dt.date(2017, 1, 15)
@@ -118,23 +121,31 @@ FROM c
 """
 
 
-def goods_receipt_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Receive the orders due on 2017-01-15 into stock and mark them completed.
+def goods_receipt_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      day: dt.date = RECEIPT_DAY) -> DataFrame:
+    """Receive the orders due on ``day`` (2017-01-15) into stock and mark them completed.
 
-    Writes the updated purchase table and the new stock as version 1 of the
-    stock table (version 0 is the opening stock); returns the new stock.
+    Stock and purchase orders are versioned tables under ``out_dir``; a new
+    folder starts from the opening stock and the exported purchase orders.
+    Each run writes the next version of both, so the version being read is
+    never overwritten, and a second run for the same day receives nothing
+    twice because its orders are already completed. Returns the new stock.
     """
     t = Tables(spark, data_dir)
     root = out_dir or new_run_folder(spark, "goods_receipt")
-    stock = rp.stock_from_opening(t.opening_stock, t.products)
-    write_version(stock, f"{root}/stock", 0)
-    current = read_latest_version(spark, f"{root}/stock")
-    new_stock, completed = rp.receive_goods(current, t.purchase_orders, t.products, RECEIPT_DAY)
-    write_table(completed, f"{root}/purchase_orders")
-    write_version(new_stock, f"{root}/stock", 1)
-    return read_latest_version(spark, f"{root}/stock").select(
-        "product_id", "quantity", "cost_value", "received_qty"
-    )
+    stock_dir, po_dir = f"{root}/stock", f"{root}/purchase_orders"
+    if latest_version(spark, stock_dir) is None:
+        write_next_version(spark, rp.stock_from_opening(t.opening_stock, t.products).withColumn(
+            "received_qty", F.lit(0).cast("bigint")), stock_dir)
+    if latest_version(spark, po_dir) is None:
+        write_next_version(spark, t.purchase_orders, po_dir)
+    stock = read_latest_version(spark, stock_dir).select("product_id", "quantity", "cost_value")
+    orders = read_latest_version(spark, po_dir)
+    new_stock, completed = rp.receive_goods(stock, orders, t.products, day)
+    write_next_version(spark, completed, po_dir)
+    version = write_next_version(spark, new_stock, stock_dir)
+    return read_version(spark, stock_dir, version).select("product_id", "quantity", "cost_value",
+                                                          "received_qty")
 
 
 GOODS_RECEIPT_RUN_SQL = """
@@ -260,17 +271,18 @@ WHERE new_level IS NOT NULL AND new_lot IS NOT NULL
 def reorder_recalibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recalibrate every product's reorder level and lot and publish a new product table version.
 
-    Version 0 is the product table as exported; the recalibrated table is
-    written as version 1 next to it, so the version being read is never
-    overwritten.
+    The product table under ``out_dir`` is versioned: a new folder starts with
+    the exported products as version 0, and each run writes the recalibrated
+    table as the next version beside the one it read.
     """
     t = Tables(spark, data_dir)
     root = out_dir or new_run_folder(spark, "products_dim")
-    write_version(t.products, root, 0)
-    current = read_latest_version(spark, root)
+    if latest_version(spark, root) is None:
+        write_next_version(spark, t.products, root)
+    current = read_latest_version(spark, root).select(*t.products.columns)
     updated = rp.apply_reorder_policy(current, _policy(t))
-    write_version(updated, root, 1)
-    return read_latest_version(spark, root).select(
+    version = write_next_version(spark, updated, root)
+    return read_version(spark, root, version).select(
         "product_id", "reorder_level", "reorder_quantity", "old_reorder_level", "old_reorder_quantity"
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,23 +95,44 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest version number of a versioned table, or None before its first version.
+
+    Only file footers are read.
+    """
+    try:
+        versions = spark.read.option("mergeSchema", "true").parquet(table_dir)
+        latest = versions.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+    return None if latest is None else int(latest)
+
+
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as a new numbered version of a table; earlier versions stay readable."""
+    """Write ``df`` as version ``version`` of a table; earlier versions stay readable."""
     path = f"{table_dir.rstrip('/')}/version={version:06d}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> int:
-    """Highest version number of a versioned table (only file footers are read)."""
-    versions = spark.read.option("mergeSchema", "true").parquet(table_dir)
-    return int(versions.agg(F.max("version")).first()[0])
+def write_next_version(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
+    """Write ``df`` as the version after the latest one (0 for a new table); returns it.
+
+    The version being read is never overwritten, so ``df`` may be derived from it.
+    """
+    latest = latest_version(spark, table_dir)
+    version = 0 if latest is None else latest + 1
+    write_version(df, table_dir, version)
+    return version
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={version:06d}")
 
 
 def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the highest version of a versioned table; versions may differ in columns."""
-    v = latest_version(spark, table_dir)
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={v:06d}")
+    return read_version(spark, table_dir, latest_version(spark, table_dir))
 
 
 def load_rows(spark: SparkSession, name: str, rows: list[dict], defaults: dict | None = None) -> DataFrame:

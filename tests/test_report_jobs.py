@@ -54,3 +54,18 @@ def test_matches_oracle(spark, sf001, job, sql):
 def test_matches_oracle_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_matches(job(spark, odd), odd, sql)
+
+
+def test_goods_receipt_rerun_receives_nothing_twice(spark, sf001, scratch):
+    out = f"{scratch}/receipt-rerun"
+    first = {r.product_id: (r.quantity, r.received_qty) for r in replenishment.goods_receipt_run(spark, sf001, out).collect()}
+    second = {r.product_id: (r.quantity, r.received_qty) for r in replenishment.goods_receipt_run(spark, sf001, out).collect()}
+    assert {p: q for p, (q, _) in second.items()} == {p: q for p, (q, _) in first.items()}
+    assert all(r == 0 for _, r in second.values())
+
+
+def test_recalibration_rerun_writes_the_next_version(spark, sf001, scratch):
+    out = f"{scratch}/recalibration-rerun"
+    replenishment.reorder_recalibration(spark, sf001, out)
+    again = replenishment.reorder_recalibration(spark, sf001, out)
+    assert again.count() == spark.read.parquet(f"{sf001}/products.parquet").count()
