@@ -21,18 +21,20 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct lines with a positive quantity and a known product, with ``order_date``.
+    """Distinct lines with a positive quantity and a known product, with ``order_date`` and ``order_hour``.
 
-    The result is hash-partitioned by (product, order date) (into
+    The result is hash-partitioned by (product, order date, hour) (into
     ``partitions`` parts, or as many as adaptive execution picks): that one
-    exchange serves the de-duplication (copies share product and date), the
-    per-day demand aggregate and the within-day allocation window, and it
-    spreads a busy product over as many tasks as it has trading days.
+    exchange serves the de-duplication (copies share product and time) and
+    the allocation window, and it spreads a busy product over as many tasks
+    as it has trading hours.
     """
     known = products.select("product_id")
-    keyed = order_lines.where(F.col("quantity") > 0).withColumn("order_date", F.to_date("order_ts"))
-    by_key = (keyed.repartition(partitions, "product_id", "order_date") if partitions
-              else keyed.repartition("product_id", "order_date"))
+    keyed = (order_lines.where(F.col("quantity") > 0)
+             .withColumn("order_date", F.to_date("order_ts"))
+             .withColumn("order_hour", F.hour("order_ts")))
+    keys = ["product_id", "order_date", "order_hour"]
+    by_key = keyed.repartition(partitions, *keys) if partitions else keyed.repartition(*keys)
     return (
         by_key
         .distinct()

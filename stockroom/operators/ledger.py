@@ -10,7 +10,8 @@ task:
   ``max(0, -min(x[..t]))``. The running sums are taken in two levels: a small
   per-(product, day) table carries each day's opening balance and the running
   minimum of earlier days, and the lines of one (product, day) only need a
-  running sum within their day. Windows never span a product's whole history.
+  running sum within their day, split further by hour. Windows never span a
+  product's whole history.
 * **Costing** rounds every sale's cost to a cent, which makes it a true fold.
   Whenever a sale empties the stock the value is exactly 0, so the history of
   a product splits into independent *stock cycles* at every sell-out. The fold
@@ -134,26 +135,43 @@ def allocate(lines: DataFrame, opening: DataFrame, receipts: DataFrame,
 
     Adds ``shipped_qty = min(quantity, stock on hand)`` and ``backorder_qty``;
     unserved units are lost. ``lines`` must be distinct valid lines with
-    ``order_date``; ``opening`` has ``q0`` per product (missing means 0);
-    ``receipts`` has ``r_qty`` per product and delivery ``day``. With
+    ``order_date`` (and ideally ``order_hour``, as from
+    :func:`stockroom.operators.demand.valid_lines`); ``opening`` has ``q0`` per
+    product (missing means 0); ``receipts`` has ``r_qty`` per product and
+    delivery ``day``. ``days`` may carry precomputed day balances. With
     ``keep_balances`` the stock cycle of each line is kept for costing.
+
+    Within a day stock only falls, so the running demand of a line is its
+    hour's offset in the day (from a table of at most 24 rows per product and
+    day) plus a running sum within its (product, day, hour).
     """
+    if "order_hour" not in lines.columns:
+        lines = lines.withColumn("order_hour", F.hour("order_ts"))
     days = (days if days is not None else _day_balances(lines, opening, receipts)).withColumnRenamed(
         "day", "order_date")
-    w = (Window.partitionBy("product_id", "order_date").orderBy("order_ts", "line_id")
+    hours = lines.groupBy("product_id", "order_date", "order_hour").agg(F.sum("quantity").alias("_hq"))
+    earlier = (Window.partitionBy("product_id", "order_date").orderBy("order_hour")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = (
+        hours.select("product_id", "order_date", "order_hour",
+                     F.coalesce(F.sum("_hq").over(earlier), F.lit(0)).alias("_hoff"))
+        .join(days.select("product_id", "order_date", "x_start", "g_before", "cycle"),
+              ["product_id", "order_date"], "inner")
+    )
+    w = (Window.partitionBy("product_id", "order_date", "order_hour").orderBy("order_ts", "line_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = F.col("x_start") - F.sum("quantity").over(w)
-    # A shuffled hash join keeps the lines in their (product, day) partitions, so the
-    # window below needs no further exchange, and never broadcasts a table that
-    # grows with the number of products.
-    day_cols = days.select("product_id", "order_date", "x_start", "g_before", "cycle")
-    j = lines.join(day_cols.hint("shuffle_hash"), ["product_id", "order_date"], "inner").withColumn("_x", x)
+    x = F.col("x_start") - F.col("_hoff") - F.sum("quantity").over(w)
+    # A shuffled hash join keeps the lines in their (product, day, hour) partitions, so
+    # the window below needs no further exchange, and never broadcasts a table
+    # that grows with the number of products.
+    j = lines.join(chunks.hint("shuffle_hash"), ["product_id", "order_date", "order_hour"],
+                   "inner").withColumn("_x", x)
     lost = F.greatest(F.lit(0), -F.least(F.col("g_before"), F.col("_x")))
     lost_prev = F.greatest(F.lit(0), -F.least(F.col("g_before"), F.col("_x") + F.col("quantity")))
     back = (lost - lost_prev).cast("int")
     out = j.withColumn("backorder_qty", back).withColumn(
         "shipped_qty", (F.col("quantity") - F.col("backorder_qty")).cast("int"))
-    drop = ["_x", "x_start", "g_before"] + ([] if keep_balances else ["cycle"])
+    drop = ["_x", "_hoff", "x_start", "g_before"] + ([] if keep_balances else ["cycle"])
     return out.drop(*drop)
 
 

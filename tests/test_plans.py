@@ -46,9 +46,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 def test_allocation_partitions_lines_by_product_and_day(spark, sf0001):
     plan = _plan(ledger.allocate_orders(spark, sf0001))
-    assert re.search(r"Exchange hashpartitioning\(product_id#\d+L, order_date#\d+, \d+\)", plan)
+    assert re.search(r"Exchange hashpartitioning\(product_id#\d+L, order_date#\d+, order_hour#\d+, \d+\)", plan)
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
-    assert any("order_date" in w for w in windows)
+    assert any("order_hour" in w for w in windows)
 
 
 def test_cost_fold_is_keyed_by_product_and_stock_cycle(spark, sf0001):
