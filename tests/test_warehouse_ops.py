@@ -47,3 +47,27 @@ def test_load_rows_fills_omitted_columns(spark):
     assert df.collect()[0].asDict() == {"geo_id": 1, "country": "Chile", "city": "unknown"}
     empty = empty_like(df)
     assert empty.count() == 0 and empty.schema == df.schema
+
+
+def test_margin_by_month_keeps_or_merges_years(spark):
+    from decimal import Decimal
+
+    from stockroom.operators import reports
+    # made-up shipped lines: the same month in two years
+    lines = spark.createDataFrame(
+        [(dt.date(2016, 7, 1), 1, 2, Decimal("5.0000"), Decimal("4.0000"), Decimal("0.0000")),
+         (dt.date(2017, 7, 1), 1, 1, Decimal("6.0000"), Decimal("4.0000"), Decimal("0.0000"))],
+        "order_date date, product_id long, quantity int, price decimal(10,4), cost_price decimal(10,4), "
+        "discount decimal(10,4)")
+    by_year = reports.product_monthly_margin(lines).collect()
+    assert sorted((r.year, r.sum_qty) for r in by_year) == [(2016, 2), (2017, 1)]
+    merged = reports.product_monthly_margin(lines, by_year=False).collect()
+    assert [(r.month, r.sum_qty, str(r.sum_cogs), str(r.sum_profit)) for r in merged] == [(7, 3, "12.00", "4.00")]
+
+
+def test_swapped_columns_can_be_matched_on_city(spark):
+    places = spark.createDataFrame([(3, "Germany", "Berlin")], "geo_id long, country string, city string")
+    # made-up supplier whose city and country columns are swapped
+    sup = spark.createDataFrame([(1, "Berlin", "Germany")], "supplier_id long, country string, city string")
+    assert warehouse.resolve_geo(sup, places).count() == 0
+    assert [r.geo_id for r in warehouse.resolve_geo(sup, places, match_col="city").collect()] == [3]
