@@ -71,3 +71,26 @@ def test_swapped_columns_can_be_matched_on_city(spark):
     sup = spark.createDataFrame([(1, "Berlin", "Germany")], "supplier_id long, country string, city string")
     assert warehouse.resolve_geo(sup, places).count() == 0
     assert [r.geo_id for r in warehouse.resolve_geo(sup, places, match_col="city").collect()] == [3]
+
+
+def test_receipts_sum_same_day_orders_and_overdue_is_optional(spark):
+    from decimal import Decimal
+
+    from stockroom.operators import replenishment as rp
+    stock = spark.createDataFrame([(1, 10, Decimal("50.00"))], "product_id long, quantity long, cost_value decimal(18,2)")
+    products = spark.createDataFrame([(1, Decimal("5.0000"))], "product_id long, cost_price decimal(10,4)")
+    # made-up orders: two due the same day, one overdue, one with no cost, one cancelled
+    orders = spark.createDataFrame(
+        [(1, 1, dt.datetime(2017, 1, 15, 8), 2, Decimal("10.00"), "pending"),
+         (2, 1, dt.datetime(2017, 1, 15, 17), 3, None, " Pending"),
+         (3, 1, dt.datetime(2017, 1, 10, 9), 4, Decimal("20.00"), "pending"),
+         (4, 1, dt.datetime(2017, 1, 15, 9), 9, Decimal("45.00"), "CANCELLED")],
+        "purchase_id long, product_id long, delivery_date timestamp_ntz, order_quantity int, "
+        "order_cost decimal(12,2), status string")
+    new, done = rp.receive_goods(stock, orders, products, dt.date(2017, 1, 15))
+    r = new.first()
+    assert (r.quantity, str(r.cost_value), r.received_qty) == (15, "75.00", 5)
+    assert {x.purchase_id: x.status for x in done.collect()} == {1: "completed", 2: "completed", 3: "pending",
+                                                                  4: "CANCELLED"}
+    late, _ = rp.receive_goods(stock, orders, products, dt.date(2017, 1, 15), include_overdue=True)
+    assert late.first().received_qty == 9
