@@ -26,10 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def output_root(spark: SparkSession, root: str | None = None) -> str:
     """Folder under which jobs write their tables.
 
@@ -47,18 +43,6 @@ def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> st
     return f"{output_root(spark, root)}/stockroom/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Streaming checkpoints and lineage cuts go here. The setting comes from the
-    session; the library never invents a machine-local folder.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming and lineage cuts need it")
-    return folder.rstrip("/")
-
-
 def _balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """Group rows of one output partition into few tasks before a partitioned write.
 

@@ -24,7 +24,7 @@ def duck(data_dir: str):
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return ("d", v.normalize() if v == v.to_integral() else v.normalize())
+        return ("d", v.normalize())
     if isinstance(v, float):
         return ("f", round(v, 6))
     if isinstance(v, bool):
