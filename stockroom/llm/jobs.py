@@ -8,7 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import decontamination, language, simhash, token_files
+from stockroom.llm import (
+    decontamination, language, licenses, mixing, quality_rules, repeats, resampling,
+    simhash, token_files,
+)
+
+#: Labelled documents that a target model or classifier is learned from, at most about this many.
+LABELLED_SAMPLE = 20_000
+
+#: Shares of the tokens of a mixed corpus by domain; see ``labelled_domains``.
+DOMAIN_WEIGHTS = {"clean": 0.97, "poor": 0.03, "toxic": 0.0}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +61,57 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_tokens(_table(spark, data_dir, "documents"), path, tokenizer)
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices named or closely quoted in every document."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and failed quality rules of every document, with the verdict of the current policy."""
+    ledger = quality_rules.record_failures(quality_rules.measure(_table(spark, data_dir, "documents")))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality_rules.rejected("2024-base").alias("base_failed"), (~quality_rules.rejected("2025-web")).alias("kept"),
+        "failures")
+
+
+def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each quality rule fails, and how many only that rule rejects."""
+    ledger = quality_rules.record_failures(quality_rules.measure(_table(spark, data_dir, "documents")))
+    return quality_rules.ablation(ledger, "2025-web")
+
+
+def _labelled(labels: DataFrame, size: int = LABELLED_SAMPLE) -> DataFrame:
+    """About ``size`` rows of ``labels`` at most, chosen by a hash of the document id."""
+    share = size / max(1, labels.count())
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the documents most like those labelled good, as many as the labels' share of good ones."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    target = docs.join(F.broadcast(_labelled(labels).where(good).select("doc_id").distinct()), "doc_id", "left_semi")
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
+    return resampling.resample(docs, target, share or 0.0)
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of a bounded sample of labelled documents, in the domains ``clean``, ``poor`` and ``toxic``."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "clean").when(F.col("quality") == 0, "poor")
+    chosen = _labelled(labels).select("doc_id", domain.alias("domain"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", "text")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling rate of every document for a corpus of mostly clean and no toxic text."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return mixing.mix(docs, labelled_domains(docs, labels), DOMAIN_WEIGHTS)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
