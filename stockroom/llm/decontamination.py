@@ -98,19 +98,19 @@ def find_phrases(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, np.ndar
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None,
                        window: int = WINDOW, item_id: str = "item_id", item_text: str = "text",
-                       pass_words: int = PASS_WORDS) -> DataFrame:
+                       pass_words: int = PASS_WORDS,
+                       into: tuple[str, str, str] = ("n_words", "spans", "items")) -> DataFrame:
     """Every row's columns ``keep``, with the passages it shares with the test set.
 
     Adds ``n_words``, ``spans`` (merged ``[start, stop)`` ranges of shared words, in order) and ``items``
     (ids, as strings, of the test items with a phrase in the text). Words are runs of letters and digits,
     A-Z in lower case. Null and empty texts and items share nothing; a null item id counts towards the
-    spans only. Kept columns named like a new one are replaced. A test set of over ``pass_words`` words is
+    spans only. ``into`` names the new columns; kept columns of the same names are replaced. A test set of over ``pass_words`` words is
     looked for in several passes, so a task holds a bounded part of it.
     """
-    added = ("n_words", "spans", "items")
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in added]
-    rows = docs.select(*keep, F.col(text).alias("n_words"), F.expr("cast(array() as array<struct<start: long, stop: long>>)").alias("spans"),
-                       F.expr("cast(array() as array<string>)").alias("items"))
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in into]
+    none = F.array().cast("array<struct<start: long, stop: long>>"), F.array().cast("array<string>")
+    rows = docs.select(*keep, *(c.alias(name) for c, name in zip((F.col(text), *none), into)))
     parts, size = [[]], 0
     for item in benchmark.select(F.col(item_id).cast("string"), item_text).toLocalIterator():
         if size > pass_words:
@@ -118,19 +118,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         parts[-1].append(tuple(item))
         size += len((item[1] or "").split())
     for part in parts:
-        rows = _one_pass(rows, keep, phrases_of(part, window), last=part is parts[-1])
+        rows = _one_pass(rows, keep, into, phrases_of(part, window), last=part is parts[-1])
     return rows
 
 
-def _one_pass(rows: DataFrame, keep: list[str], phrases: Phrases, last: bool) -> DataFrame:
-    """Add one part's passages. ``n_words`` holds the text until the last pass."""
+def _one_pass(rows: DataFrame, keep: list[str], into: tuple[str, str, str], phrases: Phrases, last: bool) -> DataFrame:
+    """Add one part's passages. The first of the new columns holds the text until the last pass."""
+    own_text, own_spans, own_items = into
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "n_words"):
-            starts, hit, texts, items = find_phrases(batch["n_words"], phrases)
-            earlier = batch["spans"].to_pylist()
-            names = batch["items"].to_pylist()
+        for batch in slices(batches, own_text):
+            starts, hit, texts, items = find_phrases(batch[own_text], phrases)
+            earlier = batch[own_spans].to_pylist()
+            names = batch[own_items].to_pylist()
             for row, spans in enumerate(earlier):
                 for s in spans:
                     hit[starts[row] + s["start"] : starts[row] + s["stop"]] = True
@@ -143,9 +144,9 @@ def _one_pass(rows: DataFrame, keep: list[str], phrases: Phrases, last: bool) ->
                 edges = np.flatnonzero(own[1:] != own[:-1]).reshape(-1, 2).tolist() if own.any() else []
                 spans.append([{"start": a, "stop": b} for a, b in edges])
             yield pa.record_batch(
-                [*(batch[c] for c in keep), pa.array(np.diff(starts)) if last else batch["n_words"],
+                [*(batch[c] for c in keep), pa.array(np.diff(starts)) if last else batch[own_text],
                  pa.array(spans, pa.list_(span)), pa.array(names, pa.list_(pa.string()))],
-                [*keep, "n_words", "spans", "items"])
+                [*keep, *into])
 
-    schema = rows.select(*keep).schema.add("n_words", "long" if last else "string")
-    return rows.mapInArrow(work, schema.add(rows.schema["spans"]).add(rows.schema["items"]))
+    schema = rows.select(*keep).schema.add(own_text, "long" if last else "string")
+    return rows.mapInArrow(work, schema.add(rows.schema[own_spans]).add(rows.schema[own_items]))

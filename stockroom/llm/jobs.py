@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import (
-    decontamination, language, licenses, mixing, quality_rules, repeats, resampling,
-    simhash, token_files,
+    decontamination, language, licenses, mixing, page_text, quality_rules, repeats,
+    resampling, simhash, token_files,
 )
 
 #: Labelled documents that a target model or classifier is learned from, at most about this many.
@@ -56,9 +56,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token file, and sum up each document as read back from it."""
+    return write_token_file(spark, _table(spark, data_dir, "documents"))
+
+
+def write_token_file(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` to a new token file in the shared folder; a row for each document as read back."""
     path = scratch_path(spark, "tokens")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_files.write_tokens(_table(spark, data_dir, "documents"), path, tokenizer)
+    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -115,3 +119,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat earlier passages, and a digest of the rest."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = page_text.extract_text(_table(spark, data_dir, "pages"), page_text.learn_extractor(), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -74,9 +74,9 @@ def hashed(spelled: list[bytes], seed: int) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in spelled), np.uint64, len(spelled))
 
 
-def wide(schema_columns: Iterable[str], name: str) -> str:
+def free_name(columns: Iterable[str], name: str) -> str:
     """``name``, lengthened until no column has it."""
-    taken = {c.lower() for c in schema_columns}
+    taken = {c.lower() for c in columns}
     while name.lower() in taken:
         name += "_"
     return name
