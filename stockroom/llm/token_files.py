@@ -25,7 +25,7 @@ from stockroom.llm.words import slices
 END_OF_TEXT = 0
 SEGMENT_TOKENS = 1 << 21
 #: Distinct pieces of text whose ids a Python worker remembers.
-KNOWN_PIECES = 1_200_000
+KNOWN_PIECES = 1_000_000
 _JOINED = 64
 _SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
 
@@ -134,7 +134,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, number, first = TaskContext.get().partitionId(), count(), 0
         doc_ids, texts, size = [], [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 3 << 20):
             for one, ids in zip(batch["doc_id"].to_pylist(), _tokenizer(definition.value).encode(batch["text"])):
                 doc_ids.append(one)
                 texts.append(np.append(ids, np.uint32(end)))
