@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.storage import checkpointed
@@ -113,11 +113,18 @@ def _windows_of(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(work, "a long, b long, doc_id long, run long")
 
 
-def _later(rows: DataFrame, *key: str) -> DataFrame:
+def _place() -> Column:
+    return F.struct("doc_id", F.shiftright("run", 8).alias("first"))
+
+
+def _firsts(rows: DataFrame, *key: str) -> DataFrame:
+    """The place of the first row of each key that has several."""
+    return rows.groupBy(*key).agg(F.min(_place()).alias("place"), F.count("*").alias("n")).where("n > 1")
+
+
+def _later(rows: DataFrame, firsts: DataFrame, *key: str) -> DataFrame:
     """``(doc_id, run)`` of the rows that have an earlier row with the same key."""
-    place = F.struct("doc_id", F.shiftright("run", 8).alias("first"))
-    firsts = rows.groupBy(*key).agg(F.min(place).alias("place"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(firsts, [*key]).where(place > F.col("place")).select("doc_id", "run")
+    return rows.join(firsts, [*key]).where(_place() > F.col("place")).select("doc_id", "run")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -130,10 +137,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     removed words) and ``text``, the other words joined by single spaces. Null texts have no words. Rows that
     repeat an id are one document, in which windows at the same place are not earlier than each other.
     ``window`` may be up to 255 words.
+
+    Counts by key are written before they are joined to the rows, so that Spark can split a join partition
+    with a phrase that very many documents share.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = _runs_of(texts, window, seed)
-    shared = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    shared = checkpointed(found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"))
     repeated = checkpointed(found.join(shared, "seed", "left_semi"))
     kinds = checkpointed(repeated.groupBy("seed", "phrase").agg(
         F.min(F.struct("doc_id", "run")).alias("first")))
@@ -141,7 +151,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     differing = (kinds.join(several, "seed", "left_semi").select("first.*").groupBy("doc_id")
                  .agg(F.collect_set("run").alias("runs")))
     windows = _windows_of(texts.join(differing, "doc_id", "left"), window)
-    spans = _later(repeated, "seed", "phrase").union(_later(windows, "a", "b")).groupBy("doc_id").agg(
+    later = _later(repeated, checkpointed(_firsts(repeated, "seed", "phrase")), "seed", "phrase")
+    spans = later.union(_later(windows, _firsts(windows, "a", "b"), "a", "b")).groupBy("doc_id").agg(
         F.collect_set("run").alias("runs"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut(window), "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, stop: long>>, text string")
