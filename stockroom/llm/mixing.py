@@ -9,17 +9,22 @@ token bucket and domain, reach the driver.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.storage import checkpointed
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 17
+#: A bucket tells domains apart if this part of a domain's documents have it, and the domain has it so many
+#: times as often as the labelled rows on the whole. Other differences follow languages, topics and copies.
+_TELLING_SHARE = 0.02
+_TELLING_RATIO = 3.0
 #: Gradient steps at most, how many of them to plan together, and the miss to stop at as a part of all tokens.
 _ROUNDS = 64
 _KEPT = 4
-_TOLERANCE = 1e-3
+_TOLERANCE = 2e-3
 
 
 def _tokens(docs: DataFrame, *keep: str) -> DataFrame:
@@ -33,36 +38,49 @@ def _tokens(docs: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, bucket.alias("bucket"))
 
 
-def learn_domains(labelled: DataFrame, domain: str = "domain", text: str = "text") -> tuple[DataFrame, dict[str, float]]:
-    """A model of each domain's token buckets, and the domains' log shares of the labelled rows.
+class Domains(NamedTuple):
+    """What tells domains apart."""
 
-    ``labelled`` should be a bounded sample. The model has a row for each bucket, with its log
-    probability in each domain, ``log_0`` and so on in order of domain. Rows without a domain or text are ignored.
-    """
-    spark = labelled.sparkSession
+    model: DataFrame  #: ``bucket`` and ``log_0``, ...: the log of how much oftener than on the whole each domain has it
+    others: list[float]  #: the same for all tokens in no bucket of the model
+    shares: dict[str, float]  #: the domains in order, with their part of the labelled rows
+
+
+def learn_domains(labelled: DataFrame, domain: str = "domain", text: str = "text") -> Domains:
+    """Learn from ``labelled``, a bounded sample. Rows without a domain or text are ignored."""
     rows = labelled.select(F.col(domain).alias("domain"), F.col(text).alias("text")).dropna()
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
     sizes = {d: n for d, n in rows.groupBy("domain").agg(F.count("*")).collect()}
-    counts = {(d, b): n for d, b, n in _tokens(rows, "domain").dropna().groupBy("domain", "bucket").agg(
-        F.count("*")).collect()}
     domains = sorted(sizes)
-    totals = {d: sum(n for (own, _), n in counts.items() if own == d) for d in domains}
-    table = [(b, *(math.log((counts.get((d, b), 0) + 0.5) / (totals[d] + 0.5 * BUCKETS)) for d in domains))
-             for b in range(BUCKETS)]
-    model = spark.createDataFrame(table, ", ".join(["bucket int", *(f"log_{d} double" for d in range(len(domains)))]))
-    return model, {d: math.log(sizes[d] / sum(sizes.values())) for d in domains}
-
-
-def posteriors(docs: DataFrame, model: DataFrame, priors: dict[str, float], doc_id: str = "doc_id",
-               text: str = "text") -> DataFrame:
+    found: dict[int, list[tuple[int, int]]] = {}
+    counted = _tokens(rows, "domain", "row").dropna().groupBy("domain", "row", "bucket").agg(F.count("*").alias("n"))
+    for name, bucket, docs, n in counted.groupBy("domain", "bucket").agg(F.count("*"), F.sum("n")).collect():
+        found.setdefault(bucket, [(0, 0)] * len(domains))[domains.index(name)] = docs, n
+    totals = [sum(own[d][1] for own in found.values()) for d in range(len(domains))]
+    rest, whole, table = list(totals), sum(totals), []
+    for bucket, own in found.items():
+        overall = sum(n for _, n in own) / whole
+        ratios = [(n + 0.5) / (total * overall + 0.5) for (_, n), total in zip(own, totals)]
+        if any(docs >= _TELLING_SHARE * sizes[name] and ratio >= _TELLING_RATIO
+               for name, (docs, _), ratio in zip(domains, own, ratios)):
+            table.append((bucket, *map(math.log, ratios)))
+            rest = [left - n for left, (_, n) in zip(rest, own)]
+    others = [math.log((left + 0.5) / (total * sum(rest) / whole + 0.5)) for left, total in zip(rest, totals)] if whole else []
+    columns = ", ".join(["bucket int", *(f"log_{d} double" for d in range(len(domains)))])
+    return Domains(labelled.sparkSession.createDataFrame(table, columns), others or [0.0] * len(domains),
+                   {d: sizes[d] / sum(sizes.values()) for d in domains})
+
+
+def posteriors(docs: DataFrame, domains: Domains, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, posterior)``: each document's tokens and its probability for every domain, in order.
 
     Rows that repeat an id count as one document. A document without tokens has the domains' shares.
     """
-    domains = range(len(priors))
+    log = lambda d, other: F.when(F.col("bucket").isNotNull(), F.coalesce(f"log_{d}", F.lit(other)))
     logs = (_tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id")
-            .join(F.broadcast(model), "bucket", "left").groupBy("doc_id")
-            .agg(F.count("bucket").alias("n_tokens"), *(F.sum(f"log_{d}").alias(f"log_{d}") for d in domains)))
-    scores = [F.coalesce(f"log_{d}", F.lit(0.0)) + priors[name] for d, name in enumerate(priors)]
+            .join(F.broadcast(domains.model), "bucket", "left").groupBy("doc_id")
+            .agg(F.count("bucket").alias("n_tokens"), *(F.sum(log(d, other)).alias(f"log_{d}") for d, other in enumerate(domains.others))))
+    scores = [F.coalesce(f"log_{d}", F.lit(0.0)) + math.log(share) for d, share in enumerate(domains.shares.values())]
     most = F.greatest(*scores) if len(scores) > 1 else scores[0]
     weights = F.transform(F.array(*scores), lambda s: F.exp(s - F.col("most")))
     return (logs.withColumn("most", most).withColumn("weights", weights)
@@ -95,24 +113,26 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text",
-        domain: str = "domain", surplus: float = 1.05) -> DataFrame:
+        domain: str = "domain", surplus: float = 1.25) -> DataFrame:
     """``(doc_id, n_tokens, posterior, rate)`` of every document.
 
     ``weights`` are the domains' shares of the mixed corpus; a domain of ``labelled`` that it leaves out gets none.
-    The corpus is as large as the scarcest domain allows without repeating its documents, times ``surplus``.
+    The corpus is as large as the domain with the largest weight allows without repeating its documents, times
+    ``surplus``, so that documents probably in that domain have a rate of 1 or more.
     ``posterior`` maps domains to probabilities. Without labelled rows every rate is 1.
     """
-    model, priors = learn_domains(labelled, domain, text)
-    if not priors:
+    domains = learn_domains(labelled, domain, text)
+    if not domains.shares:
         empty = F.create_map().cast("map<string,double>")
         counted = _tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id")
         return counted.groupBy("doc_id").agg(F.count("bucket").alias("n_tokens")).select(
             "doc_id", "n_tokens", empty.alias("posterior"), F.lit(1.0).alias("rate"))
-    members = checkpointed(posteriors(docs, model, priors, doc_id, text))
+    members = checkpointed(posteriors(docs, domains, doc_id, text))
     there = list(members.agg(*(F.coalesce(F.sum(F.col("n_tokens") * F.col("posterior")[d]), F.lit(0.0))
-                               for d in range(len(priors)))).first())
-    wanted = [weights.get(name, 0.0) for name in priors]
-    total = surplus * min((have / w for have, w in zip(there, wanted) if w > 0), default=0.0)
-    names = F.array(*map(F.lit, priors))
+                               for d in range(len(domains.shares)))).first())
+    wanted = [weights.get(name, 0.0) for name in domains.shares]
+    heaviest = max(range(len(wanted)), key=wanted.__getitem__)
+    total = surplus * there[heaviest] / wanted[heaviest] if wanted[heaviest] else 0.0
+    names = F.array(*map(F.lit, domains.shares))
     return fit_rates(members, [w * total for w in wanted]).select(
         "doc_id", "n_tokens", F.map_from_arrays(names, "posterior").alias("posterior"), "rate")

@@ -30,5 +30,5 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs):
     for row in rows:
         assert row.n_tokens == len([t for t in (odd_texts[row.doc_id] or "").replace("\n", " ").split(" ") if t])
         assert sum(row.posterior.values()) == pytest.approx(1) and row.rate >= 0
-    assert {r.rate for r in mixing.mix(odd_docs, labelled.limit(0), {"a": 1.0}).collect()} == {1.0}
+    assert {r.rate for r in mixing.mix(odd_docs, labelled.where("false"), {"a": 1.0}).collect()} == {1.0}
     assert mixing.mix(no_docs, labelled, {"a": 1.0}).count() == 0
