@@ -18,11 +18,6 @@ def date_lit(value) -> Column:
     return F.lit(as_date(value))
 
 
-def day_number(col: Column, origin) -> Column:
-    """Whole days from ``origin`` to the date of ``col``."""
-    return F.datediff(F.to_date(col), date_lit(origin))
-
-
 def ntz_lit(value: str) -> Column:
     """A wall-clock ``timestamp_ntz`` literal from its text, free of any time zone."""
     return F.lit(value).cast("timestamp_ntz")

@@ -31,6 +31,8 @@ def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | N
     """
     known = products.select("product_id")
     keyed = order_lines.where(F.col("quantity") > 0).withColumn("order_date", F.to_date("order_ts"))
+    # joins on the date add this filter; stated here, all their branches share one exchange
+    keyed = keyed.where(F.col("order_date").isNotNull())
     by_key = (keyed.repartition(partitions, "product_id", "order_date") if partitions
               else keyed.repartition("product_id", "order_date"))
     return (
@@ -40,15 +42,6 @@ def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | N
     )
 
 
-def quarantined_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct invalid lines with their reason: 'not_positive_quantity' or 'unknown_product'."""
-    known = products.select("product_id", F.lit(True).alias("_known"))
-    lines = distinct_lines(order_lines).join(known, "product_id", "left")
-    reason = (F.when(F.coalesce(F.col("quantity"), F.lit(0)) <= 0, F.lit("not_positive_quantity"))
-              .when(F.col("_known").isNull(), F.lit("unknown_product")))
-    return lines.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_known")
-
-
 def clean_demand(valid: DataFrame) -> DataFrame:
     """Published demand rows: channel trimmed and lower-cased, columns in table order."""
     return valid.select(

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockroom.functions.dates import date_lit
 from stockroom.functions.joins import broadcast_if_small
@@ -109,29 +110,34 @@ def build_calendar(spark, start=dt.date(2016, 1, 1), end=dt.date(2030, 1, 1)) ->
     )
 
 
+#: Values of a numeric ordering key that are numbered together.
+KEY_RANGE = 10_000
+
+
 def assign_surrogate_keys(df: DataFrame, order_by: list[str], start: int, key: str) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order, without gaps.
 
-    Rows are first bucketed by range on the ordering keys; each bucket numbers
-    its own rows with ``row_number`` and adds the row count of all earlier
-    buckets. No window ever holds the whole table.
+    Rows are bucketed by their first ordering key: by value, or in ranges of
+    ``KEY_RANGE`` if it is a number. Each bucket numbers its own rows with
+    ``row_number`` and adds the row count of all earlier buckets, so no window
+    ever holds the whole table. Buckets follow from the data alone; the counts
+    and the numbering agree however Spark plans them.
     """
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(buckets, 1), *order_by).withColumn(
-        "_bucket", F.spark_partition_id()
-    )
+    first = F.col(order_by[0])
+    numeric = isinstance(df.schema[order_by[0]].dataType, T.NumericType)
+    ranged = df.withColumn("_bucket", F.floor(first / KEY_RANGE) if numeric else first)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_bucket",
+        F.col("_bucket").alias("_of"),
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
     ).fillna(0, ["_offset"])
     w = Window.partitionBy("_bucket").orderBy(*order_by)
     return (
         ranged.withColumn("_rn", F.row_number().over(w))
-        .join(F.broadcast(offsets), "_bucket")  # one row per bucket
+        .join(offsets, F.col("_bucket").eqNullSafe(F.col("_of")))
         .withColumn(key, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_rn", "_offset")
+        .drop("_bucket", "_of", "_rn", "_offset")
     )
 
 

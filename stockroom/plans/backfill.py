@@ -152,7 +152,7 @@ def daily_close(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     the orders due, raises reorders and snapshots stock. Writes the day's
     sales, order headers, backorders, purchase events (receipts and new
     orders) and snapshots as date partitions, and the closing state for the
-    next day. Closing a day again replaces its partitions; days must be
+    next day. Closing a day again replaces the whole day, also in tables that it now leaves empty; days must be
     closed in order.
     """
     t = Tables(spark, data_dir)
@@ -162,16 +162,15 @@ def daily_close(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     long_table = replay.replay(stock, orders, lines, t.products, t.suppliers, day, day,
                                work_dir=f"{root}/_work/day={day.isoformat()}").unionByName(
         replay.unstocked_backorders(lines, stock, day, day))
-    overwrite_partitions(long_table.withColumn("close_day", F.lit(day)), f"{root}/ledger",
-                         ["close_day", "record_type"])
+    write_table(long_table, f"{root}/ledger/close_day={day}")
     written = (spark.read.parquet(f"{root}/ledger").where(F.col("close_day") == F.lit(day))
                .drop("close_day"))
     new_stock, new_orders = replay.state_after(written, orders, day)
-    overwrite_partitions(new_stock.withColumn("day", F.lit(day)), f"{root}/state_stock", ["day"])
-    overwrite_partitions(new_orders.withColumn("day", F.lit(day)), f"{root}/state_orders", ["day"])
+    write_table(new_stock, f"{root}/state_stock/day={day}")
+    write_table(new_orders, f"{root}/state_orders/day={day}")
     facts = ledger_day_facts(written)
     for name, df in facts.items():
-        overwrite_partitions(df.withColumn("close_day", F.lit(day)), f"{root}/{name}", ["close_day"])
+        write_table(df, f"{root}/{name}/close_day={day}")
     return spark.read.parquet(f"{root}/daily_inventory_fact").where(
         F.col("close_day") == F.lit(day)).select(
         "product_id", "inventory_date", "quantity", F.col("cost_price").alias("cost_value"))

@@ -11,9 +11,6 @@ from stockroom.functions.dates import ntz_to_instant
 from stockroom.sources.schemas import SCHEMAS
 from stockroom.sources.tables import output_root
 
-# Lines reach the platform at most this long after they were placed.
-MAX_LATENESS = "11 days"
-
 
 def order_line_stream(spark: SparkSession, folder: str, file_glob: str = "order_lines*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,9 +25,13 @@ def order_line_stream(spark: SparkSession, folder: str, file_glob: str = "order_
     return reader.parquet(folder).withColumn("event_ts", ntz_to_instant(F.col("order_ts")))
 
 
-def deduplicated(stream: DataFrame, lateness: str = MAX_LATENESS) -> DataFrame:
-    """Drop repeated deliveries of a line; state is kept only while the line can still repeat."""
-    return stream.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["line_id"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a line, in whatever order lines arrive.
+
+    There is no watermark, which would drop late lines along with late repeats: the
+    state keeps the id of every line seen, best in a RocksDB state store.
+    """
+    return stream.dropDuplicates(["line_id"])
 
 
 def run_folders(spark: SparkSession, job: str, out_dir: str | None, checkpoint: str | None):

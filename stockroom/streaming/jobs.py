@@ -51,7 +51,7 @@ def order_line_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     run_to_end(stream.writeStream.foreachBatch(sink), ck)
     products.unpersist()
-    return spark.read.parquet(f"{out}/demand").select(
+    return _read_or_empty(spark, f"{out}/demand", _DEMAND).select(
         "line_id", "order_id", "order_ts", "received_ts", F.col("order_date").cast("date"),
         "customer_id", "product_id", "quantity", "channel")
 
@@ -72,7 +72,7 @@ def late_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
         write_batch(rows, f"{out}/late_lines", batch_id, ["order_date"])
 
     run_to_end(late.writeStream.foreachBatch(sink), ck)
-    return spark.read.parquet(f"{out}/late_lines").select(
+    return _read_or_empty(spark, f"{out}/late_lines", _LATE).select(
         "line_id", "product_id", F.col("order_date").cast("date"), "received_ts", "delay_seconds")
 
 
@@ -82,8 +82,8 @@ def hourly_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The aggregate runs in update mode: every micro-batch writes the windows it
     changed, and the table's current value of a window is its row from the
-    latest batch. Window state is dropped once the watermark (order time minus
-    the maximum lateness) has passed it.
+    latest batch. Lines count whenever they arrive, so the state keeps a row for
+    every hour and channel.
     """
     out, ck = run_folders(spark, "hourly_demand", out_dir, checkpoint)
     products = read_table(spark, data_dir, "products").select("product_id")
@@ -150,6 +150,12 @@ _ALERT_STATE = ("product_id long, q0 long, first_backorder_ts timestamp_ntz, bac
 _ALERT_PROGRESS = "max_order_ts timestamp_ntz, closed_through date, state_batch long, batch long"
 LATENESS_DAYS = 11
 
+_DEMAND = ("line_id long, order_id long, order_ts timestamp_ntz, received_ts timestamp_ntz, customer_id long, "
+           "product_id long, quantity int, channel string, order_date date, batch long")
+_LATE = "line_id long, product_id long, received_ts timestamp_ntz, delay_seconds long, order_date date, batch long"
+_ALERTS = ("product_id long, first_backorder_ts timestamp_ntz, backordered_lines long, backordered_units long, "
+           "batch long")
+
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
@@ -286,7 +292,7 @@ def stockout_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def current_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The alert table written by the latest micro-batch."""
-    alerts = spark.read.parquet(f"{out}/alerts")
+    alerts = _read_or_empty(spark, f"{out}/alerts", _ALERTS)
     latest = alerts.agg(F.max("batch")).first()[0]
     return alerts.where(F.col("batch") == F.lit(latest)).select(
         "product_id", "first_backorder_ts", F.col("backordered_lines").cast("bigint"),

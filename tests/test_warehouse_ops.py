@@ -2,6 +2,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from stockroom.operators import quality, warehouse
 
 
@@ -94,3 +96,12 @@ def test_receipts_sum_same_day_orders_and_overdue_is_optional(spark):
                                                                   4: "CANCELLED"}
     late, _ = rp.receive_goods(stock, orders, products, dt.date(2017, 1, 15), include_overdue=True)
     assert late.first().received_qty == 9
+
+
+def test_surrogate_keys_of_a_written_table_have_no_repeats(spark, scratch):
+    rows = spark.range(100_000).select((F.col("id") * 3).alias("product_id"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    path = f"{scratch}/numbered"
+    warehouse.assign_surrogate_keys(rows.repartition(9, "note"), ["product_id"], 500, "purchase_id").write.parquet(path)
+    written = spark.read.parquet(path)
+    assert written.count() == 100_000
+    assert written.where(F.col("purchase_id") != 501 + F.col("product_id") / 3).count() == 0
