@@ -91,6 +91,17 @@ def _runs_of(docs: DataFrame, window: int, seed: int) -> DataFrame:
     return docs.mapInArrow(work, "seed long, phrase long, doc_id long, run long")
 
 
+def _seeds_of(docs: DataFrame, window: int, seed: int) -> DataFrame:
+    """``(seed, n)``: how often each seed occurs, counted by slices of ``docs``."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            seeds, counts = np.unique(runs(batch["text"], window, seed)[3], return_counts=True)
+            yield pa.record_batch([pa.array(seeds), pa.array(counts)], ["seed", "n"])
+
+    return docs.select("text").mapInArrow(work, "seed long, n long")
+
+
 def _windows_of(docs: DataFrame, window: int) -> DataFrame:
     """``(a, b, doc_id, run)``: two hashes of each window in the runs that the column ``runs`` lists."""
 
@@ -142,16 +153,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     with a phrase that very many documents share.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = _runs_of(texts, window, seed)
-    shared = checkpointed(found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"))
-    repeated = checkpointed(found.join(shared, "seed", "left_semi"))
+    counted = _seeds_of(texts, window, seed).groupBy("seed").agg(F.sum("n").alias("n"))
+    shared = checkpointed(counted.where("n > 1").select("seed"))
+    repeated = checkpointed(_runs_of(texts, window, seed).join(shared, "seed", "left_semi"))
     kinds = checkpointed(repeated.groupBy("seed", "phrase").agg(
-        F.min(F.struct("doc_id", "run")).alias("first")))
+        F.min(F.struct("doc_id", "run")).alias("first"), F.count("*").alias("n")))
     several = kinds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     differing = (kinds.join(several, "seed", "left_semi").select("first.*").groupBy("doc_id")
                  .agg(F.collect_set("run").alias("runs")))
     windows = _windows_of(texts.join(differing, "doc_id", "left"), window)
-    later = _later(repeated, checkpointed(_firsts(repeated, "seed", "phrase")), "seed", "phrase")
+    firsts = kinds.where("n > 1").select("seed", "phrase", F.struct(
+        "first.doc_id", F.shiftright("first.run", 8).alias("first")).alias("place"))
+    later = _later(repeated, firsts, "seed", "phrase")
     spans = later.union(_later(windows, _firsts(windows, "a", "b"), "a", "b")).groupBy("doc_id").agg(
         F.collect_set("run").alias("runs"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
