@@ -396,15 +396,30 @@ def fill_rate_by_channel(allocated: DataFrame) -> DataFrame:
     ).withColumn("fill_rate_percent", _fill(F.col("units_shipped"), F.col("units_ordered")))
 
 
-def stock_cover(closing: DataFrame, costed: DataFrame, days: int) -> DataFrame:
+def monthly_sales_vs_backorders(allocated: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, units shipped and units lost to stock-outs per month that shipped anything."""
+    lost = F.when(F.col("backorder_qty") > 0, F.col("backorder_qty"))
+    return (
+        allocated.join(products.select("product_id", "price"), "product_id", "left")
+        .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(from_cents(F.sum(cents(F.col("price") * F.col("shipped_qty")))).alias("total_sales"),
+             F.sum("shipped_qty").cast("bigint").alias("sales_qty"),
+             F.sum(lost).cast("bigint").alias("backorder_qty"))
+        .where(F.col("sales_qty") > 0)
+    )
+
+
+def stock_cover(allocated: DataFrame, opening: DataFrame, receipts: DataFrame, days: int) -> DataFrame:
     """Days of stock cover per stocked product: closing units over average daily units shipped.
 
     NULL when the product shipped nothing in the period.
     """
-    rate = costed.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("shipped"))
-    return closing.join(rate, "product_id", "left").select(
-        "product_id", F.col("quantity").alias("closing_qty"),
-        F.coalesce(F.col("shipped"), F.lit(0)).cast("bigint").alias("units_shipped"),
-        F.round(F.try_divide(F.col("quantity").cast("decimal(24,4)") * F.lit(days),
+    shipped = allocated.groupBy("product_id").agg(F.sum("shipped_qty").cast("bigint").alias("shipped"))
+    received = receipts.groupBy("product_id").agg(F.sum("r_qty").alias("received"))
+    moved = opening.join(shipped, "product_id", "left").join(received, "product_id", "left").fillna(
+        0, ["shipped", "received"])
+    return moved.withColumn("closing_qty", F.col("q0") + F.col("received") - F.col("shipped")).select(
+        "product_id", "closing_qty", F.col("shipped").alias("units_shipped"),
+        F.round(F.try_divide(F.col("closing_qty").cast("decimal(24,4)") * F.lit(days),
                              F.col("shipped").cast("decimal(24,4)")), 1).cast("decimal(18,1)").alias("cover_days"),
     )

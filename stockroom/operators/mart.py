@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.money import money
 from stockroom.operators import warehouse
 
@@ -23,7 +22,7 @@ def line_cogs() -> Column:
 def supplier_countries(suppliers: DataFrame, places: DataFrame) -> DataFrame:
     """``supplier_id, supplier_name, country`` for suppliers whose place resolves."""
     resolved = warehouse.load_suppliers(suppliers, places)
-    return resolved.join(broadcast_if_small(places.select("geo_id", "country")), "geo_id", "left").select(
+    return resolved.join(places.select("geo_id", "country"), "geo_id", "left").select(
         "supplier_id", "supplier_name", "country"
     )
 
@@ -31,7 +30,7 @@ def supplier_countries(suppliers: DataFrame, places: DataFrame) -> DataFrame:
 def mart_dim_customers(customers: DataFrame, places: DataFrame) -> DataFrame:
     """``customer_id, customer_name, country`` of resolved customers."""
     resolved = warehouse.load_customers(customers, places)
-    return resolved.join(broadcast_if_small(places.select("geo_id", "country")), "geo_id", "left").select(
+    return resolved.join(places.select("geo_id", "country"), "geo_id", "left").select(
         "customer_id", "customer_name", "country"
     )
 
@@ -39,7 +38,7 @@ def mart_dim_customers(customers: DataFrame, places: DataFrame) -> DataFrame:
 def mart_dim_products(products: DataFrame, categories: DataFrame, groups: DataFrame,
                       suppliers: DataFrame, places: DataFrame) -> DataFrame:
     """Products flattened with category, group, supplier and the supplier's country."""
-    hierarchy = broadcast_if_small(
+    hierarchy = (
         warehouse.load_product_hierarchy(categories, groups).select(
             "category_id", "category_name", "group_name"
         )

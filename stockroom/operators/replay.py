@@ -22,10 +22,12 @@ One business day of a product runs in a fixed order:
 1. its lines are served by order time: ``min(quantity, on hand)`` ships,
    the rest is a lost sale; each shipment costs ``value x n / units``
    rounded half away from zero to a cent;
-2. open orders due that day (or earlier) are received;
+2. open orders due that day are received; those that were due earlier stay
+   open and keep counting as pending;
 3. if the reorder level is above on-hand plus open orders (strictly), one
    lot is ordered, due after the supplier's lead time and valued at unit
-   cost; a zero lot or an unknown supplier raises nothing;
+   cost; an unknown supplier raises nothing. An order without lead time is due
+   when the day's receipts are over, so it is never received;
 4. the closing units and value are recorded.
 """
 
@@ -92,7 +94,8 @@ def _plan_fold(batches):
                 cfg = (c["level"][i], c["lot"][i], c["lead"][i], c["lot_cents"][i], c["purchasable"][i])
                 continue
             if kind == OPEN_ORDER:
-                pending.append((c["due"][i], c["qty"][i], c["amount"][i], c["ref_id"][i]))
+                if c["due"][i] is not None:
+                    pending.append((c["due"][i], c["qty"][i], c["amount"][i], c["ref_id"][i]))
                 pending_qty += c["qty"][i]
                 continue
             day = c["day"][i]
@@ -104,15 +107,15 @@ def _plan_fold(batches):
             cycle += sellout
             still = []
             for due, oq, oc, ref in pending:
-                if due <= day:
+                if due == day:
                     q += oq
                     pending_qty -= oq
                     emit("receipt", p, day, ref, oq, oc, due, None, None, cycle, None)
-                else:
+                elif due > day:
                     still.append((due, oq, oc, ref))
             pending = still
             level, lot, lead, lot_cents, purchasable = cfg
-            if purchasable and lot > 0 and level > q + pending_qty:
+            if purchasable and level > q + pending_qty:
                 ref = -(day - ORDER_EPOCH).days
                 due = day + dt.timedelta(days=lead)
                 pending.append((due, lot, lot_cents, ref))
@@ -247,15 +250,11 @@ def unstocked_backorders(lines: DataFrame, stock: DataFrame, start: dt.date, end
     )
 
 
-def open_orders_from_export(purchase_orders: DataFrame, products: DataFrame, start: dt.date) -> DataFrame:
-    """Pending exported orders due from ``start``: ``purchase_id, product_id, due, qty, cents``.
-
-    Orders already overdue when the replay starts are left out; they are
-    reported by the purchasing reports instead.
-    """
+def open_orders_from_export(purchase_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Pending exported orders, overdue ones included: ``purchase_id, product_id, due, qty, cents``."""
     cost = F.coalesce(cents(F.col("order_cost")), cents(F.col("order_quantity") * F.col("cost_price")))
     return (
-        purchase_orders.where(is_pending() & (F.to_date("delivery_date") >= date_lit(start)))
+        purchase_orders.where(is_pending())
         .join(products.select("product_id", "cost_price"), "product_id", "left")
         .select("purchase_id", "product_id", F.to_date("delivery_date").alias("due"),
                 F.col("order_quantity").cast("bigint").alias("qty"),

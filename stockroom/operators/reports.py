@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.codes import is_pending, status_code
 from stockroom.functions.dates import date_lit
-from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.money import money, percent, ratio
 from stockroom.operators import warehouse
 from stockroom.operators.mart import line_cogs, line_revenue
@@ -30,7 +29,7 @@ def revenue_by_country_and_origin(shipped_lines: DataFrame, customers: DataFrame
     customers or suppliers form NULL groups. Lines are first reduced to one
     row per (customer, origin) so the customer join sees aggregated rows.
     """
-    known = broadcast_if_small(places.select("country").distinct())
+    known = places.select("country").distinct()
     origin = (
         products.select("product_id", "supplier_id")
         .join(suppliers.select("supplier_id", "country").join(known, "country", "left_semi"),
@@ -124,7 +123,7 @@ def orders_per_customer(shipped_lines: DataFrame) -> DataFrame:
 
 def customers_per_country(customers: DataFrame, places: DataFrame) -> DataFrame:
     """Customers per known country; a country with several cities counts each customer once."""
-    known = broadcast_if_small(places.select("country").distinct())
+    known = places.select("country").distinct()
     return (
         customers.join(known, "country", "left_semi")
         .groupBy(F.col("country").alias("customer_country"))
@@ -137,7 +136,7 @@ def customers_per_geo(customers: DataFrame, places: DataFrame) -> DataFrame:
     counts = warehouse.resolve_geo(customers, places).groupBy("geo_id").agg(
         F.count(F.lit(1)).alias("qty")
     )
-    return counts.join(broadcast_if_small(places), "geo_id", "left").select(
+    return counts.join(places, "geo_id", "left").select(
         "geo_id", "country", "city", "qty"
     )
 
@@ -163,7 +162,7 @@ def category_scorecard(categories: DataFrame, groups: DataFrame, products: DataF
         .agg(F.sum("qty").alias("stock_qty"), F.sum("value").alias("stock_value"))
     )
     skus = prod_cat.groupBy("category_id").agg(F.count(F.lit(1)).alias("skus"))
-    g = broadcast_if_small(groups.select("group_id", "group_name"))
+    g = groups.select("group_id", "group_name")
     rev = F.coalesce(F.col("revenue"), F.lit(0))
     cogs = F.coalesce(F.col("cogs"), F.lit(0))
     return (
@@ -191,7 +190,7 @@ def stock_by_category(opening_stock: DataFrame, products: DataFrame, categories:
         F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("qty"),
         F.sum("cost_price_amount").alias("value"),
     )
-    hierarchy = broadcast_if_small(
+    hierarchy = (
         warehouse.load_product_hierarchy(categories, groups).select(
             "category_id", "category_name", "group_name"
         )
@@ -390,3 +389,38 @@ def backorders_by_product(backorders: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("backorder_qty"),
         F.count(F.lit(1)).alias("backorder_lines"),
     )
+
+
+#: Products of revenue within this range, or of ids within it, are ranked together.
+RANK_RANGE = 10_000
+
+
+def assortment_abc(products: DataFrame, shipped_lines: DataFrame) -> DataFrame:
+    """Products ranked by revenue, in classes A (the first 80 % of all revenue), B (up to 95 %) and C.
+
+    Products are ranked within ranges of revenue, and those without any within ranges of ids; sums
+    over whole ranges then give the rank and revenue above each, so no window holds all products.
+    """
+    net = (F.col("price") - F.coalesce(F.col("discount"), F.lit(0))) * F.col("quantity")
+    sold = shipped_lines.groupBy("product_id").agg(F.sum(net).cast("decimal(24,4)").alias("exact"))
+    exact, gain = F.col("exact"), F.greatest(F.col("exact"), F.lit(0).cast("decimal(24,4)"))
+    ranged = products.select("product_id").join(sold, "product_id", "left").fillna(0, ["exact"]).withColumn(
+        "range", F.struct(
+            F.floor(-exact / RANK_RANGE).alias("revenue"), (exact < 0).alias("below"),
+            F.when(exact == 0, F.floor(F.col("product_id") / RANK_RANGE)).otherwise(0).alias("ids")))
+    sums = ranged.groupBy("range").agg(F.count("*").alias("n"), F.sum(gain).alias("gain"))
+    above = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = sums.select(
+        "range", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_above"),
+        F.coalesce(F.sum("gain").over(above), F.lit(0)).alias("gain_above"), F.sum("gain").over(everything).alias("total"))
+    own = Window.partitionBy("range").orderBy(exact.desc(), "product_id")
+    ranked = ranged.withColumn("place", F.row_number().over(own)).withColumn(
+        "upto", F.sum(gain).over(own.rowsBetween(Window.unboundedPreceding, 0))).join(ranges, "range")
+    upto = (F.col("gain_above") + F.col("upto")).cast("decimal(24,4)")
+    before, total = upto - gain, F.col("total").cast("decimal(24,4)")
+    return ranked.select(
+        "product_id", money(exact).alias("revenue"), (F.col("n_above") + F.col("place")).cast("bigint").alias("revenue_rank"),
+        percent(upto, total, 2, 5).alias("cumulative_share"),
+        F.when(exact <= 0, "C").when(before * 100 < total * 80, "A").when(before * 100 < total * 95, "B")
+        .otherwise("C").alias("abc_class"))

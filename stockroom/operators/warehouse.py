@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.functions.dates import date_lit
-from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.money import money
 
 
@@ -31,13 +30,13 @@ def resolve_geo(df: DataFrame, places: DataFrame, match_col: str = "country") ->
     ``match_col`` names the column holding the country; legacy rows with city
     and country swapped carry a city there and so do not resolve.
     """
-    lookup = broadcast_if_small(country_places(places).withColumnRenamed("country", "_geo_country"))
+    lookup = country_places(places).withColumnRenamed("country", "_geo_country")
     return df.join(lookup, df[match_col] == lookup["_geo_country"], "inner").drop("_geo_country")
 
 
 def unresolved_geo(df: DataFrame, places: DataFrame, match_col: str = "country") -> DataFrame:
     """Rows of ``df`` whose country names no place (the ones :func:`resolve_geo` drops)."""
-    lookup = broadcast_if_small(places.select(F.col("country").alias("_geo_country")).distinct())
+    lookup = places.select(F.col("country").alias("_geo_country")).distinct()
     return df.join(lookup, df[match_col] == lookup["_geo_country"], "left_anti")
 
 
@@ -58,7 +57,7 @@ def load_customers(customers: DataFrame, places: DataFrame, match_col: str = "co
 
 def load_product_hierarchy(categories: DataFrame, groups: DataFrame) -> DataFrame:
     """Categories with their group name; a category whose group is missing keeps a NULL name."""
-    g = broadcast_if_small(groups.select("group_id", "group_name"))
+    g = groups.select("group_id", "group_name")
     return categories.join(g, "group_id", "left").select(
         "category_id", "category_name", "description", "group_id", "group_name"
     )
@@ -66,7 +65,7 @@ def load_product_hierarchy(categories: DataFrame, groups: DataFrame) -> DataFram
 
 def orphan_categories(categories: DataFrame, groups: DataFrame) -> DataFrame:
     """Categories that point at a group that does not exist."""
-    return categories.join(broadcast_if_small(groups.select("group_id")), "group_id", "left_anti")
+    return categories.join(groups.select("group_id"), "group_id", "left_anti")
 
 
 def load_products(products: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.functions.money import from_cents
-from stockroom.operators import demand, replay, warehouse
+from stockroom.functions.money import from_cents, ratio
+from stockroom.operators import demand, replay, replenishment, warehouse
 from stockroom.operators import ledger as lg
 from stockroom.plans.common import Tables
+from stockroom.plans.replenishment import reorder_policy
 from stockroom.sources.tables import new_run_folder, overwrite_partitions, write_table
 
 YEAR_START = dt.date(2017, 1, 1)
@@ -48,7 +49,7 @@ def ledger_facts_core(long_table: DataFrame) -> dict[str, DataFrame]:
             "daily_inventory_fact": snapshots}
 
 
-def ledger_facts(spark: SparkSession, long_table: DataFrame, purchase_orders: DataFrame) -> dict[str, DataFrame]:
+def ledger_facts(long_table: DataFrame, purchase_orders: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """Split the long ledger table into the six working fact tables."""
     rec = F.col("record_type")
     facts = ledger_facts_core(long_table)
@@ -66,7 +67,8 @@ def ledger_facts(spark: SparkSession, long_table: DataFrame, purchase_orders: Da
     start = purchase_orders.agg(F.max("purchase_id")).first()[0] or 0
     new = (long_table.where(rec == "order")
            .join(received, ["product_id", "ref_id"], "left")
-           .select("product_id", F.col("day").alias("order_date"), F.col("due").alias("delivery_date"),
+           .join(products.select("product_id", "supplier_id"), "product_id", "left")
+           .select("product_id", "supplier_id", F.col("day").alias("order_date"), F.col("due").alias("delivery_date"),
                    F.col("qty").cast("int").alias("order_quantity"),
                    from_cents(F.col("amount"), 12).alias("order_cost"),
                    F.when(F.col("got"), F.lit("completed")).otherwise(F.lit("pending")).alias("status"),
@@ -76,19 +78,22 @@ def ledger_facts(spark: SparkSession, long_table: DataFrame, purchase_orders: Da
     return facts
 
 
-def _run(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date, job: str,
-         out_dir: str | None) -> str:
-    t = Tables(spark, data_dir)
-    root = out_dir or new_run_folder(spark, job)
+def _replayed_year(t: Tables, products: DataFrame, root: str) -> DataFrame:
+    """The long ledger table of 2017 with the reorder settings of ``products``, written under ``root``."""
     lines = demand.valid_lines(t.order_lines, t.products)
     stock = lg.opening_state(t.opening_stock, t.products)
-    orders = replay.open_orders_from_export(t.purchase_orders, t.products, start)
-    long_table = replay.replay(stock, orders, lines, t.products, t.suppliers, start, end,
+    orders = replay.open_orders_from_export(t.purchase_orders, t.products)
+    long_table = replay.replay(stock, orders, lines, products, t.suppliers, YEAR_START, YEAR_END,
                                work_dir=f"{root}/_work").unionByName(
-        replay.unstocked_backorders(lines, stock, start, end))
+        replay.unstocked_backorders(lines, stock, YEAR_START, YEAR_END))
     write_table(long_table, f"{root}/ledger", ["record_type"])
-    written = spark.read.parquet(f"{root}/ledger")
-    facts = ledger_facts(spark, written, t.purchase_orders)
+    return t.spark.read.parquet(f"{root}/ledger")
+
+
+def _run(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> str:
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_folder(spark, job)
+    facts = ledger_facts(_replayed_year(t, t.products, root), t.purchase_orders, t.products)
     for name, df in facts.items():
         if name == "daily_inventory_fact":
             overwrite_partitions(df, f"{root}/{name}", ["inventory_date"])
@@ -110,7 +115,42 @@ def stock_ledger_backfill(spark: SparkSession, data_dir: str, out_dir: str | Non
     their new status plus the orders the ledger raised), daily snapshots and
     closing stock under ``out_dir``.
     """
-    return _snapshots(spark, _run(spark, data_dir, YEAR_START, YEAR_END, "stock_ledger_backfill", out_dir))
+    return _snapshots(spark, _run(spark, data_dir, "stock_ledger_backfill", out_dir))
+
+
+def daily_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The purchase orders that the ledger raises on each day of 2017, and whether they arrived in the year.
+
+    They are added to the exported orders in the purchase table of the replay under ``out_dir``.
+    """
+    root = _run(spark, data_dir, "daily_purchase_orders", out_dir)
+    exported = Tables(spark, data_dir).purchase_orders.agg(F.max("purchase_id")).first()[0] or 0
+    return spark.read.parquet(f"{root}/purchase_fact").where(F.col("purchase_id") > exported).select(
+        "purchase_id", "product_id", "supplier_id", "order_date", "delivery_date", "order_quantity",
+        "order_cost", "status")
+
+
+def _policy_outcome(long_table: DataFrame, name: str) -> DataFrame:
+    """Units lost and mean closing stock value per stocked product, with column names that start with ``name``."""
+    rec = F.col("record_type")
+    value = F.sum(F.when(rec == "snapshot", F.col("amount")))
+    days = F.count_if(rec == "snapshot")
+    return long_table.where(rec.isin("snapshot", "backorder")).groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(rec == "backorder", F.col("qty"))), F.lit(0)).alias(f"{name}_lost_qty"),
+        ratio(value, days * 100, 2).alias(f"{name}_avg_stock_value"), days.alias("days"),
+    ).where("days > 0").drop("days")
+
+
+def reorder_policy_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lost units and mean stock value of 2017 per product, with today's and with recalibrated reorder settings."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_folder(spark, "reorder_policy_backtest")
+    new = replenishment.apply_reorder_policy(t.products, reorder_policy(spark, data_dir))
+    write_table(new, f"{root}/products")
+    old_year = _replayed_year(t, t.products, f"{root}/old")
+    new_year = _replayed_year(t, spark.read.parquet(f"{root}/products"), f"{root}/new")
+    return _policy_outcome(old_year, "old").join(_policy_outcome(new_year, "new"), "product_id").select(
+        "product_id", "old_lost_qty", "new_lost_qty", "old_avg_stock_value", "new_avg_stock_value")
 
 
 _STOCK_STATE = "product_id long, q0 long, v0 long, day date"
@@ -131,11 +171,11 @@ def _closed_state(spark: SparkSession, t: Tables, root: str, day: dt.date):
         stocks.schema  # resolves the path now, so a first close is detected here
     except AnalysisException:
         return (lg.opening_state(t.opening_stock, t.products),
-                replay.open_orders_from_export(t.purchase_orders, t.products, day))
+                replay.open_orders_from_export(t.purchase_orders, t.products))
     last = stocks.where(F.col("day") < F.lit(day)).agg(F.max("day")).first()[0]
     if last is None:
         return (lg.opening_state(t.opening_stock, t.products),
-                replay.open_orders_from_export(t.purchase_orders, t.products, day))
+                replay.open_orders_from_export(t.purchase_orders, t.products))
     if last != day - dt.timedelta(days=1):
         raise ClosingOrderError(f"last closed day is {last}; close the days up to {day} in order")
     orders = spark.read.schema(_ORDER_STATE).parquet(f"{root}/state_orders")

@@ -122,13 +122,7 @@ def daily_stock_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
 def monthly_sales_vs_backorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """2017 sales per month beside shipped units and units lost to stock-outs."""
     led = Ledger(spark, data_dir)
-    sales = led.costed().groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
-        F.sum("sales").cast("decimal(18,2)").alias("total_sales"),
-        F.sum("quantity").cast("bigint").alias("sales_qty"))
-    back = (led.allocated().where(F.col("backorder_qty") > 0)
-            .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
-            .agg(F.sum("backorder_qty").cast("bigint").alias("backorder_qty")))
-    return sales.join(back, ["year", "month"], "left")
+    return lg.monthly_sales_vs_backorders(led.allocated(), led.t.products)
 
 
 def fill_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +139,6 @@ def fill_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing stock of 2017 in days of average 2017 shipments, per stocked product."""
     led = Ledger(spark, data_dir)
-    closing = lg.closing_stock(led.year_sales(), led.opening, led.year_receipts())
+    in_year = F.col("order_date").between(date_lit(YEAR_START), date_lit(YEAR_END))
     days = (YEAR_END - YEAR_START).days + 1
-    return lg.stock_cover(closing, led.year_sales(), days)
+    return lg.stock_cover(led.allocated().where(in_year), led.opening, led.year_receipts(), days)

@@ -151,3 +151,24 @@ LEFT JOIN k ON k.category_id = c.category_id
 LEFT JOIN s ON s.category_id = c.category_id
 LEFT JOIN st ON st.category_id = c.category_id
 """
+
+
+def assortment_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's rank and A, B or C class by revenue in the shipped-line history."""
+    t = Tables(spark, data_dir)
+    return reports.assortment_abc(t.products, t.shipped_lines)
+
+
+ASSORTMENT_ABC_SQL = f"""
+WITH r AS (
+  SELECT p.product_id, coalesce(sum((l.price - coalesce(l.discount, 0)) * l.quantity), 0) AS rev
+  FROM products p LEFT JOIN shipped_lines l ON l.product_id = p.product_id GROUP BY 1),
+c AS (
+  SELECT *, row_number() OVER w AS place, sum(greatest(rev, 0)) OVER w AS upto, sum(greatest(rev, 0)) OVER () AS total
+  FROM r WINDOW w AS (ORDER BY rev DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, CAST({rd("rev", "1", 2)} AS DECIMAL(18,2)) AS revenue, place AS revenue_rank,
+       CAST({rd("upto * 100", "total", 2)} AS DECIMAL(5,2)) AS cumulative_share,
+       CASE WHEN rev <= 0 THEN 'C' WHEN (upto - rev) * 100 < total * 80 THEN 'A'
+            WHEN (upto - rev) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""

@@ -46,7 +46,7 @@ class LedgerStore:
         self.suppliers = read_table(spark, data_dir, "suppliers")
         self.opening = lg.opening_state(read_table(spark, data_dir, "opening_stock"), self.products)
         self.exported_orders = replay.open_orders_from_export(
-            read_table(spark, data_dir, "purchase_orders"), self.products, LEDGER_OPEN)
+            read_table(spark, data_dir, "purchase_orders"), self.products)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         """A table of the store; empty before its first write."""

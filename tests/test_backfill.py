@@ -85,3 +85,21 @@ def test_chained_daily_closes_equal_the_backfill(spark, run, scratch):
     assert again == want.where("inventory_date = date'2017-01-03'").count()
     with pytest.raises(backfill.ClosingOrderError):
         backfill.daily_close(spark, d, out, dt.date(2017, 1, 6))
+
+
+def test_daily_purchase_orders_and_policy_backtest(spark, sf0001, scratch):
+    orders = backfill.daily_purchase_orders(spark, sf0001, f"{scratch}/daily-orders").orderBy("purchase_id").collect()
+    exported = Tables(spark, sf0001).purchase_orders.agg(F.max("purchase_id")).first()[0]
+    assert orders and [o.purchase_id for o in orders] == [exported + n for n in range(1, len(orders) + 1)]
+    keys = [(o.order_date, o.product_id) for o in orders]
+    assert keys == sorted(set(keys)) and all(o.supplier_id is not None for o in orders)
+    result = backfill.reorder_policy_backtest(spark, sf0001, f"{scratch}/backtest").collect()
+    old = Tables(spark, sf0001).opening_stock.select("product_id").distinct().count()
+    assert len(result) == old
+    settings = {p.product_id: (p.reorder_level, p.reorder_quantity) for p in Tables(spark, sf0001).products.collect()}
+    new = {p.product_id: (p.reorder_level, p.reorder_quantity) for p in spark.read.parquet(f"{scratch}/backtest/products").collect()}
+    same = [r for r in result if settings.get(r.product_id) == new.get(r.product_id)]
+    assert all((r.old_lost_qty, r.old_avg_stock_value) == (r.new_lost_qty, r.new_avg_stock_value) for r in same)
+    lost = {r.product_id: r.q for r in spark.read.parquet(f"{scratch}/daily-orders/backorders_fact")
+            .groupBy("product_id").agg(F.sum("quantity").alias("q")).collect()}
+    assert all(r.old_lost_qty == lost.get(r.product_id, 0) for r in result)

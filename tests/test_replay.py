@@ -58,3 +58,21 @@ def test_snapshots(shop):
     assert snap[(1, D(2017, 1, 2))] == (3, 1800) and snap[(2, D(2017, 1, 2))] == (3, 1150)
     assert [snap[(4, D(2016, 12, 30) + dt.timedelta(days=i))] for i in range(4)] == [(0, 0)] * 4
     assert not any(p == 3 for p, _ in snap)
+
+
+def test_overdue_orders_hold_back_reorders_and_never_arrive(spark):
+    products = spark.createDataFrame(
+        [(1, 1, Decimal("8"), Decimal("6"), 3, 2), (2, 1, Decimal("8"), Decimal("6"), 3, 2),
+         (3, 2, Decimal("8"), Decimal("6"), 3, 3), (4, 1, Decimal("8"), Decimal("6"), 1, 0)],
+        "product_id long, supplier_id long, price decimal(10,4), cost_price decimal(10,4), "
+        "reorder_level int, reorder_quantity int")
+    suppliers = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "supplier_id long, lead_time int, delay_time int")
+    stock = spark.createDataFrame([(p, 0, 0) for p in (1, 2, 3, 4)], "product_id long, q0 long, v0 long")
+    orders = spark.createDataFrame([(9, 1, D(2016, 12, 1), 5, 3000)],
+                                   "purchase_id long, product_id long, due date, qty long, cents long")
+    lines = spark.createDataFrame([], "line_id long, order_id long, order_ts timestamp_ntz, order_date date, "
+                                      "customer_id long, product_id long, quantity int")
+    out = replay.replay(stock, orders, lines, products, suppliers, D(2017, 1, 1), D(2017, 1, 3)).collect()
+    raised = sorted((r.product_id, r.day.day, r.qty) for r in out if r.record_type == "order")
+    assert raised == [(2, 1, 2), (2, 2, 2), (3, 1, 3), (4, 1, 0), (4, 2, 0), (4, 3, 0)]
+    assert sorted((r.product_id, r.day.day) for r in out if r.record_type == "receipt") == [(2, 2), (2, 3), (4, 2), (4, 3)]

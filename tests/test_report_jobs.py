@@ -1,9 +1,10 @@
 import pytest
 
-from stockroom.plans import inventory, purchasing, quality, replenishment, warehouse
+from stockroom.plans import inventory, purchasing, quality, replenishment, sales, warehouse
 from tests.oracle import assert_matches
 
 CASES = [
+    (sales.assortment_abc, sales.ASSORTMENT_ABC_SQL),
     (inventory.stock_count_cleanup, inventory.STOCK_COUNT_CLEANUP_SQL),
     (inventory.stock_value_by_day, inventory.STOCK_VALUE_BY_DAY_SQL),
     (inventory.monthly_stock_vs_sales, inventory.MONTHLY_STOCK_VS_SALES_SQL),
