@@ -30,7 +30,10 @@ class Words(NamedTuple):
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice holds at most ``limit`` bytes of text, or a single row."""
+    """Cut batches so that a slice holds at most ``limit`` bytes of text, or a single row.
+
+    Afterwards Arrow gives unused memory back, so a worker that waits for its next task doesn't hold it.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -40,6 +43,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def raw_texts(texts: pa.Array) -> list[bytes]:
