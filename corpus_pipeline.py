@@ -55,8 +55,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token file; returns each document's place, length and checksum in it."""
-    return jobs.write_token_file(spark, docs)
+    """Write the token file; returns each document's place, length and checksum in it.
+
+    Workers keep nothing they learned, as they share their memory with the other stages.
+    """
+    return jobs.write_token_file(spark, docs, remember=False)
 
 
 STAGES = [

@@ -59,10 +59,14 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_token_file(spark, _table(spark, data_dir, "documents"))
 
 
-def write_token_file(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Write ``docs`` to a new token file in the shared folder; a row for each document as read back."""
+def write_token_file(spark: SparkSession, docs: DataFrame, remember: bool = True) -> DataFrame:
+    """Write ``docs`` to a new token file in the shared folder; a row for each document as read back.
+
+    See ``token_files.write_tokens`` for ``remember``.
+    """
     path = scratch_path(spark, "tokens")
-    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                             remember=remember)
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

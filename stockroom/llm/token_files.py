@@ -27,6 +27,8 @@ SEGMENT_TOKENS = 1 << 21
 #: Distinct pieces of text whose ids a Python worker remembers.
 KNOWN_PIECES = 1_000_000
 _JOINED = 64
+#: Texts to a call of the tokenizer, whose results take many times the memory of the ids in them.
+_CALL = 128
 _SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 _SEGMENTS = pa.schema([
@@ -56,19 +58,21 @@ class PieceTokenizer:
         self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the pieces learned so far."""
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(found.ids, np.uint32) for at in range(0, len(texts), _CALL)
+                for found in self.tokenizer.encode_batch_fast(texts[at : at + _CALL], add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         """The number of each piece; new ones are encoded, many to a call."""
         if len(self.known) > KNOWN_PIECES:
-            self._forget()
+            self.forget()
         new = [p for p in pieces if p not in self.known]
         joined = [" " + " ".join(new[i : i + _JOINED]) for i in range(0, len(new), _JOINED)]
         ids = np.concatenate([*self._encode(joined), np.empty(0, np.uint32)])
@@ -121,11 +125,12 @@ def _segment(shard: int, number: int, first: int, doc_ids: list, texts: list[np.
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
-                 end: int = END_OF_TEXT, segment_tokens: int = SEGMENT_TOKENS) -> None:
+                 end: int = END_OF_TEXT, segment_tokens: int = SEGMENT_TOKENS, remember: bool = True) -> None:
     """Write the ids of every text to a new token file at ``path``, in ascending order of id.
 
     Each document ends with the id ``end``; a null or empty text is that id alone. Rows with the same
-    document id are all written, in order of their text.
+    document id are all written, in order of their text. With ``remember``, a Python worker keeps the pieces
+    of text it has learned for its next tasks: faster, but up to 200 MB a worker that later jobs go without.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -144,6 +149,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
                     first, doc_ids, texts, size = first + size, [], [], 0
         if texts:
             yield _segment(shard, next(number), first, doc_ids, texts)
+        if not remember:
+            _tokenizer(definition.value).forget()
 
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(work, _SEGMENT_COLUMNS).write.parquet(path))
