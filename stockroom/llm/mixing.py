@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from stockroom.llm.storage import checkpointed
 
 BUCKETS = 1 << 17
-#: A bucket tells domains apart if this part of a domain's documents have it, and the domain has it so many
-#: times as often as the labelled rows on the whole. Other differences follow languages, topics and copies.
-_TELLING_SHARE = 0.02
+#: Letters of a token that stand for it if the token itself is too rare to tell domains apart.
+START = 4
+#: A bucket tells domains apart if so many of a domain's documents have it, the domain has it so many times as
+#: often as the labelled rows on the whole, and the log odds that its documents have it are so many standard errors
+#: above those of the others. The count is fixed, so that words of a small language count too.
+_TELLING_DOCUMENTS = 5
 _TELLING_RATIO = 3.0
+_TELLING_ERRORS = 3.0
 #: Gradient steps at most, how many of them to plan together, and the miss to stop at as a part of all tokens.
 _ROUNDS = 64
 _KEPT = 4
@@ -28,24 +32,31 @@ _TOLERANCE = 2e-3
 
 
 def _tokens(docs: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` and the hash bucket of each token of ``text``, split at spaces and line ends.
+    """``keep`` and the hash buckets ``word`` and ``start`` of each token of ``text``, split at spaces and line ends.
 
-    A text without tokens has one row with a null bucket.
+    ``start`` is that of the token's first letters in lower case. A text without tokens has one row with null buckets.
     """
     tokens = F.split(F.replace(F.col("text"), F.lit("\n"), F.lit(" ")), " ")
     rows = docs.select(*keep, F.explode_outer(tokens).alias("token"))
-    bucket = F.when(F.col("token") != "", F.pmod(F.xxhash64("token"), F.lit(BUCKETS)).cast("int"))
-    return rows.select(*keep, bucket.alias("bucket"))
+    bucket = lambda value: F.when(F.col("token") != "", F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int"))
+    start = F.lower(F.substring("token", 1, START))
+    return rows.select(*keep, bucket("token").alias("word"), (bucket(start) + BUCKETS).alias("start"))
 
 
 class Domains(NamedTuple):
     """What tells domains apart."""
 
     model: DataFrame  #: ``bucket`` and ``log_0``, ...: the log of how much oftener than on the whole each domain has it
-    others: list[float]  #: the same for all tokens in no bucket of the model
+    others: list[float]  #: the same for all tokens whose start is in no bucket of the model
     shares: dict[str, float]  #: the domains in order, with their part of the labelled rows
 
 
+def _tells(docs: int, size: int, elsewhere: int, others: int) -> bool:
+    """Whether ``docs`` of a domain's ``size`` documents are surely more than ``elsewhere`` of the ``others``."""
+    odds = math.log((docs + 0.5) / (size - docs + 0.5)) - math.log((elsewhere + 0.5) / (others - elsewhere + 0.5))
+    return docs >= _TELLING_DOCUMENTS and odds >= _TELLING_ERRORS * math.sqrt(1 / (docs + 0.5) + 1 / (elsewhere + 0.5))
+
+
 def learn_domains(labelled: DataFrame, domain: str = "domain", text: str = "text") -> Domains:
     """Learn from ``labelled``, a bounded sample. Rows without a domain or text are ignored."""
     rows = labelled.select(F.col(domain).alias("domain"), F.col(text).alias("text")).dropna()
@@ -53,18 +64,20 @@ def learn_domains(labelled: DataFrame, domain: str = "domain", text: str = "text
     sizes = {d: n for d, n in rows.groupBy("domain").agg(F.count("*")).collect()}
     domains = sorted(sizes)
     found: dict[int, list[tuple[int, int]]] = {}
-    counted = _tokens(rows, "domain", "row").dropna().groupBy("domain", "row", "bucket").agg(F.count("*").alias("n"))
+    tokens = _tokens(rows, "domain", "row").dropna().select("domain", "row", F.explode(F.array("word", "start")).alias("bucket"))
+    counted = tokens.groupBy("domain", "row", "bucket").agg(F.count("*").alias("n"))
     for name, bucket, docs, n in counted.groupBy("domain", "bucket").agg(F.count("*"), F.sum("n")).collect():
         found.setdefault(bucket, [(0, 0)] * len(domains))[domains.index(name)] = docs, n
-    totals = [sum(own[d][1] for own in found.values()) for d in range(len(domains))]
-    rest, whole, table = list(totals), sum(totals), []
+    totals = [sum(own[d][1] for bucket, own in found.items() if bucket < BUCKETS) for d in range(len(domains))]
+    rest, whole, labels, table = list(totals), sum(totals), sum(sizes.values()), []
     for bucket, own in found.items():
-        overall = sum(n for _, n in own) / whole
+        overall, having = sum(n for _, n in own) / whole, sum(docs for docs, _ in own)
         ratios = [(n + 0.5) / (total * overall + 0.5) for (_, n), total in zip(own, totals)]
-        if any(docs >= _TELLING_SHARE * sizes[name] and ratio >= _TELLING_RATIO
+        if any(ratio >= _TELLING_RATIO and _tells(docs, sizes[name], having - docs, labels - sizes[name])
                for name, (docs, _), ratio in zip(domains, own, ratios)):
             table.append((bucket, *map(math.log, ratios)))
-            rest = [left - n for left, (_, n) in zip(rest, own)]
+            if bucket >= BUCKETS:
+                rest = [left - n for left, (_, n) in zip(rest, own)]
     others = [math.log((left + 0.5) / (total * sum(rest) / whole + 0.5)) for left, total in zip(rest, totals)] if whole else []
     columns = ", ".join(["bucket int", *(f"log_{d} double" for d in range(len(domains)))])
     return Domains(labelled.sparkSession.createDataFrame(table, columns), others or [0.0] * len(domains),
@@ -74,12 +87,16 @@ def learn_domains(labelled: DataFrame, domain: str = "domain", text: str = "text
 def posteriors(docs: DataFrame, domains: Domains, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, posterior)``: each document's tokens and its probability for every domain, in order.
 
-    Rows that repeat an id count as one document. A document without tokens has the domains' shares.
+    A token counts by itself if it tells domains apart, else by its first letters. Rows that repeat an id count as
+    one document. A document without tokens has the domains' shares.
     """
-    log = lambda d, other: F.when(F.col("bucket").isNotNull(), F.coalesce(f"log_{d}", F.lit(other)))
+    log = lambda d, other: F.when(F.col("word").isNotNull(), F.coalesce(f"log_{d}", f"start_{d}", F.lit(other)))
+    words = domains.model.where(F.col("bucket") < BUCKETS).withColumnRenamed("bucket", "word")
+    starts = domains.model.where(F.col("bucket") >= BUCKETS).select(
+        F.col("bucket").alias("start"), *(F.col(f"log_{d}").alias(f"start_{d}") for d in range(len(domains.others))))
     logs = (_tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id")
-            .join(F.broadcast(domains.model), "bucket", "left").groupBy("doc_id")
-            .agg(F.count("bucket").alias("n_tokens"), *(F.sum(log(d, other)).alias(f"log_{d}") for d, other in enumerate(domains.others))))
+            .join(F.broadcast(words), "word", "left").join(F.broadcast(starts), "start", "left").groupBy("doc_id")
+            .agg(F.count("word").alias("n_tokens"), *(F.sum(log(d, other)).alias(f"log_{d}") for d, other in enumerate(domains.others))))
     scores = [F.coalesce(f"log_{d}", F.lit(0.0)) + math.log(share) for d, share in enumerate(domains.shares.values())]
     most = F.greatest(*scores) if len(scores) > 1 else scores[0]
     weights = F.transform(F.array(*scores), lambda s: F.exp(s - F.col("most")))
@@ -125,7 +142,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], doc_id:
     if not domains.shares:
         empty = F.create_map().cast("map<string,double>")
         counted = _tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id")
-        return counted.groupBy("doc_id").agg(F.count("bucket").alias("n_tokens")).select(
+        return counted.groupBy("doc_id").agg(F.count("word").alias("n_tokens")).select(
             "doc_id", "n_tokens", empty.alias("posterior"), F.lit(1.0).alias("rate"))
     members = checkpointed(posteriors(docs, domains, doc_id, text))
     there = list(members.agg(*(F.coalesce(F.sum(F.col("n_tokens") * F.col("posterior")[d]), F.lit(0.0))

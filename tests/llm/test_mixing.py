@@ -1,8 +1,9 @@
 """Fitted rates against the targets, and odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockroom.llm import mixing
+from stockroom.llm import jobs, mixing
 
 
 def test_expected_tokens_meet_the_targets(spark):
@@ -32,3 +33,16 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs):
         assert sum(row.posterior.values()) == pytest.approx(1) and row.rate >= 0
     assert {r.rate for r in mixing.mix(odd_docs, labelled.where("false"), {"a": 1.0}).collect()} == {1.0}
     assert mixing.mix(no_docs, labelled, {"a": 1.0}).count() == 0
+
+
+def test_held_out_toxic_documents_of_every_language(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
+    domains = mixing.learn_domains(jobs.labelled_domains(docs, labels.where(~held_out)))
+    clean, toxic = (F.col("posterior")[list(domains.shares).index(name)] > 0.5 for name in ("clean", "toxic"))
+    unseen = docs.join(labels.where(held_out), "doc_id")
+    found = mixing.posteriors(unseen, domains).join(unseen.select("doc_id", "lang", "quality", "toxic"), "doc_id")
+    share = lambda hit: F.avg(hit.cast("double"))
+    recall = {r.lang: r[1] for r in found.where("toxic = 1").groupBy("lang").agg(share(toxic)).collect()}
+    assert set(recall) == {"de", "en", "es", "fr"} and min(recall.values()) >= 0.6, recall
+    assert found.where("toxic = 0 and quality = 1").agg(share(clean)).first()[0] >= 0.99
