@@ -32,9 +32,8 @@ def test_coding_round_trip():
 
 def test_pieces_encode_like_whole_texts(tokenizer_file):
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
     rng = random.Random(4)
-    parts = "ab é \n \t  \x1c\x85 'll, 12 .! 　 x\x0b<|endoftext|>  "
+    parts = [*"ab é \n \t  \x1c\x85 'll, 12 .! 　 x\x0b<|endoftext|>  ", "<|endoftext|>"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(5000)]
     texts += [" ".join(rng.choice(texts[:500]) for _ in range(4)) for _ in range(2000)]
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -42,6 +41,8 @@ def test_pieces_encode_like_whole_texts(tokenizer_file):
     for part in (texts[:3000], texts[3000:]):
         expected = [e.ids for e in plain.encode_batch(part, add_special_tokens=False)]
         assert [ids.tolist() for ids in pieces.encode(pa.array(part))] == expected
+    end = plain.token_to_id("<|endoftext|>")
+    assert pieces.encode(pa.array(["end of page <|endoftext|> next"]))[0].tolist().count(end) == 1
 
 
 @pytest.mark.parametrize("segment_tokens", [1 << 21, 500])
