@@ -105,3 +105,16 @@ def test_odd_pages(spark, extractor):
     assert [found[i] for i in range(7)] == ["", "", found[2], "", f"Head\n{text}", text, text]
     assert page_text.extract_text(table.limit(0), extractor).count() == 0
     assert table.select(F.max("page_id")).first()[0] == len(found) - 1
+
+
+@pytest.mark.parametrize("icon", ['<svg class="a>b" width=9 />', "<svg/>", "<math/>", "<svg-icon name=a></svg-icon>", "<svg><text>no</text></svg>"])
+def test_icons_hide_nothing_after_them(extractor, icon):
+    body = "<h1>Head</h1><p>One, two, three, and four.</p><p>Five, six, seven, and eight.</p>"
+    html = f"<nav>{icon}<a href=a>Home</a></nav><article>{body}</article><footer>&copy; me</footer>"
+    assert extractor.texts([html]) == ["Head\nOne, two, three, and four.\nFive, six, seven, and eight."]
+
+
+def test_formulas_are_part_of_their_line(extractor):
+    formula = "<math><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow></math>"
+    html = f"<article><h1>Head</h1><p>Here, {formula} holds, as shown.</p><p>Five, six, seven, and eight.</p></article>"
+    assert extractor.texts([html]) == ["Head\nHere, x=1 holds, as shown.\nFive, six, seven, and eight."]
