@@ -6,7 +6,7 @@ it keeps with their columns unchanged. The last one writes the token file and de
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import decontamination, jobs, language, mixing, simhash
@@ -16,6 +16,11 @@ from stockroom.llm.words import free_name
 LEAST_LANGUAGE_SCORE = 0.1
 
 
+def _key() -> Column:
+    """What tells documents apart: the id, or for those without one a hash of the text, which sorts after usual ids."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62)))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language.
 
@@ -30,9 +35,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group, and one row of each id."""
-    firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the least id of each near-duplicate group, and one row of each id.
+
+    Documents without an id are told apart by their text, and give way to a near duplicate that has one.
+    """
+    key = free_name(docs.columns, "key")
+    keyed = docs.withColumn(key, _key())
+    firsts = simhash.near_duplicates(keyed, key).where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +57,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each document with its fitted rate as the chance, decided by its id."""
+    """Keep each document with its fitted rate as the chance, decided by its id, or by its text if it has none."""
+    key = free_name(docs.columns, "key")
+    keyed = docs.withColumn(key, _key())
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rates = mixing.mix(docs, jobs.labelled_domains(docs, labels), jobs.DOMAIN_WEIGHTS)
+    rates = mixing.mix(keyed, jobs.labelled_domains(docs, labels), jobs.DOMAIN_WEIGHTS, key)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_003)) / 1_000_003
-    return docs.join(rates.where(draw < F.col("rate")).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    chosen = rates.where(draw < F.col("rate")).select(F.col("doc_id").alias(key))
+    return keyed.join(chosen, key, "left_semi").select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

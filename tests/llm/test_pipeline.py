@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.conftest import prose
@@ -44,6 +45,16 @@ def test_run_writes_kept_documents(spark, corpus):
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
 
 
+def test_documents_without_an_id_stay(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    expected = {r.text for r in docs.where("doc_id between 30 and 39").collect()}
+    docs = docs.withColumn("doc_id", F.expr("if(doc_id between 30 and 39, null, doc_id)"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_to_weights):
+        docs = stage(spark, docs, corpus).cache()
+        found = docs.where("doc_id is null and text is not null").collect()
+        assert len(found) == 10 and {r.text for r in found} == expected
+
+
 def test_empty_documents(spark, scratch, corpus, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, corpus).count() == 0
