@@ -1,8 +1,10 @@
 """Selecting documents like a target set by importance resampling.
 
 Two generative models of hashed word n-grams, one of the target texts and one of all texts, give
-each document a log ratio of how much likelier it is as a target text. Adding Gumbel noise and
-taking the largest sums draws documents without replacement in proportion to those ratios.
+each n-gram a log ratio of how much likelier it is in a target text. A document's log weight is its
+mean log ratio times a fixed number of n-grams, not the sum over all of them: a sum grows with the
+text, so length would decide. Adding Gumbel noise and taking the largest sums draws documents
+without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
