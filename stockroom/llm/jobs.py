@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import (
-    decontamination, language, licenses, mixing, page_text, quality_rules, repeats,
+    alignment, decontamination, language, licenses, mixing, page_text, quality_rules, repeats,
     resampling, simhash, token_files,
 )
 
@@ -129,3 +129,17 @@ def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     found = page_text.extract_text(_table(spark, data_dir, "pages"), page_text.learn_extractor(), keep=["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its pairs of tokens are.
+
+    Alignments are written to the shared folder, to be counted and then judged by the counts.
+    """
+    folder, path = os.environ["TOKENIZER_DIR"], scratch_path(spark, "aligned")
+    found = alignment.align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                   os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.parquet(path)
+    counted = alignment.count_links(spark.read.parquet(path), 32_000)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
