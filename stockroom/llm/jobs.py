@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import (
     alignment, decontamination, language, licenses, mixing, page_text, quality_rules, repeats,
-    resampling, simhash, token_files,
+    resampling, shingle_join, simhash, token_files,
 )
+from stockroom.llm.storage import scratch_path
 
 #: Labelled documents that a target model or classifier is learned from, at most about this many.
 LABELLED_SAMPLE = 20_000
@@ -48,12 +48,6 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("spans") > 0).alias("contaminated"))
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path under the session's shared folder for intermediate results."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{shared}/{name}-{uuid.uuid4().hex}"
-
-
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token file, and sum up each document as read back from it."""
     return write_token_file(spark, _table(spark, data_dir, "documents"))
@@ -143,3 +137,8 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.parquet(path)
     counted = alignment.count_links(spark.read.parquet(path), 32_000)
     return counted.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have nine tenths of their three-word phrases in common."""
+    return shingle_join.similar_groups(_table(spark, data_dir, "documents"), shingle=3, percent=90)
