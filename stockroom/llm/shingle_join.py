@@ -28,11 +28,13 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Counters that shingles share for the order of the corpus. Any order gives the same links; this one keeps
 #: shingles found much oftener than a counter's average out of the prefixes.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 16
 #: Parts that the suffix filter compares.
 PARTS = 16
 #: A shingle in more prefixes than this has its documents compared with the first of them before any others.
 CROWDED = 32
+#: Ids that are sent to all tasks to pick out documents; more are joined by a shuffle.
+SENT_IDS = 2_000_000
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -102,7 +104,9 @@ def _prefixes(docs: DataFrame, counts: DataFrame, size: int, percent: int) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def work(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
-        lengths = np.array([len(s) - -(-len(s) * percent // 100) + 1 if len(s) else 0 for s in sets], np.int64)
+        # a set of fewer shingles can't differ from a similar one
+        lengths = np.array([len(s) - -(-len(s) * percent // 100) + 1 if len(s) * (100 - percent) >= percent else 0
+                            for s in sets], np.int64)
         first = [s[np.argsort(shared.value[s % np.uint64(COUNTERS)], kind="stable")[:n]] for s, n in zip(sets, lengths)]
         row = np.repeat(np.arange(len(sets)), lengths)
         place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
@@ -139,7 +143,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     needed = _needed(F.col("src_size"), F.col("dst_size"), percent)
     likely = checkpointed(pairs.join(x, "src").join(y, "dst").where(apart <= F.col("src_size") + F.col("dst_size") - 2 * needed)
                           .select("src", "dst"))
-    wanted = likely.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    wanted = checkpointed(likely.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
 
     def listed(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch([batch["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
@@ -180,12 +185,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     nodes = checkpointed(own.where("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("node"), F.first("parts").alias("parts")))
     classes = own.join(nodes.drop("parts"), ["size", "a", "b"], "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("node", "doc_id").alias("node"))
-    # a smaller set can't differ from a similar one
-    joined = nodes.where(F.col("size") * (100 - percent) >= percent).select(F.col("node").alias("doc_id"))
     counts = found.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n"))
-    prefixes = stored(_prefixes(rows.join(joined, "doc_id", "left_semi"), counts, shingle, percent), "prefixes")
-    often = prefixes.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("place", "node", "size")).alias("head")).where("n > 1")
-    shared = checkpointed(prefixes.join(often, "shingle"))
+    prefixes = stored(_prefixes(rows, counts, shingle, percent), "prefixes")
+    repeated = prefixes.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    shared = checkpointed(prefixes.join(repeated, "shingle").join(nodes.select("node", "size"), ["node", "size"], "left_semi"))
+    often = shared.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("place", "node", "size")).alias("head")).where("n > 1")
+    shared = checkpointed(shared.join(often, "shingle"))
     few, many = shared.where(F.col("n") <= crowded), shared.where(F.col("n") > crowded)
     fits = _may_link(percent)
     heads = many.where(F.col("node") == F.col("head.node")).select("shingle", "node", "size", "place")
