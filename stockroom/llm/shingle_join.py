@@ -211,8 +211,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,
                    percent: int = PERCENT) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` of every row; the component is the least id reachable over links."""
-    classes, links = similar_documents(docs, doc_id, text, shingle, percent)
+    """``(doc_id, n_shingles, component_id)`` of every row; the component is the least id reachable over links.
+
+    As only components count, every shared shingle is treated as a crowded one, which saves most comparisons.
+    """
+    classes, links = similar_documents(docs, doc_id, text, shingle, percent, crowded=1)
     repeated = classes.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
     same = classes.join(repeated, "doc_id").select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
     components = connected_components(links.union(same))

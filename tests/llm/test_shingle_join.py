@@ -44,7 +44,7 @@ def copies(odd_texts):
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize(("size", "percent", "crowded"), [(3, 90, 32), (5, 80, 2), (3, 50, 8)])
+@pytest.mark.parametrize(("size", "percent", "crowded"), [(3, 90, 32), (5, 80, 1), (3, 50, 8)])
 def test_groups_match_all_pairs(spark, copies, size, percent, crowded):
     rows = spark.createDataFrame([(i, t, 0.5, "x") for i, t in copies.items()], "doc_id long, text string, size double, node string")
     classes, links = shingle_join.similar_documents(rows.repartition(4), shingle=size, percent=percent, crowded=crowded)
