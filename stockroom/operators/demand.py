@@ -6,7 +6,7 @@ Repeated deliveries of a line are identical rows, so de-duplication is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.codes import channel_code
@@ -15,6 +15,15 @@ LINE_COLUMNS = ["line_id", "order_id", "order_ts", "received_ts", "customer_id",
                 "quantity", "channel"]
 
 
+#: Hours after the order within which a line must be received to count in the live ledger.
+IN_TIME_HOURS = 24
+
+
+def is_late() -> Column:
+    """Whether a line reached the platform too long after it was ordered."""
+    return F.col("received_ts") > F.timestamp_add("HOUR", F.lit(IN_TIME_HOURS), F.col("order_ts"))
+
+
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """One row per ``line_id`` (repeated deliveries of a line are identical rows)."""
     return order_lines.distinct()

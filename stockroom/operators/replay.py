@@ -56,18 +56,22 @@ ORDER_EPOCH = dt.date(2000, 1, 1)
 _PLAN_IN = ["product_id", "day", "kind", "qty", "amount", "due", "ref_id", "level", "lot", "lead",
             "lot_cents", "purchasable"]
 _PLAN_OUT = ["record_type", "product_id", "day", "ref_id", "qty", "amount", "due", "q_start",
-             "shipped", "cycle", "sellout"]
+             "shipped", "cycle", "sellout", "demand", "on_order"]
 _PLAN_TYPES = [pa.string(), pa.int64(), pa.date32(), pa.int64(), pa.int64(), pa.int64(), pa.date32(),
-               pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+               pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
 PLAN_SCHEMA = ("record_type string, product_id long, day date, ref_id long, qty long, amount long, "
-               "due date, q_start long, shipped long, cycle long, sellout int")
+               "due date, q_start long, shipped long, cycle long, sellout int, demand long, on_order long")
+
+def _digest(pending: list, pending_qty: int) -> int:
+    """A number that tells states of open orders apart, the same in every process."""
+    return hash((pending_qty, *(n for order in sorted((ref, due.toordinal()) for due, _, _, ref in pending) for n in order)))
 
 
 def _plan_fold(batches):
     """Per product, walk its days: ship day totals, receive, reorder, close.
 
-    Emits ``day`` rows (opening units, units shipped, closing units in ``qty``,
-    stock cycle and sell-out flag), ``receipt`` rows (with the cycle they
+    Emits ``day`` rows (opening units, units shipped and demanded, closing units in ``qty``,
+    stock cycle, sell-out flag and a digest of the orders open at the close), ``receipt`` rows (with the cycle they
     arrive in) and ``order`` rows.
     """
     key = None
@@ -81,7 +85,7 @@ def _plan_fold(batches):
         out = {name: [] for name in _PLAN_OUT}
 
         def emit(*values):
-            for name, val in zip(_PLAN_OUT, values):
+            for name, val in zip(_PLAN_OUT, (*values, None, None)):
                 out[name].append(val)
 
         for i in range(len(c["kind"])):
@@ -121,7 +125,8 @@ def _plan_fold(batches):
                 pending.append((due, lot, lot_cents, ref))
                 pending_qty += lot
                 emit("order", p, day, ref, lot, lot_cents, due, None, None, None, None)
-            emit("day", p, day, None, q, None, None, q_start, shipped, day_cycle, sellout)
+            emit("day", p, day, None, q, None, None, q_start, shipped, day_cycle, sellout, c["qty"][i],
+                 _digest(pending, pending_qty))
         yield pa.RecordBatch.from_arrays(
             [pa.array(out[name], t) for name, t in zip(_PLAN_OUT, _PLAN_TYPES)], names=_PLAN_OUT)
 
@@ -142,7 +147,8 @@ def plan_days(stock: DataFrame, open_orders: DataFrame, daily_demand: DataFrame,
     """The day plan of every stocked product over ``[start, end]`` (see the module notes).
 
     ``daily_demand``: ``product_id, day, d_qty``. Each product contributes one
-    row per day plus its configuration and open orders.
+    row per day plus its configuration and open orders. If ``stock`` has a column
+    ``since``, a product starts on that day instead of ``start``.
     """
     s, e = date_lit(start), date_lit(end)
     cfg = (
@@ -163,7 +169,8 @@ def plan_days(stock: DataFrame, open_orders: DataFrame, daily_demand: DataFrame,
         product_id=F.col("product_id"), kind=F.lit(OPEN_ORDER), qty=F.col("qty"), amount=F.col("cents"),
         due=F.col("due"), ref_id=F.col("purchase_id"),
     )
-    grid = stock.select("product_id", F.explode(F.sequence(s, e, F.expr("interval 1 day"))).alias("day"))
+    first = F.coalesce(F.col("since"), s) if "since" in stock.columns else s
+    grid = stock.select("product_id", F.explode(F.sequence(first, e, F.expr("interval 1 day"))).alias("day"))
     day_rows = _typed(
         grid.join(daily_demand, ["product_id", "day"], "left"),
         product_id=F.col("product_id"), day=F.col("day"), kind=F.lit(DAY),
@@ -201,12 +208,18 @@ def replay(stock: DataFrame, open_orders: DataFrame, lines: DataFrame, products:
     if work_dir:
         plan.write.mode("overwrite").parquet(f"{work_dir}/day_plan")
         plan = stock.sparkSession.read.schema(PLAN_SCHEMA).parquet(f"{work_dir}/day_plan")
+    return serve_days(plan, stock, stocked, products, partitions)
+
+
+def serve_days(plan: DataFrame, stock: DataFrame, lines: DataFrame, products: DataFrame,
+               partitions: int | None = None) -> DataFrame:
+    """The long ledger table of the product-days in ``plan``; ``stock`` is that before each product's first one."""
     days = plan.where(F.col("record_type") == "day").select(
         "product_id", "day", F.col("q_start").alias("x_start"), F.col("q_start").alias("g_before"),
         "cycle", "sellout", F.col("qty").alias("q_end"), "shipped")
     receipts = plan.where(F.col("record_type") == "receipt").groupBy("product_id", "day").agg(
         F.sum("qty").cast("bigint").alias("r_qty"), F.sum("amount").cast("bigint").alias("r_cents"))
-    allocated = lg.allocate(stocked, stock, receipts, keep_balances=True, days=days)
+    allocated = lg.allocate(lines, stock, receipts, keep_balances=True, days=days)
     costed = lg.cost_shipments(allocated, days, stock, receipts, products, partitions)
     null_long = F.lit(None).cast("bigint")
     sales = costed.select(

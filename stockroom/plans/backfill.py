@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.money import from_cents, ratio
 from stockroom.operators import demand, replay, replenishment, warehouse
 from stockroom.operators import ledger as lg
+from stockroom.operators.restatement import StoredLedger
 from stockroom.plans.common import Tables
 from stockroom.plans.replenishment import reorder_policy
 from stockroom.sources.tables import new_run_folder, overwrite_partitions, write_table
@@ -130,6 +131,34 @@ def daily_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
         "order_cost", "status")
 
 
+def late_line_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the order lines that came too late for the live ledger; returns the closes of 2017 that they change.
+
+    The ledger of the lines that came in time is written under ``out_dir`` unless it is there from an earlier run,
+    and then restated from each product's first late line on. :func:`corrected_facts` reads the result.
+    """
+    t = Tables(spark, data_dir)
+    ledger = StoredLedger(spark, out_dir or new_run_folder(spark, "late_line_backfill"), YEAR_START, YEAR_END)
+    lines = demand.valid_lines(t.order_lines, t.products)
+    in_time, late = lines.where(~demand.is_late()), lines.where(demand.is_late())
+    given = (lg.opening_state(t.opening_stock, t.products), replay.open_orders_from_export(t.purchase_orders, t.products))
+    if ledger.version() is None:
+        ledger.create(*given, in_time, t.products, t.suppliers)
+    ledger.apply(late, in_time, *given, t.products, t.suppliers)
+    return ledger.changed_closes().select(
+        "product_id", F.col("day").alias("inventory_date"), F.col("old_qty").alias("old_quantity"), F.col("qty").alias("quantity"),
+        from_cents(F.col("old_cents")).alias("old_cost_value"), from_cents(F.col("cents")).alias("cost_value"))
+
+
+def corrected_facts(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Sales, order headers, backorders, purchases and stock of the ledger that :func:`late_line_backfill` keeps in ``out_dir``.
+
+    They are read from the latest version of each product-day, so late lines need no rewrite of whole tables.
+    """
+    t = Tables(spark, data_dir)
+    return ledger_facts(StoredLedger(spark, out_dir, YEAR_START, YEAR_END).ledger(), t.purchase_orders, t.products)
+
+
 def _policy_outcome(long_table: DataFrame, name: str) -> DataFrame:
     """Units lost and mean closing stock value per stocked product, with column names that start with ``name``."""
     rec = F.col("record_type")
