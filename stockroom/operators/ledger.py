@@ -87,13 +87,16 @@ def scheduled_receipts(purchase_orders: DataFrame, products: DataFrame, opening:
 # ----------------------------------------------------------- allocation
 
 def _day_balances(lines: DataFrame, opening: DataFrame, receipts: DataFrame) -> DataFrame:
+    return balances_by_day(lines.groupBy("product_id", F.col("order_date").alias("day")).agg(
+        F.sum("quantity").cast("bigint").alias("d_qty")), opening, receipts)
+
+
+def balances_by_day(demand: DataFrame, opening: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per (product, day): opening balance of the day and the lowest earlier balance.
 
-    Holds one row per product and day with demand or a receipt, so each
-    product's window covers at most a few hundred rows.
+    ``demand`` has units ``d_qty`` by product and ``day``, in one or more rows. The result has one row per
+    product and day with demand or a receipt, so each product's window covers at most a few hundred rows.
     """
-    demand = lines.groupBy("product_id", F.col("order_date").alias("day")).agg(
-        F.sum("quantity").cast("bigint").alias("d_qty"))
     events = (
         demand.select("product_id", "day", "d_qty", F.lit(0).cast("bigint").alias("r_qty"))
         .unionByName(receipts.select("product_id", "day", F.lit(0).cast("bigint").alias("d_qty"),
@@ -157,6 +160,14 @@ def allocate(lines: DataFrame, opening: DataFrame, receipts: DataFrame,
     return out.drop(*drop)
 
 
+def serve_within_days(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``backorder_qty``, given the units in stock before each product-day as ``x_start``."""
+    w = (Window.partitionBy("product_id", "order_date").orderBy("order_ts", "line_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    over = F.sum("quantity").over(w) - F.col("x_start")
+    return lines.withColumn("backorder_qty", F.least(F.col("quantity"), F.greatest(F.lit(0), over)).cast("int"))
+
+
 # -------------------------------------------------------------- costing
 
 _PASS = ["line_id", "order_id", "order_date", "customer_id", "product_id", "qty", "sales_cents"]

@@ -34,6 +34,18 @@ def deduplicated(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["line_id"])
 
 
+def unseen(batch: DataFrame, written: DataFrame) -> DataFrame:
+    """The lines of a micro-batch that earlier ones haven't written, once each.
+
+    Both have ``order_date``; only the dates that the batch holds are read. Nothing is kept in memory between
+    batches, however many lines there have been.
+    """
+    key = ["order_date", "line_id"]
+    once = batch.dropDuplicates(key)
+    seen = written.select(key).join(once.select("order_date").distinct(), "order_date", "left_semi")
+    return once.join(seen, key, "left_anti")
+
+
 def run_folders(spark: SparkSession, job: str, out_dir: str | None, checkpoint: str | None):
     """Output and checkpoint folders of a streaming job.
 

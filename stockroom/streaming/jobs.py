@@ -18,7 +18,7 @@ from stockroom.functions.dates import instant_to_ntz
 from stockroom.operators import demand
 from stockroom.operators import ledger as lg
 from stockroom.sources.tables import read_table, write_table
-from stockroom.streaming.feed import deduplicated, order_line_stream, run_folders, run_to_end, write_batch
+from stockroom.streaming.feed import deduplicated, order_line_stream, run_folders, run_to_end, unseen, write_batch
 
 LEDGER_OPEN = dt.date(2017, 1, 1)
 
@@ -142,19 +142,14 @@ def compact_hourly_demand(spark: SparkSession, out: str) -> None:
         f"{out}/compacted")
 
 
-_ALERT_LINES = (
-    "line_id long, order_id long, order_ts timestamp_ntz, received_ts timestamp_ntz, customer_id long, "
-    "product_id long, quantity int, channel string, order_date date, batch long")
-_ALERT_STATE = ("product_id long, q0 long, first_backorder_ts timestamp_ntz, backordered_lines long, "
-                "backordered_units long")
-_ALERT_PROGRESS = "max_order_ts timestamp_ntz, closed_through date, state_batch long, batch long"
-LATENESS_DAYS = 11
+_ALERT_LINES = ("line_id long, order_ts timestamp_ntz, product_id long, quantity int, order_date date, batch long")
+_DAY_TOTALS = "product_id long, day date, d_qty long, batch long"
+_DAY_ALERTS = ("product_id long, day date, first_backorder_ts timestamp_ntz, backordered_lines long, "
+               "backordered_units long, batch long")
 
 _DEMAND = ("line_id long, order_id long, order_ts timestamp_ntz, received_ts timestamp_ntz, customer_id long, "
            "product_id long, quantity int, channel string, order_date date, batch long")
 _LATE = "line_id long, product_id long, received_ts timestamp_ntz, delay_seconds long, order_date date, batch long"
-_ALERTS = ("product_id long, first_backorder_ts timestamp_ntz, backordered_lines long, backordered_units long, "
-           "batch long")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -166,34 +161,22 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _backorder_stats(alloc: DataFrame) -> DataFrame:
-    return alloc.where(F.col("backorder_qty") > 0).groupBy("product_id").agg(
-        F.min("order_ts").alias("first_backorder_ts"),
-        F.count(F.lit(1)).alias("backordered_lines"),
-        F.sum("backorder_qty").cast("bigint").alias("backordered_units"))
-
-
-def _merge_stats(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two sets of per-product backorder totals."""
-    cols = ["product_id", "first_backorder_ts", "backordered_lines", "backordered_units"]
-    return a.select(*cols).unionByName(b.select(*cols)).groupBy("product_id").agg(
-        F.min("first_backorder_ts").alias("first_backorder_ts"),
-        F.sum("backordered_lines").cast("bigint").alias("backordered_lines"),
-        F.sum("backordered_units").cast("bigint").alias("backordered_units"))
+def _on_hand(totals: DataFrame, opening: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``product_id, day, d_qty, on_hand``: units demanded on each day, and units in stock before its first line."""
+    days = lg.balances_by_day(totals, opening, receipts)
+    return days.where("d_qty > 0").select(
+        "product_id", "day", "d_qty", (F.col("x_start") + F.greatest(F.lit(0), -F.col("g_before"))).alias("on_hand"))
 
 
 def stockout_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """One alert per product whose lines go unserved, with running counts of unserved lines and units.
 
-    Lines are allocated in order-time order, so a line that arrives days late
-    is still served in its place. Days are closed by event time: once the
-    watermark (latest order time minus the maximum lateness) passes a day,
-    its allocation is final and is folded into a per-product state (units on
-    hand and backorder totals). Each micro-batch then re-allocates only the
-    open days after the last close, from that state, so its cost follows the
-    lines of the last days, not the whole history. Every batch writes the
-    current alert table; the latest batch's table is the answer.
+    Every line is served in its place by order time, however late it arrives. A micro-batch adds its units to
+    dated totals; the balances that follow from them say on which product-days the outcome changes: those short
+    of stock, before or now, that have new lines or open with another stock. Only their lines are read again, and
+    their alerts replace the earlier ones. A batch thus costs as much as the days it changes, and each of its
+    tables is written under its number, so a repeated batch replaces itself.
     """
     out, ck = run_folders(spark, "stockout_alerts", out_dir, checkpoint)
     products = read_table(spark, data_dir, "products")
@@ -201,102 +184,49 @@ def stockout_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     receipts = lg.scheduled_receipts(read_table(spark, data_dir, "purchase_orders"), products, opening,
                                      LEDGER_OPEN)
     known = products.select("product_id")
-    lines = deduplicated(order_line_stream(spark, data_dir))
-    valid = lines.where(F.col("quantity") > 0).join(known, "product_id", "left_semi")
-    initial = opening.select("product_id", F.greatest(F.col("q0"), F.lit(0)).alias("q0"),
-                             F.lit(None).cast("timestamp_ntz").alias("first_backorder_ts"),
-                             F.lit(0).cast("bigint").alias("backordered_lines"),
-                             F.lit(0).cast("bigint").alias("backordered_units"))
-
-    def progress(before: int):
-        rows = (_read_or_empty(spark, f"{out}/progress", _ALERT_PROGRESS)
-                .where(F.col("batch") < F.lit(before)).orderBy(F.col("batch").desc()).limit(1).collect())
-        if not rows:
-            return None, LEDGER_OPEN - dt.timedelta(days=1), None
-        return rows[0].max_order_ts, rows[0].closed_through, rows[0].state_batch
-
-    def state(state_batch):
-        if state_batch is None:
-            return initial
-        return spark.read.schema(_ALERT_STATE).parquet(f"{out}/state/batch={state_batch}")
-
-    def allocate_from(st: DataFrame, period: DataFrame, first: dt.date, last: dt.date | None) -> DataFrame:
-        due = F.col("day") >= F.lit(first)
-        if last is not None:
-            due = due & (F.col("day") <= F.lit(last))
-        return lg.allocate(period.drop("batch"), st.select("product_id", "q0"), receipts.where(due))
+    valid = order_line_stream(spark, data_dir).where(F.col("quantity") > 0).join(known, "product_id", "left_semi")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                close_and_alert(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def close_and_alert(batch: DataFrame, batch_id: int) -> None:
-        max_ts, closed, state_batch = progress(batch_id)
-        new = batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts"))
-        write_batch(new.where(F.col("order_date") <= F.lit(closed)), f"{out}/late_lines", batch_id)
-        # one folder per batch, sorted by date: reads of the open days skip older
-        # files by their date statistics
-        write_batch(new.where(F.col("order_date") > F.lit(closed)).sortWithinPartitions("order_date"),
-                    f"{out}/lines", batch_id)
-        every = _read_or_empty(spark, f"{out}/lines", _ALERT_LINES)
-        batch_max = every.where(F.col("batch") == F.lit(batch_id)).agg(F.max("order_ts")).first()[0]
-        if batch_max is not None and (max_ts is None or batch_max > max_ts):
-            max_ts = batch_max
-        st = state(state_batch)
-        if max_ts is not None:
-            last = (max_ts - dt.timedelta(days=LATENESS_DAYS)).date() - dt.timedelta(days=1)
-            if last > closed:
-                first = closed + dt.timedelta(days=1)
-                period = every.where(F.col("order_date").between(F.lit(first), F.lit(last)))
-                alloc = allocate_from(st, period, first, last)
-                moved = alloc.groupBy("product_id").agg(F.sum("shipped_qty").alias("shipped"))
-                got = receipts.where(F.col("day").between(F.lit(first), F.lit(last))).groupBy(
-                    "product_id").agg(F.sum("r_qty").alias("received"))
-                totals = _merge_stats(st, _backorder_stats(alloc))
-                new_state = (st.select("product_id", "q0").join(moved, "product_id", "left")
-                             .join(got, "product_id", "left").join(totals, "product_id", "left")
-                             .select("product_id",
-                                     (F.col("q0") + F.coalesce(F.col("received"), F.lit(0))
-                                      - F.coalesce(F.col("shipped"), F.lit(0))).cast("bigint").alias("q0"),
-                                     "first_backorder_ts",
-                                     F.coalesce(F.col("backordered_lines"), F.lit(0)).alias("backordered_lines"),
-                                     F.coalesce(F.col("backordered_units"), F.lit(0)).alias("backordered_units")))
-                # products without stock never receive and are not carried in the state
-                unstocked = _backorder_stats(alloc.join(st.select("product_id"), "product_id", "left_anti"))
-                carried = _read_or_empty(spark, f"{out}/unstocked/batch={state_batch}", _ALERT_STATE) \
-                    if state_batch is not None else spark.createDataFrame([], _ALERT_STATE)
-                write_table(new_state, f"{out}/state/batch={batch_id}")
-                write_table(_merge_stats(carried, unstocked).withColumn("q0", F.lit(0).cast("bigint")),
-                            f"{out}/unstocked/batch={batch_id}")
-                closed, state_batch = last, batch_id
-                st = state(state_batch)
-        tail = every.where(F.col("order_date") > F.lit(closed))
-        tail_stats = _backorder_stats(allocate_from(st, tail, closed + dt.timedelta(days=1), None))
-        closed_stats = st.where(F.col("backordered_lines") > 0)
-        if state_batch is not None:
-            closed_stats = closed_stats.unionByName(
-                spark.read.schema(_ALERT_STATE).parquet(f"{out}/unstocked/batch={state_batch}"))
-        current = _merge_stats(closed_stats, tail_stats)
-        write_batch(current, f"{out}/alerts", batch_id)
-        row = spark.createDataFrame([(max_ts, closed, state_batch)],
-                                    "max_order_ts timestamp_ntz, closed_through date, state_batch long")
-        write_batch(row, f"{out}/progress", batch_id)
+        lines = _read_or_empty(spark, f"{out}/lines", _ALERT_LINES)
+        new = unseen(batch.withColumn("order_date", F.to_date("order_ts")), lines.where(F.col("batch") < batch_id))
+        write_batch(new.select("line_id", "order_ts", "product_id", "quantity", "order_date"), f"{out}/lines", batch_id,
+                    ["order_date"])
+        lines = spark.read.schema(_ALERT_LINES).parquet(f"{out}/lines").where(F.col("batch") <= batch_id)
+        write_batch(lines.where(F.col("batch") == batch_id).groupBy("product_id", F.col("order_date").alias("day")).agg(
+            F.sum("quantity").alias("d_qty")), f"{out}/totals", batch_id)
+        totals = spark.read.schema(_DAY_TOTALS).parquet(f"{out}/totals").where(F.col("batch") <= batch_id)
+        added = totals.where(F.col("batch") == batch_id).select("product_id", "day", F.lit(True).alias("added"))
+        totals = totals.join(added.select("product_id").distinct(), "product_id", "left_semi")
+        before = _on_hand(totals.where(F.col("batch") < batch_id), opening, receipts).select(
+            "product_id", "day", F.col("d_qty").alias("old_qty"), F.col("on_hand").alias("old_on_hand"))
+        changed = (_on_hand(totals, opening, receipts).join(before, ["product_id", "day"], "left")
+                   .join(added, ["product_id", "day"], "left")
+                   .where("(added or on_hand <> old_on_hand) and (d_qty > on_hand or old_qty > old_on_hand)")
+                   .select("product_id", "day", "on_hand", (F.col("d_qty") > F.col("on_hand")).alias("short")))
+        write_table(changed, f"{out}/_changed/batch={batch_id}")
+        changed = spark.read.parquet(f"{out}/_changed/batch={batch_id}")
+        short = changed.where("short").select("product_id", F.col("day").alias("order_date"), F.col("on_hand").alias("x_start"))
+        served = lg.serve_within_days(lines.join(short, ["product_id", "order_date"]))
+        alerts = served.where("backorder_qty > 0").groupBy("product_id", F.col("order_date").alias("day")).agg(
+            F.min("order_ts").alias("first_backorder_ts"), F.count("*").alias("backordered_lines"),
+            F.sum("backorder_qty").cast("bigint").alias("backordered_units"))
+        settled = changed.where("not short").select(
+            "product_id", "day", F.lit(None).cast("timestamp_ntz").alias("first_backorder_ts"),
+            F.lit(0).cast("bigint").alias("backordered_lines"), F.lit(0).cast("bigint").alias("backordered_units"))
+        write_batch(alerts.unionByName(settled), f"{out}/alerts", batch_id)
 
     run_to_end(valid.writeStream.foreachBatch(sink), ck)
     return current_alerts(spark, out)
 
 
 def current_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The alert table written by the latest micro-batch."""
-    alerts = _read_or_empty(spark, f"{out}/alerts", _ALERTS)
-    latest = alerts.agg(F.max("batch")).first()[0]
-    return alerts.where(F.col("batch") == F.lit(latest)).select(
-        "product_id", "first_backorder_ts", F.col("backordered_lines").cast("bigint"),
-        F.col("backordered_units").cast("bigint"))
+    """The alerts of :func:`stockout_alerts_stream` so far: the latest word on each product-day, summed up by product."""
+    latest = F.max_by(F.struct("first_backorder_ts", "backordered_lines", "backordered_units"), "batch")
+    return (_read_or_empty(spark, f"{out}/alerts", _DAY_ALERTS).groupBy("product_id", "day").agg(latest.alias("a"))
+            .where("a.backordered_lines > 0").groupBy("product_id").agg(
+                F.min("a.first_backorder_ts").alias("first_backorder_ts"),
+                F.sum("a.backordered_lines").cast("bigint").alias("backordered_lines"),
+                F.sum("a.backordered_units").cast("bigint").alias("backordered_units")))
 
 
 ORDER_LINE_INGEST_SQL = """

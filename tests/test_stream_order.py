@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom.plans import ledger
 from stockroom.streaming import jobs
 
 
@@ -22,7 +23,7 @@ def halves(spark, sf0001, scratch):
     return found
 
 
-@pytest.mark.parametrize("job", ["order_line_ingest", "hourly_demand_stream", "late_line_quarantine"])
+@pytest.mark.parametrize("job", ["order_line_ingest", "hourly_demand_stream", "late_line_quarantine", "stockout_alerts_stream"])
 def test_later_half_first(spark, sf0001, scratch, halves, job):
     feed = f"{scratch}/{job}-reversed-feed"
     os.makedirs(feed)
@@ -36,3 +37,22 @@ def test_later_half_first(spark, sf0001, scratch, halves, job):
     expected = run(spark, sf0001)
     assert found.count() == expected.count() > 0
     assert found.exceptAll(expected).count() == 0
+
+
+def test_alerts_over_many_batches_equal_the_batch_result(spark, sf0001, scratch):
+    """Lines dealt out at random, some of them in several batches."""
+    feed = f"{scratch}/alert-feed"
+    os.makedirs(feed)
+    for name in ("products", "opening_stock", "purchase_orders"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{feed}/{name}.parquet")
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    for number in range(4):
+        part = lines.where((F.crc32(F.col("line_id").cast("string")) % 4 == number) | (F.crc32(F.col("line_id").cast("string")) % 23 == number))
+        part.coalesce(1).write.parquet(f"{scratch}/alert-part-{number}")
+        shutil.copyfile(glob.glob(f"{scratch}/alert-part-{number}/part-*.parquet")[0], f"{feed}/order_lines_{number}.parquet")
+        found = jobs.stockout_alerts_stream(spark, feed, f"{scratch}/alerts", f"{scratch}/alerts-checkpoint")
+    missed = ledger.allocate_orders(spark, sf0001).where("backorder_qty > 0").join(
+        lines.select("line_id", "order_ts").distinct(), "line_id")
+    expected = {p: (first, n, units) for p, first, n, units in missed.groupBy("product_id").agg(
+        F.min("order_ts"), F.count("*"), F.sum("backorder_qty")).collect()}
+    assert {r.product_id: tuple(r)[1:] for r in found.collect()} == expected
