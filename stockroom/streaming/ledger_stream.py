@@ -1,13 +1,14 @@
 """The stock ledger kept live from the order-line stream.
 
 Every micro-batch appends its new lines to the accumulated demand. Days are
-closed by event time: once the watermark (latest order time seen minus the
-maximum lateness of a line) has passed the end of a day, the days since the
-last close are replayed from the stored state with
+closed by event time: a line counts if it is received within 24 hours of its
+order, so once lines received a day after the end of a business day have
+arrived, that day is complete. The days since the last close are replayed from the stored state with
 :func:`stockroom.operators.replay.replay`, the same fold the backfill uses,
 and the new state (stock and open orders) is written for the next close.
-A line that arrives for a day already closed is written to a late table for
-a later backfill instead of being applied.
+Later lines, and lines that land only after their day was closed, are written
+to a late table instead of being applied;
+:func:`stockroom.plans.backfill.late_line_backfill` restates a ledger with them.
 
 All outputs are written per micro-batch id, so a batch replayed after a
 failure rewrites its own files and the job resumes from its checkpoint.
@@ -22,19 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.money import from_cents
+from stockroom.operators import demand, replay
 from stockroom.operators import ledger as lg
-from stockroom.operators import replay
 from stockroom.sources.tables import read_table, write_table
-from stockroom.streaming.feed import deduplicated, order_line_stream, run_folders, run_to_end, write_batch
+from stockroom.streaming.feed import order_line_stream, run_folders, run_to_end, unseen, write_batch
 
 LEDGER_OPEN = dt.date(2017, 1, 1)
-LATENESS_DAYS = 11
-
 
 _LINES_SCHEMA = (
     "line_id long, order_id long, order_ts timestamp_ntz, received_ts timestamp_ntz, customer_id long, "
     "product_id long, quantity int, channel string, order_date date, batch long")
-_PROGRESS_SCHEMA = "max_order_ts timestamp_ntz, closed_through date, state_batch long, batch long"
+_PROGRESS_SCHEMA = "max_received_ts timestamp_ntz, closed_through date, state_batch long, batch long"
 
 
 class LedgerStore:
@@ -58,7 +57,7 @@ class LedgerStore:
             return self.spark.createDataFrame([], schema)
 
     def progress(self, before_batch: int | None = None):
-        """``(max order time, closed through, state batch)`` after the batches before ``before_batch``."""
+        """``(latest time of receipt, closed through, state batch)`` after the batches before ``before_batch``."""
         rows = self._read("progress", _PROGRESS_SCHEMA)
         if before_batch is not None:
             rows = rows.where(F.col("batch") < F.lit(before_batch))
@@ -66,7 +65,7 @@ class LedgerStore:
         if not last:
             return None, LEDGER_OPEN - dt.timedelta(days=1), None
         r = last[0]
-        return r.max_order_ts, r.closed_through, r.state_batch
+        return r.max_received_ts, r.closed_through, r.state_batch
 
     def state(self, state_batch):
         if state_batch is None:
@@ -88,11 +87,11 @@ class LedgerStore:
     def step(self, batch_id: int) -> None:
         """Close every day the watermark has passed since the last close."""
         max_ts, closed, state_batch = self.progress(batch_id)
-        batch_max = self.lines().where(F.col("batch") == F.lit(batch_id)).agg(F.max("order_ts")).first()[0]
+        batch_max = self.lines().where(F.col("batch") == F.lit(batch_id)).agg(F.max("received_ts")).first()[0]
         if batch_max is not None and (max_ts is None or batch_max > max_ts):
             max_ts = batch_max
         if max_ts is not None:
-            last = (max_ts - dt.timedelta(days=LATENESS_DAYS)).date() - dt.timedelta(days=1)
+            last = (max_ts - dt.timedelta(hours=demand.IN_TIME_HOURS)).date() - dt.timedelta(days=1)
             if last > closed:
                 long_table, orders = self.replay_period(closed + dt.timedelta(days=1), last, state_batch,
                                                         f"{self.out}/_work/batch={batch_id}")
@@ -104,7 +103,7 @@ class LedgerStore:
                 write_table(new_orders, f"{self.out}/state/batch={batch_id}/orders")
                 closed, state_batch = last, batch_id
         row = self.spark.createDataFrame([(max_ts, closed, state_batch)],
-                                         "max_order_ts timestamp_ntz, closed_through date, state_batch long")
+                                         "max_received_ts timestamp_ntz, closed_through date, state_batch long")
         write_batch(row, f"{self.out}/progress", batch_id)
 
     def close_rest(self) -> None:
@@ -113,13 +112,13 @@ class LedgerStore:
         Written apart from the stream's own output and replaced on every call,
         so a stream resumed later is not disturbed.
         """
-        max_ts, closed, state_batch = self.progress()
+        _, closed, state_batch = self.progress()
         path = f"{self.out}/final_ledger"
-        if max_ts is None or max_ts.date() <= closed:
+        last = self.lines().agg(F.max("order_date")).first()[0]
+        if last is None or last <= closed:
             write_table(self.spark.createDataFrame([], replay.LEDGER_SCHEMA), path)
             return
-        long_table, _ = self.replay_period(closed + dt.timedelta(days=1), max_ts.date(), state_batch,
-                                           f"{self.out}/_work/final")
+        long_table, _ = self.replay_period(closed + dt.timedelta(days=1), last, state_batch, f"{self.out}/_work/final")
         write_table(long_table, path)
 
     def snapshots(self) -> DataFrame:
@@ -142,8 +141,7 @@ def stock_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out, ck = run_folders(spark, "stock_ledger_stream", out_dir, checkpoint)
     store = LedgerStore(spark, data_dir, out)
     known = store.products.select("product_id")
-    stream = deduplicated(order_line_stream(spark, data_dir))
-    valid = stream.where(F.col("quantity") > 0).join(known, "product_id", "left_semi")
+    valid = order_line_stream(spark, data_dir).where(F.col("quantity") > 0).join(known, "product_id", "left_semi")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -151,10 +149,11 @@ def stock_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | None
             if batch.isEmpty():
                 return  # nothing arrived: the stored state stays current
             _, closed, _ = store.progress(batch_id)
-            new = batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts"))
-            write_batch(new.where(F.col("order_date") <= F.lit(closed)), f"{out}/late_lines", batch_id)
-            write_batch(new.where(F.col("order_date") > F.lit(closed)).sortWithinPartitions("order_date"),
-                        f"{out}/lines", batch_id)
+            known_lines = store.lines().where(F.col("batch") < F.lit(batch_id))
+            new = unseen(batch.drop("event_ts").withColumn("order_date", F.to_date("order_ts")), known_lines)
+            late = demand.is_late() | (F.col("order_date") <= F.lit(closed))
+            write_batch(new.where(late), f"{out}/late_lines", batch_id)
+            write_batch(new.where(~late).sortWithinPartitions("order_date"), f"{out}/lines", batch_id)
             store.step(batch_id)
         finally:
             batch.unpersist()
