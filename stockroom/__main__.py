@@ -16,12 +16,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from stockroom.plans import (
-    backfill, inventory, ledger, purchasing, quality, replenishment, sales, sketches, warehouse,
+    backfill, closing, inventory, ledger, purchasing, quality, replenishment, sales, sketches, warehouse,
 )
 from stockroom.streaming import jobs as streams
 from stockroom.streaming import ledger_stream
 
-_MODULES = [sales, inventory, purchasing, quality, warehouse, replenishment, ledger, backfill, sketches,
+_MODULES = [sales, inventory, purchasing, quality, warehouse, replenishment, ledger, backfill, closing, sketches,
             streams, ledger_stream]
 
 

@@ -1,6 +1,6 @@
-"""Replay jobs with reorders: a full-year backfill and the close of one business day.
+"""Replay jobs with reorders over the whole of 2017.
 
-Both write the six working fact tables (sales, order headers, backorders,
+They write the six working fact tables (sales, order headers, backorders,
 purchases, daily snapshots, closing stock) from one long ledger table, which
 is written first so the fold runs once and later steps read its output.
 """
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,7 +149,7 @@ def late_line_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
         from_cents(F.col("old_cents")).alias("old_cost_value"), from_cents(F.col("cents")).alias("cost_value"))
 
 
-def corrected_facts(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def corrected_facts(spark: SparkSession, out_dir: str, data_dir: str) -> dict[str, DataFrame]:
     """Sales, order headers, backorders, purchases and stock of the ledger that :func:`late_line_backfill` keeps in ``out_dir``.
 
     They are read from the latest version of each product-day, so late lines need no rewrite of whole tables.
@@ -180,81 +179,3 @@ def reorder_policy_backtest(spark: SparkSession, data_dir: str, out_dir: str | N
     new_year = _replayed_year(t, spark.read.parquet(f"{root}/products"), f"{root}/new")
     return _policy_outcome(old_year, "old").join(_policy_outcome(new_year, "new"), "product_id").select(
         "product_id", "old_lost_qty", "new_lost_qty", "old_avg_stock_value", "new_avg_stock_value")
-
-
-_STOCK_STATE = "product_id long, q0 long, v0 long, day date"
-_ORDER_STATE = "purchase_id long, product_id long, due date, qty long, cents long, day date"
-
-
-class ClosingOrderError(RuntimeError):
-    """Raised when a day is closed before the day before it."""
-
-
-def _closed_state(spark: SparkSession, t: Tables, root: str, day: dt.date):
-    """Stock and open orders at the close of the day before ``day``.
-
-    The first close starts from the export's opening stock and open orders.
-    """
-    try:
-        stocks = spark.read.schema(_STOCK_STATE).parquet(f"{root}/state_stock")
-        stocks.schema  # resolves the path now, so a first close is detected here
-    except AnalysisException:
-        return (lg.opening_state(t.opening_stock, t.products),
-                replay.open_orders_from_export(t.purchase_orders, t.products))
-    last = stocks.where(F.col("day") < F.lit(day)).agg(F.max("day")).first()[0]
-    if last is None:
-        return (lg.opening_state(t.opening_stock, t.products),
-                replay.open_orders_from_export(t.purchase_orders, t.products))
-    if last != day - dt.timedelta(days=1):
-        raise ClosingOrderError(f"last closed day is {last}; close the days up to {day} in order")
-    orders = spark.read.schema(_ORDER_STATE).parquet(f"{root}/state_orders")
-    return (stocks.where(F.col("day") == F.lit(last)).drop("day"),
-            orders.where(F.col("day") == F.lit(last)).drop("day"))
-
-
-def daily_close(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                day: dt.date = YEAR_START) -> DataFrame:
-    """Close one business day; returns that day's snapshots.
-
-    Starts from the state stored by the previous day's close under ``out_dir``
-    (the opening stock for the first day), sells the day's lines, receives
-    the orders due, raises reorders and snapshots stock. Writes the day's
-    sales, order headers, backorders, purchase events (receipts and new
-    orders) and snapshots as date partitions, and the closing state for the
-    next day. Closing a day again replaces the whole day, also in tables that it now leaves empty; days must be
-    closed in order.
-    """
-    t = Tables(spark, data_dir)
-    root = out_dir or new_run_folder(spark, "daily_close")
-    stock, orders = _closed_state(spark, t, root, day)
-    lines = demand.valid_lines(t.order_lines, t.products).where(F.col("order_date") == F.lit(day))
-    long_table = replay.replay(stock, orders, lines, t.products, t.suppliers, day, day,
-                               work_dir=f"{root}/_work/day={day.isoformat()}").unionByName(
-        replay.unstocked_backorders(lines, stock, day, day))
-    write_table(long_table, f"{root}/ledger/close_day={day}")
-    written = (spark.read.parquet(f"{root}/ledger").where(F.col("close_day") == F.lit(day))
-               .drop("close_day"))
-    new_stock, new_orders = replay.state_after(written, orders, day)
-    write_table(new_stock, f"{root}/state_stock/day={day}")
-    write_table(new_orders, f"{root}/state_orders/day={day}")
-    facts = ledger_day_facts(written)
-    for name, df in facts.items():
-        write_table(df, f"{root}/{name}/close_day={day}")
-    return spark.read.parquet(f"{root}/daily_inventory_fact").where(
-        F.col("close_day") == F.lit(day)).select(
-        "product_id", "inventory_date", "quantity", F.col("cost_price").alias("cost_value"))
-
-
-def ledger_day_facts(long_table: DataFrame) -> dict[str, DataFrame]:
-    """The day-partitioned facts of one close: the ledger's six tables in append form.
-
-    Purchases are written as events (receipts of existing orders and newly
-    raised orders) rather than by rewriting the purchase table every day.
-    """
-    rec = F.col("record_type")
-    facts = ledger_facts_core(long_table)
-    facts["purchase_events"] = long_table.where(rec.isin("receipt", "order")).select(
-        F.col("record_type").alias("event"), "product_id", F.col("day").alias("event_date"),
-        F.col("ref_id").alias("purchase_ref"), F.col("qty").cast("int").alias("order_quantity"),
-        from_cents(F.col("amount"), 12).alias("order_cost"), F.col("due").alias("delivery_date"))
-    return facts

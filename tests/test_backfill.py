@@ -54,13 +54,6 @@ def test_snapshots_are_dense(spark, run):
     assert snaps.groupBy("product_id", "inventory_date").count().where("count > 1").count() == 0
 
 
-def test_daily_close_equals_first_day_of_backfill(spark, run, scratch):
-    d, _, snaps = run
-    day_one = backfill.daily_close(spark, d, os.path.join(scratch, f"close-{os.path.basename(d)}"))
-    first = snaps.where("inventory_date = date'2017-01-01'")
-    assert sorted(map(tuple, day_one.collect())) == sorted(map(tuple, first.collect()))
-
-
 def test_purchase_ids_continue_the_sequence(spark, run):
     d, out, _ = run
     po = spark.read.parquet(f"{out}/purchase_fact")
@@ -72,21 +65,6 @@ def test_purchase_ids_continue_the_sequence(spark, run):
         assert new.agg(F.max("purchase_id")).first()[0] == exported_max + n
 
 
-def test_chained_daily_closes_equal_the_backfill(spark, run, scratch):
-    import datetime as dt
-    d, _, snaps = run
-    out = os.path.join(scratch, f"chain-{os.path.basename(d)}")
-    got = []
-    for i in range(3):
-        got += [tuple(r) for r in backfill.daily_close(spark, d, out, dt.date(2017, 1, 1) + dt.timedelta(days=i)).collect()]
-    want = snaps.where("inventory_date <= date'2017-01-03'")
-    assert sorted(got) == sorted(map(tuple, want.collect()))
-    again = backfill.daily_close(spark, d, out, dt.date(2017, 1, 3)).count()
-    assert again == want.where("inventory_date = date'2017-01-03'").count()
-    with pytest.raises(backfill.ClosingOrderError):
-        backfill.daily_close(spark, d, out, dt.date(2017, 1, 6))
-
-
 def test_daily_purchase_orders_and_policy_backtest(spark, sf0001, scratch):
     orders = backfill.daily_purchase_orders(spark, sf0001, f"{scratch}/daily-orders").orderBy("purchase_id").collect()
     exported = Tables(spark, sf0001).purchase_orders.agg(F.max("purchase_id")).first()[0]

@@ -24,7 +24,7 @@ def case(request, spark, data_root, scratch):
 
 def test_corrected_ledger_equals_the_backfill(spark, case):
     folder, out, full, changed = case
-    for name, fact in backfill.corrected_facts(spark, folder, out).items():
+    for name, fact in backfill.corrected_facts(spark, out, folder).items():
         assert _same(fact, spark.read.parquet(f"{full}/{name}")), name
     store = StoredLedger(spark, out, backfill.YEAR_START, backfill.YEAR_END)
     closes = [store.ledger(v).where("record_type = 'snapshot'").select("product_id", "day", "qty", "amount") for v in (0, 1)]
