@@ -29,6 +29,8 @@ _TELLING_ERRORS = 3.0
 _ROUNDS = 64
 _KEPT = 4
 _TOLERANCE = 2e-3
+#: How much more of the most wanted domain to ask for than there is, so that the bound on rates keeps all of it.
+_ASKED = 1.05
 
 
 def _tokens(docs: DataFrame, *keep: str) -> DataFrame:
@@ -44,11 +46,12 @@ def _tokens(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 class Domains(NamedTuple):
-    """What tells domains apart."""
+    """What tells domains apart: for each but the last, whether a document is in it rather than in a later one."""
 
-    model: DataFrame  #: ``bucket`` and ``log_0``, ...: the log of how much oftener than on the whole each domain has it
+    names: list[str]
+    model: DataFrame  #: ``bucket`` and ``log_0``, ...: what a token adds to the log odds of each domain
     others: list[float]  #: the same for all tokens whose start is in no bucket of the model
-    shares: dict[str, float]  #: the domains in order, with their part of the labelled rows
+    priors: list[float]  #: the log odds of a document without tokens
 
 
 def _tells(docs: int, size: int, elsewhere: int, others: int) -> bool:
@@ -57,31 +60,46 @@ def _tells(docs: int, size: int, elsewhere: int, others: int) -> bool:
     return docs >= _TELLING_DOCUMENTS and odds >= _TELLING_ERRORS * math.sqrt(1 / (docs + 0.5) + 1 / (elsewhere + 0.5))
 
 
-def learn_domains(labelled: DataFrame, domain: str = "domain", text: str = "text") -> Domains:
-    """Learn from ``labelled``, a bounded sample. Rows without a domain or text are ignored."""
+def _odds(found: dict[int, list[tuple[int, int]]], sizes: list[int], at: int) -> tuple[dict[int, float], float]:
+    """What buckets, and all other tokens, add to the log odds of domain ``at`` against the later ones."""
+    own = {bucket: (counts[at], tuple(map(sum, zip(*counts[at + 1 :])))) for bucket, counts in found.items()}
+    labels, totals = (sizes[at], sum(sizes[at + 1 :])), [sum(c[side][1] for b, c in own.items() if b < BUCKETS) for side in (0, 1)]
+    rest, whole, logs = list(totals), sum(totals), {}
+    for bucket, counts in own.items():
+        if not (overall := sum(n for _, n in counts) / max(1, whole)):
+            continue
+        ratios = [(n + 0.5) / (total * overall + 0.5) for (_, n), total in zip(counts, totals)]
+        if any(ratios[side] >= _TELLING_RATIO and _tells(counts[side][0], labels[side], counts[1 - side][0], labels[1 - side])
+               for side in (0, 1)):
+            logs[bucket] = math.log(ratios[0] / ratios[1])
+            if bucket >= BUCKETS:
+                rest = [left - n for left, (_, n) in zip(rest, counts)]
+    others = [math.log((left + 0.5) / (total * sum(rest) / max(1, whole) + 0.5)) for left, total in zip(rest, totals)]
+    return logs, others[0] - others[1]
+
+
+def learn_domains(labelled: DataFrame, order: list[str] | None = None, domain: str = "domain", text: str = "text") -> Domains:
+    """Learn from ``labelled``, a bounded sample. Rows without a domain or text are ignored.
+
+    Domains are told apart one after the other in the given ``order`` (by name, if it leaves them out), so signs of
+    a later one don't speak against an earlier one.
+    """
     rows = labelled.select(F.col(domain).alias("domain"), F.col(text).alias("text")).dropna()
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    sizes = {d: n for d, n in rows.groupBy("domain").agg(F.count("*")).collect()}
-    domains = sorted(sizes)
+    counts = {d: n for d, n in rows.groupBy("domain").agg(F.count("*")).collect()}
+    place = {name: n for n, name in enumerate(order or [])}
+    names = sorted(counts, key=lambda name: (place.get(name, len(place)), name))
+    sizes = [counts[name] for name in names]
     found: dict[int, list[tuple[int, int]]] = {}
     tokens = _tokens(rows, "domain", "row").dropna().select("domain", "row", F.explode(F.array("word", "start")).alias("bucket"))
     counted = tokens.groupBy("domain", "row", "bucket").agg(F.count("*").alias("n"))
     for name, bucket, docs, n in counted.groupBy("domain", "bucket").agg(F.count("*"), F.sum("n")).collect():
-        found.setdefault(bucket, [(0, 0)] * len(domains))[domains.index(name)] = docs, n
-    totals = [sum(own[d][1] for bucket, own in found.items() if bucket < BUCKETS) for d in range(len(domains))]
-    rest, whole, labels, table = list(totals), sum(totals), sum(sizes.values()), []
-    for bucket, own in found.items():
-        overall, having = sum(n for _, n in own) / whole, sum(docs for docs, _ in own)
-        ratios = [(n + 0.5) / (total * overall + 0.5) for (_, n), total in zip(own, totals)]
-        if any(ratio >= _TELLING_RATIO and _tells(docs, sizes[name], having - docs, labels - sizes[name])
-               for name, (docs, _), ratio in zip(domains, own, ratios)):
-            table.append((bucket, *map(math.log, ratios)))
-            if bucket >= BUCKETS:
-                rest = [left - n for left, (_, n) in zip(rest, own)]
-    others = [math.log((left + 0.5) / (total * sum(rest) / whole + 0.5)) for left, total in zip(rest, totals)] if whole else []
-    columns = ", ".join(["bucket int", *(f"log_{d} double" for d in range(len(domains)))])
-    return Domains(labelled.sparkSession.createDataFrame(table, columns), others or [0.0] * len(domains),
-                   {d: sizes[d] / sum(sizes.values()) for d in domains})
+        found.setdefault(bucket, [(0, 0)] * len(names))[names.index(name)] = docs, n
+    models = [_odds(found, sizes, at) for at in range(len(names) - 1)]
+    table = [(bucket, *(logs.get(bucket) for logs, _ in models)) for bucket in sorted({b for logs, _ in models for b in logs})]
+    columns = ", ".join(["bucket int", *(f"log_{d} double" for d in range(len(models)))])
+    return Domains(names, labelled.sparkSession.createDataFrame(table, columns), [other for _, other in models],
+                   [math.log(sizes[at] / sum(sizes[at + 1 :])) for at in range(len(models))])
 
 
 def posteriors(docs: DataFrame, domains: Domains, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,19 +115,20 @@ def posteriors(docs: DataFrame, domains: Domains, doc_id: str = "doc_id", text:
     logs = (_tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id")
             .join(F.broadcast(words), "word", "left").join(F.broadcast(starts), "start", "left").groupBy("doc_id")
             .agg(F.count("word").alias("n_tokens"), *(F.sum(log(d, other)).alias(f"log_{d}") for d, other in enumerate(domains.others))))
-    scores = [F.coalesce(f"log_{d}", F.lit(0.0)) + math.log(share) for d, share in enumerate(domains.shares.values())]
-    most = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    weights = F.transform(F.array(*scores), lambda s: F.exp(s - F.col("most")))
-    return (logs.withColumn("most", most).withColumn("weights", weights)
-            .select("doc_id", "n_tokens", F.transform("weights", lambda w: w / F.aggregate(
-                "weights", F.lit(0.0), lambda a, b: a + b)).alias("posterior")))
+    left, found = F.lit(1.0), []
+    for d, prior in enumerate(domains.priors):
+        odds = F.coalesce(f"log_{d}", F.lit(0.0)) + prior
+        found.append(left / (1 + F.exp(-odds)))
+        left = left / (1 + F.exp(odds))
+    return logs.select("doc_id", "n_tokens", F.array(*found, left).alias("posterior"))
 
 
-def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
-    """``members`` with the ``rate``, at least 0, that brings each domain's expected tokens nearest to its target.
+def fit_rates(members: DataFrame, targets: list[float], most: float = math.inf) -> DataFrame:
+    """``members`` with the ``rate``, from 0 to ``most``, that brings each domain's expected tokens nearest to its target.
 
     Minimises the squared misses, each relative to the domain's weight in the corpus, by projected gradient
-    steps from a rate of 1 for all documents. A step needs the domains' token sums only.
+    steps from a rate of 1 for all documents, until all targets are met or the sums stop moving. A step needs the
+    domains' token sums only.
     """
     domains = range(len(targets))
     p, n = [F.col("posterior")[d] for d in domains], F.col("n_tokens")
@@ -117,39 +136,43 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     overlap = members.agg(*(total(n * p[a] * p[b]) for a in domains for b in domains)).first()
     scale = [1 / math.sqrt(max(overlap[d * len(targets) + d], 1.0)) for d in domains]
     step = 1 / max(sum(overlap[a * len(targets) + b] * scale[a] * scale[b] for b in domains) or 1.0 for a in domains)
-    rows = members.withColumn("rate", F.lit(1.0))
+    rows, before = members.withColumn("rate", F.lit(1.0)), [math.inf] * len(targets)
     for done in range(1, _ROUNDS + 1):
         sums = rows.agg(*(total(F.col("rate") * n * p[d]) for d in domains)).first()
         misses = [s - t for s, t in zip(sums, targets)]
-        if max(map(abs, misses)) <= _TOLERANCE * sum(targets):
+        moved = max(abs(now - then) for now, then in zip(sums, before))
+        if max(map(abs, misses)) <= _TOLERANCE * sum(targets) or moved <= _TOLERANCE / 10 * sum(targets):
             break
+        before = sums
         pull = sum((p[d] * (step * scale[d] ** 2 * misses[d]) for d in domains), F.lit(0.0))
-        rows = rows.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - pull))
+        rows = rows.withColumn("rate", F.least(F.lit(most), F.greatest(F.lit(0.0), F.col("rate") - pull)))
         rows = checkpointed(rows) if done % _KEPT == 0 else rows
     return rows
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text",
-        domain: str = "domain", surplus: float = 1.25) -> DataFrame:
+        domain: str = "domain") -> DataFrame:
     """``(doc_id, n_tokens, posterior, rate)`` of every document.
 
     ``weights`` are the domains' shares of the mixed corpus; a domain of ``labelled`` that it leaves out gets none.
-    The corpus is as large as the domain with the largest weight allows without repeating its documents, times
-    ``surplus``, so that documents probably in that domain have a rate of 1 or more.
-    ``posterior`` maps domains to probabilities. Without labelled rows every rate is 1.
+    A ``rate`` is the chance to keep a document. The corpus is as large as the text of the domain with the largest
+    weight allows, so nearly all of that is kept. Domains with less weight are recognised first, so a text of two
+    domains counts as the less wanted one. ``posterior`` maps domains to probabilities. Without labelled rows every
+    rate is 1.
     """
-    domains = learn_domains(labelled, domain, text)
-    if not domains.shares:
+    domains = learn_domains(labelled, sorted(weights, key=weights.__getitem__), domain, text)
+    if not domains.names:
         empty = F.create_map().cast("map<string,double>")
         counted = _tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id")
         return counted.groupBy("doc_id").agg(F.count("word").alias("n_tokens")).select(
             "doc_id", "n_tokens", empty.alias("posterior"), F.lit(1.0).alias("rate"))
     members = checkpointed(posteriors(docs, domains, doc_id, text))
     there = list(members.agg(*(F.coalesce(F.sum(F.col("n_tokens") * F.col("posterior")[d]), F.lit(0.0))
-                               for d in range(len(domains.shares)))).first())
-    wanted = [weights.get(name, 0.0) for name in domains.shares]
+                               for d in range(len(domains.names)))).first())
+    wanted = [weights.get(name, 0.0) for name in domains.names]
     heaviest = max(range(len(wanted)), key=wanted.__getitem__)
-    total = surplus * there[heaviest] / wanted[heaviest] if wanted[heaviest] else 0.0
-    names = F.array(*map(F.lit, domains.shares))
-    return fit_rates(members, [w * total for w in wanted]).select(
+    total = there[heaviest] / wanted[heaviest] if wanted[heaviest] else 0.0
+    names = F.array(*map(F.lit, domains.names))
+    targets = [w * total * (_ASKED if d == heaviest else 1) for d, w in enumerate(wanted)]
+    return fit_rates(members, targets, most=1.0).select(
         "doc_id", "n_tokens", F.map_from_arrays(names, "posterior").alias("posterior"), "rate")
