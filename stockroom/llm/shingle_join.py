@@ -29,8 +29,8 @@ PERCENT = 80
 #: Counters that shingles share for the order of the corpus. Any order gives the same links; this one keeps
 #: shingles found much oftener than a counter's average out of the prefixes.
 COUNTERS = 1 << 16
-#: Parts that the suffix filter compares.
-PARTS = 16
+#: Parts that the suffix filter compares, each counted up to 255.
+PARTS = 256
 #: A shingle in more prefixes than this has its documents compared with the first of them before any others.
 CROWDED = 32
 #: Ids that are sent to all tasks to pick out documents; more are joined by a shuffle.
@@ -75,7 +75,7 @@ def _per_text(work: Callable[[pa.RecordBatch, list[np.ndarray]], pa.RecordBatch]
 def _described(docs: DataFrame, size: int) -> DataFrame:
     """For each row the size, digest and part sizes of its set; and after each task, how often it has seen each counter."""
     names = ["doc_id", "size", "a", "b", "parts", "counter", "n"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.int64()]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.int64)
@@ -85,7 +85,8 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
             seen += np.bincount((every % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             digests = [np.array([s.sum(dtype=np.uint64) for s in np.split(values, np.cumsum([len(s) for s in sets])[:-1])], np.uint64)
                        for values in (_mixed(every), _mixed(every ^ _MIX))] if sets else [[], []]
-            parts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=PARTS) for s in sets]
+            parts = [np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes()
+                     for s in sets]
             blank = [None] * len(sets)
             columns = [batch["doc_id"], [len(s) for s in sets], *(d.view(np.int64) for d in digests), parts, blank, blank]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -93,7 +94,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
         blank = [None] * len(counters)
         yield pa.record_batch([pa.array(c, k) for c, k in zip([*[blank] * 5, counters, seen[counters]], kinds)], names)
 
-    return docs.mapInArrow(work, "doc_id long, size int, a long, b long, parts array<int>, counter int, n long")
+    return docs.mapInArrow(work, "doc_id long, size int, a long, b long, parts binary, counter int, n long")
 
 
 def _prefixes(docs: DataFrame, counts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -139,10 +140,17 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     """The ``pairs`` that pass the suffix filter and are similar enough; each is compared once."""
     x, y = (nodes.select(F.col("node").alias(end), F.col("size").alias(f"{end}_size"), F.col("parts").alias(f"{end}_parts"))
             for end in ("src", "dst"))
-    apart = F.aggregate(F.zip_with("src_parts", "dst_parts", lambda a, b: F.abs(a - b)), F.lit(0), lambda a, b: a + b)
-    needed = _needed(F.col("src_size"), F.col("dst_size"), percent)
-    likely = checkpointed(pairs.join(x, "src").join(y, "dst").where(apart <= F.col("src_size") + F.col("dst_size") - 2 * needed)
-                          .select("src", "dst"))
+    missing = F.col("src_size") + F.col("dst_size") - 2 * _needed(F.col("src_size"), F.col("dst_size"), percent)
+
+    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16)
+                          for side in ("src_parts", "dst_parts"))
+            apart = np.abs(one - other).sum(1, dtype=np.int64)
+            yield batch.select(["src", "dst"]).filter(pa.array(apart <= batch["missing"].to_numpy()))
+
+    likely = checkpointed(pairs.join(x, "src").join(y, "dst").select("src", "dst", "src_parts", "dst_parts", missing.cast("long").alias("missing"))
+                          .mapInArrow(suffixes, "src long, dst long"))
     wanted = checkpointed(likely.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
 
@@ -188,9 +196,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     counts = found.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n"))
     prefixes = stored(_prefixes(rows, counts, shingle, percent), "prefixes")
     repeated = prefixes.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    shared = checkpointed(prefixes.join(repeated, "shingle").join(nodes.select("node", "size"), ["node", "size"], "left_semi"))
+    shared = stored(prefixes.join(repeated, "shingle").join(nodes.select("node", "size"), ["node", "size"], "left_semi"), "shared")
     often = shared.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("place", "node", "size")).alias("head")).where("n > 1")
-    shared = checkpointed(shared.join(often, "shingle"))
+    shared = stored(shared.join(often, "shingle"), "often-shared")
     few, many = shared.where(F.col("n") <= crowded), shared.where(F.col("n") > crowded)
     fits = _may_link(percent)
     heads = many.where(F.col("node") == F.col("head.node")).select("shingle", "node", "size", "place")
@@ -201,7 +209,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     components = connected_components(links)
     placed = many.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = placed.where(F.col("node") == F.col("head.node")).select("shingle", F.col("component").alias("main"))
-    placed = checkpointed(placed.join(main, "shingle").select("shingle", "node", "size", "place", "component", "main"))
+    placed = stored(placed.join(main, "shingle").select("shingle", "node", "size", "place", "component", "main"), "placed")
     apart = placed.where("component <> main")
     rest = _pairs(apart, placed, (F.col("x.component") != F.col("y.component")) & fits
                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))).join(
