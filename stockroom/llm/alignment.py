@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.words import slices
 
 #: Distinct words that a Python worker remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 _JOINED = 64
 _CALL = 128
 _SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
