@@ -96,7 +96,7 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     target = docs.join(F.broadcast(_labelled(labels).where(good).select("doc_id").distinct()), "doc_id", "left_semi")
-    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
+    share = labels.agg(F.avg(good.cast("double"))).first()[0]
     return resampling.resample(docs, target, share or 0.0)
 
 

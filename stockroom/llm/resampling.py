@@ -1,10 +1,9 @@
 """Selecting documents like a target set by importance resampling.
 
 Two generative models of hashed word n-grams, one of the target texts and one of all texts, give
-each n-gram a log ratio of how much likelier it is in a target text. A document's log weight is its
-mean log ratio times a fixed number of n-grams, not the sum over all of them: a sum grows with the
-text, so length would decide. Adding Gumbel noise and taking the largest sums draws documents
-without replacement in proportion to their weights.
+each n-gram a log ratio of how much likelier it is in a target text. The sum over a document's
+n-grams is its log weight: how much likelier the target model is to write it. Adding Gumbel noise
+and taking the largest results draws documents without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from stockroom.llm.storage import checkpointed
 from stockroom.llm.words import hashed, split_words, slices
 
 BUCKETS = 1 << 14
-#: A document counts as this many n-grams at its mean log ratio, so that length alone doesn't decide.
-STRENGTH = 64
 _DIGIT = 12
 
 
@@ -56,7 +53,7 @@ def ngram_counts(docs: DataFrame, text: str = "text", buckets: int = BUCKETS) ->
 
 
 def importance(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text",
-               buckets: int = BUCKETS, strength: float = STRENGTH, seed: int = 0) -> DataFrame:
+               buckets: int = BUCKETS, seed: int = 0) -> DataFrame:
     """``(doc_id, log_weight, draw, place)`` of every row.
 
     ``draw`` is the log weight plus Gumbel noise that depends on the id and ``seed`` only, and ``place`` a long
@@ -68,8 +65,7 @@ def importance(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text:
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found, starts = _buckets(batch["text"], buckets)
-            sums = np.concatenate([[0], np.cumsum(ratio[found])])[starts]
-            weight = strength * np.diff(sums) / np.maximum(np.diff(starts), 1)
+            weight = np.diff(np.concatenate([[0], np.cumsum(ratio[found])])[starts])
             draw = weight - np.log(-np.log(batch["even"].to_numpy()))
             bits = draw.view(np.int64)
             place = np.where(bits < 0, bits ^ np.int64((1 << 63) - 1), bits)

@@ -1,5 +1,6 @@
 """Licences, quality rules, resampling and page text against plain versions and made-up pages."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -76,6 +77,23 @@ def test_resampling(spark, odd_docs, odd_texts, no_docs):
     assert [resampling.largest(table, "v", k) for k in (1, 20, 54)] == [sorted(values)[-k] for k in (1, 20, 54)]
 
 
+def test_importance_is_the_ratio_of_two_ngram_models(spark):
+    """Log weights against word and word-pair counts; with this many buckets no two n-grams share one."""
+    texts = ["red car red", "car part", "a part of a red car", "noise noise", "", None, "red"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    buckets = 1 << 16
+    ngrams = [[g for i, w in enumerate(words) for g in (w, (words[i - 1] if i else None, w))]
+              for words in ((t or "").split() for t in texts)]
+
+    def model(chosen):
+        counts = Counter(g for i in chosen for g in ngrams[i])
+        return lambda g: math.log((counts[g] + 1) / (counts.total() + buckets))
+
+    wanted, everything = model(range(3)), model(range(len(texts)))
+    for row in resampling.importance(docs, docs.where("doc_id < 3"), buckets=buckets).collect():
+        assert row.log_weight == pytest.approx(sum(wanted(g) - everything(g) for g in ngrams[row.doc_id]), abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def extractor():
     return page_text.learn_extractor(400)
