@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.codes import is_pending
@@ -238,3 +238,41 @@ def apply_reorder_policy(products: DataFrame, policy: DataFrame) -> DataFrame:
         F.col("reorder_level").alias("old_reorder_level"),
         F.col("reorder_quantity").alias("old_reorder_quantity"),
     )
+
+
+# ------------------------------------------------------ service levels
+
+def service_levels(valid_lines: DataFrame, products: DataFrame, suppliers: DataFrame, start, end,
+                   percent: int = 95) -> DataFrame:
+    """Per product, the units that cover demand in ``percent`` % of past delivery periods, beside its reorder level.
+
+    A delivery period is any stretch of as many days in ``[start, end]`` as the supplier's lead and delay times
+    take; idle days count. A product's days become one list of running totals, so every stretch is a difference
+    of two entries. Without a known supplier, or with periods longer than the dates given, the level is NULL.
+    """
+    start, end = as_date(start), as_date(end)
+    n_days = (end - start).days + 1
+    opening = start - dt.timedelta(days=1)
+    idle = products.select("product_id", F.explode(F.sequence(date_lit(opening), date_lit(end))).alias("order_date"),
+                           F.lit(0).alias("quantity"))
+    daily = (
+        valid_lines.where(F.col("order_date").between(date_lit(start), date_lit(end)))
+        .select("product_id", "order_date", "quantity").unionByName(idle)
+        .groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units"))
+    )
+    running = F.sum("units").over(Window.partitionBy("product_id").orderBy("order_date"))
+    # demand is never negative, so sorting the running totals puts them in order of their days
+    totals = daily.select("product_id", running.alias("total")).groupBy("product_id").agg(
+        F.sort_array(F.collect_list("total")).alias("totals"))
+    cover = F.col("cover_days")
+    stretches = F.sort_array(F.transform(
+        F.sequence(F.lit(0), F.lit(n_days) - cover), lambda i: F.get("totals", i + cover) - F.get("totals", i)))
+    rank = F.floor((F.lit(percent) * (n_days + 1 - cover) + 99) / 100).cast("int")
+    covering = suppliers.select("supplier_id", (F.col("lead_time") + F.col("delay_time")).cast("int").alias("cover_days"))
+    return (
+        products.select("product_id", "supplier_id", "reorder_level").join(covering, "supplier_id", "left")
+        .join(totals, "product_id", "left")
+        .select("product_id", "cover_days",
+                F.when(cover.between(0, n_days), F.get(stretches, rank - 1)).cast("bigint").alias("service_level"),
+                "reorder_level")
+    )

@@ -56,3 +56,34 @@ def top_products(valid_lines: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(F.col("est_units").desc(), "product_id")
         .limit(k)
     )
+
+
+#: Registers of a customer sketch, as a power of two: a relative standard error of 0.8 %.
+SKETCH_BITS = 14
+
+
+def customer_sketches(valid_lines: DataFrame) -> DataFrame:
+    """``(order_date, product_id, customers)``: a mergeable sketch of each product's customers on each day."""
+    return valid_lines.where(F.col("customer_id").isNotNull()).groupBy("order_date", "product_id").agg(
+        F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)).alias("customers"))
+
+
+def customer_reach(sketches: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Estimated distinct customers per month of every product, category and group, and of all together.
+
+    Daily sketches are merged to one per product and month before they count towards the levels above.
+    """
+    monthly = sketches.groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"), "product_id"
+    ).agg(F.hll_union_agg("customers").alias("customers"))
+    placed = monthly.join(products.select("product_id", "category_id"), "product_id", "left").join(
+        categories.select("category_id", "group_id"), "category_id", "left")
+    level = lambda name, item: F.struct(F.lit(name).alias("level"), item.cast("bigint").alias("item_id"))
+    levels = F.array(level("product", F.col("product_id")), level("category", F.col("category_id")),
+                     level("group", F.col("group_id")), level("all", F.lit(None)))
+    return (
+        placed.select("year", "month", "customers", F.inline(levels))
+        .where((F.col("level") == "all") | F.col("item_id").isNotNull())
+        .groupBy("year", "month", "level", "item_id")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).cast("double").alias("customers"))
+    )

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators import demand
 from stockroom.operators import replenishment as rp
 from stockroom.operators import reports
 from stockroom.plans.common import Tables
@@ -303,3 +304,28 @@ SELECT CAST((SELECT max(purchase_id) FROM purchase_orders) + row_number() OVER (
        product_id, supplier_id, order_date, delivery_date, order_quantity, order_cost, status
 FROM c
 """
+
+
+def service_level_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder level that would have covered demand in 95 % of 2017's delivery periods, beside today's level."""
+    t = Tables(spark, data_dir)
+    return rp.service_levels(demand.valid_lines(t.order_lines, t.products), t.products, t.suppliers,
+                             dt.date(2017, 1, 1), dt.date(2017, 12, 31))
+
+
+SERVICE_LEVEL_REORDER_POINTS_SQL = """
+WITH l AS (SELECT DISTINCT ON (line_id) * FROM order_lines WHERE quantity > 0),
+d AS (SELECT product_id, CAST(order_ts AS DATE) AS day, sum(quantity) AS units FROM l GROUP BY 1, 2),
+c AS (SELECT p.product_id, p.reorder_level, s.lead_time + s.delay_time AS cover_days
+      FROM products p LEFT JOIN suppliers s ON s.supplier_id = p.supplier_id),
+g AS (SELECT product_id, cover_days, CAST(range AS DATE) AS first_day
+      FROM c, range(DATE '2017-01-01', DATE '2018-01-02', INTERVAL 1 DAY)
+      WHERE CAST(range AS DATE) + cover_days <= DATE '2018-01-01'),
+periods AS (SELECT g.product_id, first_day, coalesce(sum(units), 0) AS units
+      FROM g LEFT JOIN d ON d.product_id = g.product_id AND day >= first_day AND day < first_day + cover_days
+      GROUP BY 1, 2),
+ranked AS (SELECT product_id, units, row_number() OVER (PARTITION BY product_id ORDER BY units) AS place,
+                  count(*) OVER (PARTITION BY product_id) AS n FROM periods)
+SELECT c.product_id, CAST(c.cover_days AS INTEGER) AS cover_days, CAST(r.units AS BIGINT) AS service_level, c.reorder_level
+FROM c LEFT JOIN ranked r ON r.product_id = c.product_id AND r.place = (95 * r.n + 99) // 100
+"""

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockroom.functions.dates import ntz_lit
 from stockroom.operators import demand, sketches
 from stockroom.plans.common import Tables
+from stockroom.sources.tables import new_run_folder, overwrite_partitions
 
 YEAR_START = dt.date(2017, 1, 1)
 YEAR_END = dt.date(2017, 12, 31)
@@ -52,3 +55,36 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top twenty products by units ordered in 2017."""
     t = Tables(spark, data_dir)
     return sketches.top_products(demand.valid_lines(t.order_lines, t.products), 20)
+
+
+def customer_reach_by_level(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Estimated distinct customers per month for every product, category, group and the whole assortment.
+
+    Sketches of each day's customers are kept under ``out_dir``. With ``first`` and ``last``, only lines ordered
+    on those days are read and only their sketches replaced; the estimates cover all days kept so far.
+    """
+    t = Tables(spark, data_dir)
+    path = out_dir or new_run_folder(spark, "customer_sketches")
+    lines = t.order_lines
+    if first:
+        lines = lines.where(F.col("order_ts") >= ntz_lit(f"{first} 00:00:00"))
+    if last:
+        lines = lines.where(F.col("order_ts") < ntz_lit(f"{last + dt.timedelta(days=1)} 00:00:00"))
+    overwrite_partitions(sketches.customer_sketches(demand.valid_lines(lines, t.products)), path, ["order_date"])
+    return sketches.customer_reach(spark.read.parquet(path), t.products, t.product_categories)
+
+
+# Exact counts, which the estimates approach.
+CUSTOMER_REACH_BY_LEVEL_SQL = """
+WITH v AS (
+  SELECT year(order_ts) AS year, month(order_ts) AS month, customer_id, p.product_id, p.category_id, c.group_id
+  FROM order_lines l JOIN products p ON p.product_id = l.product_id
+  LEFT JOIN product_categories c ON c.category_id = p.category_id
+  WHERE quantity > 0 AND customer_id IS NOT NULL)
+SELECT year, month, 'product' AS level, product_id AS item_id, count(DISTINCT customer_id) AS customers FROM v GROUP BY ALL
+UNION ALL SELECT year, month, 'category', category_id, count(DISTINCT customer_id) FROM v
+  WHERE category_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT year, month, 'group', group_id, count(DISTINCT customer_id) FROM v WHERE group_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT year, month, 'all', NULL, count(DISTINCT customer_id) FROM v GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from stockroom.functions.dates import ntz_lit
 from stockroom.operators import mart, quality, warehouse
 from stockroom.plans.common import Tables
 from stockroom.sources.schemas import WORKING_SCHEMAS
-from stockroom.sources.tables import append_table, new_run_folder, write_table
+from stockroom.sources.tables import append_table, new_run_folder, table_exists, write_table
 
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2030, 1, 1)
@@ -204,11 +204,11 @@ FROM shipped_lines
 
 
 def product_batch_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load products created before 2016-12-01, then append the later ones as a checked batch.
+    """Append the products created since 2016-12-01 to the product dimension, as a checked batch.
 
-    The append fails, writing nothing, when the batch repeats a product id of
-    the dimension. Returns the dimension as written, with the load each row
-    came from.
+    A new dimension starts with the products created earlier; one that ``out_dir`` already holds is kept. The
+    job fails, writing nothing, when the batch repeats a product id of the dimension or of its own. Returns
+    the dimension as written, with the load each row came from.
     """
     t = Tables(spark, data_dir)
     path = out_dir or new_run_folder(spark, "product_dim")
@@ -217,8 +217,10 @@ def product_batch_append(spark: SparkSession, data_dir: str, out_dir: str | None
         *cols, F.lit("base").alias("loaded_in"))
     batch = t.products.where(F.col("created_at") >= ntz_lit(BATCH_CUTOFF)).select(
         *cols, F.lit("batch").alias("loaded_in"))
-    write_table(base, path)
-    warehouse.checked_append(spark.read.parquet(path), batch, "product_id")
+    stored = table_exists(spark, path)
+    warehouse.checked_append(spark.read.parquet(path) if stored else base, batch, "product_id")
+    if not stored:
+        write_table(base, path)
     append_table(batch, path)
     return spark.read.parquet(path).select(*cols, "loaded_in")
 

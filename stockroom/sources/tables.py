@@ -79,6 +79,15 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """Highest version number of a versioned table, or None before its first version.
 

@@ -1,5 +1,9 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from stockroom.operators.warehouse import DuplicateKeyError
 from stockroom.plans import inventory, purchasing, quality, replenishment, sales, warehouse
 from tests.oracle import assert_matches
 
@@ -17,6 +21,8 @@ CASES = [
     (purchasing.open_purchases_by_supplier, purchasing.OPEN_PURCHASES_BY_SUPPLIER_SQL),
     (purchasing.purchase_unit_cost_trend, purchasing.PURCHASE_UNIT_COST_TREND_SQL),
     (purchasing.product_purchase_history, purchasing.PRODUCT_PURCHASE_HISTORY_SQL),
+    (purchasing.last_purchase_cost, purchasing.LAST_PURCHASE_COST_SQL),
+    (purchasing.stockouts_and_open_orders, purchasing.STOCKOUTS_AND_OPEN_ORDERS_SQL),
     (quality.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     (quality.foreign_key_violations, quality.FOREIGN_KEY_VIOLATIONS_SQL),
     (quality.column_rule_violations, quality.COLUMN_RULE_VIOLATIONS_SQL),
@@ -43,6 +49,7 @@ CASES = [
     (replenishment.reorder_policy, replenishment.REORDER_POLICY_SQL),
     (replenishment.reorder_policy_impact, replenishment.REORDER_POLICY_IMPACT_SQL),
     (replenishment.reorder_recalibration, replenishment.REORDER_RECALIBRATION_SQL),
+    (replenishment.service_level_reorder_points, replenishment.SERVICE_LEVEL_REORDER_POINTS_SQL),
 ]
 
 
@@ -70,3 +77,20 @@ def test_recalibration_rerun_writes_the_next_version(spark, sf001, scratch):
     replenishment.reorder_recalibration(spark, sf001, out)
     again = replenishment.reorder_recalibration(spark, sf001, out)
     assert again.count() == spark.read.parquet(f"{sf001}/products.parquet").count()
+
+
+def test_refused_product_batch_changes_nothing(spark, sf001, scratch):
+    out = f"{scratch}/products-appended"
+    before = warehouse.product_batch_append(spark, sf001, out).collect()
+    with pytest.raises(DuplicateKeyError):
+        warehouse.product_batch_append(spark, sf001, out)
+    assert sorted(spark.read.parquet(out).select(*before[0].asDict()).collect()) == sorted(before)
+
+
+def test_a_batch_that_repeats_a_base_product_writes_no_dimension(spark, sf001, scratch):
+    products = spark.read.parquet(f"{sf001}/products.parquet")
+    again = products.limit(1).withColumn("created_at", F.lit("2016-12-05 00:00:00").cast("timestamp_ntz"))
+    products.where("created_at < '2016-12-01'").limit(5).unionByName(again).write.parquet(f"{scratch}/clash/products.parquet")
+    with pytest.raises(DuplicateKeyError):
+        warehouse.product_batch_append(spark, f"{scratch}/clash", f"{scratch}/clash-out")
+    assert not os.path.exists(f"{scratch}/clash-out")

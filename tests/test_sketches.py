@@ -1,3 +1,5 @@
+import datetime as dt
+
 from stockroom.plans import sketches
 from tests.oracle import oracle_rows
 
@@ -31,3 +33,16 @@ def test_top_products_are_the_largest(spark, sf001):
     for r in top:
         assert abs(r.est_units - units[r.product_id]) <= 0.01 * units[r.product_id]
         assert units[r.product_id] >= twentieth * 0.99
+
+
+def test_customer_reach_within_five_percent_however_days_are_added(spark, sf001, scratch):
+    _, exact = oracle_rows(sf001, sketches.CUSTOMER_REACH_BY_LEVEL_SQL)
+    exact = {tuple(key): n for *key, n in exact}
+    out = f"{scratch}/customer-reach"
+    half = sketches.customer_reach_by_level(spark, sf001, out, last=dt.date(2017, 6, 30)).collect()
+    assert {r.month for r in half} == set(range(1, 7))
+    added = sketches.customer_reach_by_level(spark, sf001, out, first=dt.date(2017, 7, 1)).collect()
+    for rows in (added, sketches.customer_reach_by_level(spark, sf001).collect()):
+        got = {(r.year, r.month, r.level, r.item_id): r.customers for r in rows}
+        assert set(got) == set(exact) and len(got) == len(rows)
+        assert all(abs(got[key] - n) <= 0.05 * n for key, n in exact.items())
