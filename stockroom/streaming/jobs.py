@@ -1,4 +1,4 @@
-"""Streaming jobs: ingest, late-line quarantine, hourly demand and stock-out alerts.
+"""Streaming jobs: ingest, late-line quarantine, hourly demand, stock-out alerts and buying sessions.
 
 Each job runs its stream over all available files (``availableNow``) and
 returns the resulting table. Run again with the same output and checkpoint
@@ -17,6 +17,7 @@ from stockroom.functions.codes import channel_code
 from stockroom.functions.dates import instant_to_ntz
 from stockroom.operators import demand
 from stockroom.operators import ledger as lg
+from stockroom.operators import sessions
 from stockroom.sources.tables import read_table, write_table
 from stockroom.streaming.feed import deduplicated, order_line_stream, run_folders, run_to_end, unseen, write_batch
 
@@ -229,6 +230,44 @@ def current_alerts(spark: SparkSession, out: str) -> DataFrame:
                 F.sum("a.backordered_units").cast("bigint").alias("backordered_units")))
 
 
+_SESSION_LINES = ("line_id long, order_id long, order_ts timestamp_ntz, customer_id long, quantity int, "
+                  "order_date date, batch long")
+_DAY_PARTS = ("customer_id long, order_date date, parts array<struct<session_start: timestamp_ntz, "
+              "session_end: timestamp_ntz, orders: long, units: long>>, batch long")
+
+
+def buying_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Every customer's orders grouped into sessions that lie at least four hours apart.
+
+    A micro-batch restates the customers' days that it adds lines to, and reads only those dates again. A late
+    line may so extend a session or join two.
+    """
+    out, ck = run_folders(spark, "buying_sessions", out_dir, checkpoint)
+    known = read_table(spark, data_dir, "products").select("product_id")
+    valid = order_line_stream(spark, data_dir).where(
+        (F.col("quantity") > 0) & F.col("customer_id").isNotNull()).join(known, "product_id", "left_semi")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        lines = _read_or_empty(spark, f"{out}/lines", _SESSION_LINES)
+        new = unseen(batch.withColumn("order_date", F.to_date("order_ts")), lines.where(F.col("batch") < batch_id))
+        write_batch(new.select("line_id", "order_id", "order_ts", "customer_id", "quantity", "order_date"), f"{out}/lines",
+                    batch_id, ["order_date"])
+        lines = _read_or_empty(spark, f"{out}/lines", _SESSION_LINES).where(F.col("batch") <= batch_id)
+        added = lines.where(F.col("batch") == batch_id).select("customer_id", "order_date").distinct()
+        write_batch(sessions.day_parts(lines.join(added, ["customer_id", "order_date"], "left_semi")), f"{out}/parts", batch_id)
+
+    run_to_end(valid.writeStream.foreachBatch(sink), ck)
+    return current_sessions(spark, out)
+
+
+def current_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The sessions of :func:`buying_sessions_stream` so far, from the latest word on each customer's day."""
+    latest = _read_or_empty(spark, f"{out}/parts", _DAY_PARTS).groupBy("customer_id", "order_date").agg(
+        F.max_by("parts", "batch").alias("parts"))
+    return sessions.join_parts(latest)
+
+
 ORDER_LINE_INGEST_SQL = """
 WITH l AS (SELECT DISTINCT ON (line_id) * FROM order_lines)
 SELECT line_id, order_id, order_ts, received_ts, CAST(order_ts AS DATE) AS order_date, customer_id,
@@ -250,3 +289,15 @@ SELECT date_trunc('hour', order_ts) AS window_start, coalesce(lower(trim(channel
 FROM l WHERE quantity > 0 AND product_id IN (SELECT product_id FROM products)
 GROUP BY 1, 2
 """
+
+BUYING_SESSIONS_STREAM_SQL = """
+WITH l AS (SELECT DISTINCT ON (line_id) * FROM order_lines),
+v AS (SELECT * FROM l WHERE quantity > 0 AND customer_id IS NOT NULL AND product_id IN (SELECT product_id FROM products)),
+o AS (SELECT customer_id, order_ts, order_id, sum(quantity) AS units FROM v GROUP BY ALL),
+b AS (SELECT *, CAST(order_ts >= lag(order_ts) OVER w + INTERVAL 4 HOUR AS INTEGER) AS apart
+      FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_ts, order_id)),
+s AS (SELECT *, sum(coalesce(apart, 0)) OVER (PARTITION BY customer_id ORDER BY order_ts, order_id) AS session FROM b)
+SELECT customer_id, min(order_ts) AS session_start, max(order_ts) AS session_end,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(units) AS BIGINT) AS units
+FROM s GROUP BY customer_id, session
+"""

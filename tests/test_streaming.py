@@ -37,6 +37,10 @@ def test_hourly_demand(spark, data_dir):
     assert_matches(jobs.hourly_demand_stream(spark, data_dir), data_dir, jobs.HOURLY_DEMAND_STREAM_SQL)
 
 
+def test_buying_sessions(spark, data_dir):
+    assert_matches(jobs.buying_sessions_stream(spark, data_dir), data_dir, jobs.BUYING_SESSIONS_STREAM_SQL)
+
+
 def test_stockout_alerts_equal_batch_allocation(spark, data_dir):
     got = {tuple(r) for r in jobs.stockout_alerts_stream(spark, data_dir).collect()}
     alloc = ledger.allocate_orders(spark, data_dir).join(
