@@ -51,6 +51,14 @@ def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | N
     )
 
 
+def demanded(order_lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """:func:`valid_lines` with only ``columns`` beside each line's id, time, product and units.
+
+    The others are then neither read nor shuffled.
+    """
+    return valid_lines(order_lines.select("line_id", "order_ts", "product_id", "quantity", *columns), products)
+
+
 def clean_demand(valid: DataFrame) -> DataFrame:
     """Published demand rows: channel trimmed and lower-cased, columns in table order."""
     return valid.select(

@@ -61,18 +61,12 @@ def check_columns(df: DataFrame, table_name: str, rules: list[tuple]) -> DataFra
     one aggregate and then unpivoted to one row per rule.
     """
     counters = [
-        F.count_if(F.coalesce(rule_expr(col, rule, limit), F.lit(False))).alias(f"c{i}")
-        for i, (col, rule, limit) in enumerate(rules)
+        F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
+                 F.count_if(F.coalesce(rule_expr(col, rule, limit), F.lit(False))).alias("violations"))
+        for col, rule, limit in rules
     ]
-    counted = df.agg(*counters)
-    rows = [
-        counted.select(
-            F.lit(table_name).alias("table_name"), F.lit(col).alias("column_name"),
-            F.lit(rule).alias("rule"), F.col(f"c{i}").cast("bigint").alias("violations"),
-        )
-        for i, (col, rule, _) in enumerate(rules)
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    return df.agg(F.array(*counters).alias("counters")).select(
+        F.lit(table_name).alias("table_name"), F.inline("counters"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

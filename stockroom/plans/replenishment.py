@@ -309,7 +309,7 @@ FROM c
 def service_level_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder level that would have covered demand in 95 % of 2017's delivery periods, beside today's level."""
     t = Tables(spark, data_dir)
-    return rp.service_levels(demand.valid_lines(t.order_lines, t.products), t.products, t.suppliers,
+    return rp.service_levels(demand.demanded(t.order_lines, t.products), t.products, t.suppliers,
                              dt.date(2017, 1, 1), dt.date(2017, 12, 31))
 
 

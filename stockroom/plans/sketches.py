@@ -31,7 +31,7 @@ FROM order_lines GROUP BY 1, 2
 def approx_daily_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile of daily units per product over the 365 days of 2017."""
     t = Tables(spark, data_dir)
-    return sketches.daily_demand_quantiles(demand.valid_lines(t.order_lines, t.products),
+    return sketches.daily_demand_quantiles(demand.demanded(t.order_lines, t.products),
                                            YEAR_START, YEAR_END)
 
 
@@ -54,7 +54,7 @@ FROM full_days GROUP BY 1
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top twenty products by units ordered in 2017."""
     t = Tables(spark, data_dir)
-    return sketches.top_products(demand.valid_lines(t.order_lines, t.products), 20)
+    return sketches.top_products(demand.demanded(t.order_lines, t.products), 20)
 
 
 def customer_reach_by_level(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -71,7 +71,7 @@ def customer_reach_by_level(spark: SparkSession, data_dir: str, out_dir: str | N
         lines = lines.where(F.col("order_ts") >= ntz_lit(f"{first} 00:00:00"))
     if last:
         lines = lines.where(F.col("order_ts") < ntz_lit(f"{last + dt.timedelta(days=1)} 00:00:00"))
-    overwrite_partitions(sketches.customer_sketches(demand.valid_lines(lines, t.products)), path, ["order_date"])
+    overwrite_partitions(sketches.customer_sketches(demand.demanded(lines, t.products, "customer_id")), path, ["order_date"])
     return sketches.customer_reach(spark.read.parquet(path), t.products, t.product_categories)
 
 

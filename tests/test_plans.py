@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from stockroom.plans import inventory, ledger, purchasing, quality, replenishment, sales
+from stockroom.plans import inventory, ledger, purchasing, quality, replenishment, sales, sketches
 
 REPORTS = [
     sales.revenue_by_country_and_origin, sales.monthly_sales, sales.product_monthly_margin,
@@ -14,7 +14,8 @@ REPORTS = [
     inventory.monthly_stock_vs_sales, purchasing.incoming_goods_forecast,
     purchasing.purchase_unit_cost_trend, quality.foreign_key_violations,
     quality.column_rule_violations, replenishment.demand_rate, replenishment.reorder_policy,
-    ledger.allocate_orders, ledger.daily_fulfilment_counts,
+    ledger.allocate_orders, ledger.daily_fulfilment_counts, purchasing.last_purchase_cost,
+    purchasing.stockouts_and_open_orders, replenishment.service_level_reorder_points,
 ]
 
 
@@ -55,3 +56,14 @@ def test_cost_fold_is_keyed_by_product_and_stock_cycle(spark, sf0001):
     plan = _plan(ledger.cost_sales(spark, sf0001))
     assert re.search(r"Exchange hashpartitioning\(product_id#\d+L, cycle#\d+L, \d+\)", plan)
     assert "MapInArrow" in plan
+
+
+def test_column_rules_scan_each_table_once(spark, sf0001):
+    job = quality.column_rule_violations(spark, sf0001)
+    scans = _plan(job).count("FileScan")
+    assert scans == len({r.table_name for r in job.collect()})
+
+
+def test_demand_estimates_read_only_needed_columns(spark, sf0001):
+    read = " ".join(re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(sketches.approx_top_products(spark, sf0001))))
+    assert "line_id" in read and "channel" not in read and "received_ts" not in read and "customer_id" not in read
