@@ -11,18 +11,32 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.sources.tables import shuffle_parts
 
-def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Key values that are NULL or occur in more than one row, with their row counts."""
+
+def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Key values that are NULL or occur in more than one row, with their row counts, for each table and key column.
+
+    Nearly all keys are different, so they are dealt to all shuffle partitions before they are counted: counting
+    within input files first would hold every key of a file in memory and leave as many rows to shuffle.
+    """
+    keys = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"))
+        for name, (df, key) in tables.items()
+    ])
     return (
-        df.groupBy(F.col(key).alias("key_value"))
+        keys.repartition(shuffle_parts(keys), "table_name", "key_value")
+        .groupBy("table_name", "key_value")
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("key_value").isNull() | (F.col("rows") > 1))
-        .select(F.lit(table_name).alias("table_name"),
-                F.col("key_value").cast("bigint").alias("key_value"), "rows")
     )
 
 
+def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
+    """:func:`check_primary_keys` of one table."""
+    return check_primary_keys({table_name: (df, key)})
+
+
 def check_foreign_key(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str,
                       child_table: str) -> DataFrame:
     """Non-NULL references of ``child`` with no parent row, counted per orphan value.

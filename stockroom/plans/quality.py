@@ -45,8 +45,7 @@ COLUMN_RULES = [
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL or repeated values of each table's key column."""
     t = Tables(spark, data_dir)
-    parts = [quality.check_primary_key(getattr(t, n), key_column(n), n) for n in KEYED_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    return quality.check_primary_keys({n: (getattr(t, n), key_column(n)) for n in KEYED_TABLES})
 
 
 PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(

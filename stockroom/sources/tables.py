@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def shuffle_parts(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, for exchanges whose parts must not be merged to fewer, larger ones."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def output_root(spark: SparkSession, root: str | None = None) -> str:
     """Folder under which jobs write their tables.
 

@@ -67,3 +67,9 @@ def test_column_rules_scan_each_table_once(spark, sf0001):
 def test_demand_estimates_read_only_needed_columns(spark, sf0001):
     read = " ".join(re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(sketches.approx_top_products(spark, sf0001))))
     assert "line_id" in read and "channel" not in read and "received_ts" not in read and "customer_id" not in read
+
+
+def test_keys_are_dealt_before_they_are_counted(spark, sf0001):
+    plan = _plan(quality.primary_key_violations(spark, sf0001))
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
