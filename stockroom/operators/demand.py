@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.codes import channel_code
+from stockroom.sources.tables import shuffle_parts
 
 LINE_COLUMNS = ["line_id", "order_id", "order_ts", "received_ts", "customer_id", "product_id",
                 "quantity", "channel"]
@@ -33,17 +34,17 @@ def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | N
     """Distinct lines with a positive quantity and a known product, with ``order_date``.
 
     The result is hash-partitioned by (product, order date) (into
-    ``partitions`` parts, or as many as adaptive execution picks): that one
+    ``partitions`` parts, by default the session's ``spark.sql.shuffle.partitions``): that one
     exchange serves the de-duplication (copies share product and date), the
     per-day demand aggregate and the within-day allocation window, and it
-    spreads a busy product over as many tasks as it has trading days.
+    spreads a busy product over as many tasks as it has trading days. The parts are never merged,
+    as the de-duplication holds all lines of a part in memory.
     """
     known = products.select("product_id")
     keyed = order_lines.where(F.col("quantity") > 0).withColumn("order_date", F.to_date("order_ts"))
     # joins on the date add this filter; stated here, all their branches share one exchange
     keyed = keyed.where(F.col("order_date").isNotNull())
-    by_key = (keyed.repartition(partitions, "product_id", "order_date") if partitions
-              else keyed.repartition("product_id", "order_date"))
+    by_key = keyed.repartition(partitions or shuffle_parts(order_lines), "product_id", "order_date")
     return (
         by_key
         .distinct()

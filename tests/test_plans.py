@@ -73,3 +73,8 @@ def test_keys_are_dealt_before_they_are_counted(spark, sf0001):
     plan = _plan(quality.primary_key_violations(spark, sf0001))
     assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_parts_of_order_lines_are_not_merged(spark, sf0001):
+    plan = _plan(sketches.approx_top_products(spark, sf0001))
+    assert re.search(r"Exchange hashpartitioning\(product_id#\d+L, order_date#\d+, \d+\), REPARTITION_BY_NUM", plan)
