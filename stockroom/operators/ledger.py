@@ -24,7 +24,9 @@ can first be sold on ``d + 1``.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,7 +172,9 @@ def serve_within_days(lines: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- costing
 
-_PASS = ["line_id", "order_id", "order_date", "customer_id", "product_id", "qty", "sales_cents"]
+# Kinds of rows that the costing fold reads, in their order within a day.
+OPENING, SALE, RECEIPT, CLOSE, LOST = range(5)
+
 _FOLD_SCHEMA = ("line_id long, order_id long, order_date date, customer_id long, product_id long, "
                 "qty long, sales_cents long, cogs_cents long")
 
@@ -181,39 +185,95 @@ def _round_div(num: int, den: int) -> int:
     return q if num >= 0 else -q
 
 
-def _cost_fold(batches):
-    """Moving-average cost of each sale, folded per (product, cycle) over sorted rows.
+def integers(rb: pa.RecordBatch, name: str) -> np.ndarray:
+    """A column of whole numbers; nulls are 0, or the least number in ``product_id``."""
+    null = -2 ** 63 if name == "product_id" else 0
+    return pc.fill_null(rb.column(name), null).to_numpy(zero_copy_only=False)
+
 
-    Rows: kind 0 = opening (qty, cents), 2 = receipt (qty, cents),
-    1 = sale (qty). State is carried across Arrow batches, so one cycle may
-    span any number of batches. Sale rows are passed through with their cost.
+def fold_costs(batches):
+    """Moving-average stock value, folded per (product, cycle) over sorted rows.
+
+    Yields every batch with the kinds of its rows and, in cents, the cost of each ``SALE`` and the stock value at
+    each ``CLOSE``. ``OPENING`` and ``RECEIPT`` rows add units and cents; ``LOST`` rows pass untouched. State is
+    carried across Arrow batches, so one cycle may span any number of batches.
     """
     key = None
     q = v = 0
     for rb in batches:
-        prod = rb.column("product_id").to_pylist()
-        cyc = rb.column("cycle").to_pylist()
-        kind = rb.column("kind").to_pylist()
-        qty = rb.column("qty").to_pylist()
-        amt = rb.column("amount").to_pylist()
-        idx, cogs = [], []
-        for i in range(len(kind)):
-            k = (prod[i], cyc[i])
-            if k != key:
-                key, q, v = k, 0, 0
-            if kind[i] == 1:
-                n = qty[i]
-                c = v if n >= q else _round_div(v * n, q)
-                q -= n
-                v -= c
-                idx.append(i)
-                cogs.append(c)
-            else:
-                q += qty[i]
-                v += amt[i]
-        take = pa.array(idx, pa.int64())
-        cols = [rb.column(name).take(take) for name in _PASS] + [pa.array(cogs, pa.int64())]
-        yield pa.RecordBatch.from_arrays(cols, names=_PASS + ["cogs_cents"])
+        kind = integers(rb, "kind")
+        moves = np.flatnonzero(kind != LOST)
+        result = np.zeros(len(kind), np.int64)
+        if len(moves):
+            prod, cyc = integers(rb, "product_id")[moves], integers(rb, "cycle")[moves]
+            begins = np.ones(len(moves), bool)
+            begins[0] = (int(prod[0]), int(cyc[0])) != key
+            begins[1:] = (prod[1:] != prod[:-1]) | (cyc[1:] != cyc[:-1])
+            key = int(prod[-1]), int(cyc[-1])
+            values = []
+            for new, k, n, amount in zip(begins.tolist(), kind[moves].tolist(), integers(rb, "qty")[moves].tolist(),
+                                         integers(rb, "amount")[moves].tolist()):
+                if new:
+                    q = v = 0
+                if k == SALE:
+                    c = v if n >= q else _round_div(v * n, q)
+                    q -= n
+                    v -= c
+                    values.append(c)
+                elif k == CLOSE:
+                    values.append(v)
+                else:
+                    q += n
+                    v += amount
+                    values.append(0)
+            result[moves] = values
+        yield rb, kind, result
+
+
+def _cost_fold(batches):
+    """The sales of the fold, with their cost."""
+    names = ["line_id", "order_id", "day", "customer_id", "product_id", "qty", "amount"]
+    for rb, kind, cogs in fold_costs(batches):
+        idx = np.flatnonzero(kind == SALE)
+        cols = [rb.column(name).take(pa.array(idx)) for name in names] + [pa.array(cogs[idx])]
+        yield pa.RecordBatch.from_arrays(cols, names=["line_id", "order_id", "order_date", "customer_id", "product_id",
+                                                      "qty", "sales_cents", "cogs_cents"])
+
+
+def _fold_rows(df: DataFrame, kind, **values) -> DataFrame:
+    types = {"product_id": "bigint", "cycle": "bigint", "day": "date", "kind": "int", "order_ts": "timestamp_ntz",
+             "line_id": "bigint", "order_id": "bigint", "customer_id": "bigint", "qty": "bigint", "amount": "bigint",
+             "lost": "bigint"}
+    values = {"product_id": F.col("product_id"), "kind": kind, **values}
+    return df.select(*[values.get(name, F.lit(None)).cast(t).alias(name) for name, t in types.items()])
+
+
+def stock_moves(allocated: DataFrame, opening: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows that :func:`fold_costs` reads: lines with their sales price, receipts with a ``cycle``, opening stock."""
+    lines = _fold_rows(
+        allocated.join(products.select("product_id", "price"), "product_id", "left"),
+        F.when(F.col("shipped_qty") > 0, SALE).otherwise(LOST), cycle=F.col("cycle"), day=F.col("order_date"),
+        order_ts=F.col("order_ts"), line_id=F.col("line_id"), order_id=F.col("order_id"),
+        customer_id=F.col("customer_id"), qty=F.col("shipped_qty"),
+        amount=cents(F.col("price") * F.col("shipped_qty")), lost=F.col("backorder_qty"))
+    received = _fold_rows(receipts, F.lit(RECEIPT), cycle=F.col("cycle"), day=F.col("day"), qty=F.col("r_qty"),
+                          amount=F.col("r_cents"))
+    opened = _fold_rows(opening, F.lit(OPENING), cycle=F.lit(0), qty=F.greatest(F.col("q0"), F.lit(0)),
+                        amount=F.col("v0"))
+    return lines.unionByName(received).unionByName(opened)
+
+
+def closes(days: DataFrame) -> DataFrame:
+    """A row for the close of each product-day, which :func:`fold_costs` values; ``qty`` is its closing units."""
+    return _fold_rows(days, F.lit(CLOSE), cycle=F.col("cycle") + F.col("sellout"), day=F.col("day"), qty=F.col("qty"))
+
+
+def in_cycles(moves: DataFrame, partitions: int | None, *spread) -> DataFrame:
+    """``moves`` dealt by product and stock cycle (and ``spread``), in the order that :func:`fold_costs` needs."""
+    keys = ["product_id", "cycle", *spread]
+    keyed = moves.repartition(partitions, *keys) if partitions else moves.repartition(*keys)
+    return keyed.sortWithinPartitions(
+        "product_id", "cycle", F.col("day").asc_nulls_first(), "kind", "order_ts", "line_id")
 
 
 def cost_shipments(allocated: DataFrame, days: DataFrame, opening: DataFrame, receipts: DataFrame,
@@ -225,38 +285,11 @@ def cost_shipments(allocated: DataFrame, days: DataFrame, opening: DataFrame, re
     half away from zero. The fold is keyed by (product, stock cycle) and sorted
     by Spark, so a busy product spreads over as many tasks as it has cycles.
     """
-    null_long = F.lit(None).cast("bigint")
-    sales = allocated.where(F.col("shipped_qty") > 0).join(
-        products.select("product_id", "price"), "product_id", "left").select(
-        "product_id", "cycle", F.col("order_date").alias("day"), F.lit(1).alias("kind"),
-        "order_ts", "line_id", "order_id", "order_date", "customer_id",
-        F.col("shipped_qty").cast("bigint").alias("qty"), F.lit(0).cast("bigint").alias("amount"),
-        cents(F.col("price") * F.col("shipped_qty")).alias("sales_cents"),
-    )
     # a receipt at the close of a day belongs to the cycle after that day's sell-out
-    rec = receipts.join(days.select("product_id", "day", "cycle", "sellout"), ["product_id", "day"],
-                        "inner").select(
-        "product_id", (F.col("cycle") + F.col("sellout")).alias("cycle"), "day",
-        F.lit(2).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("order_ts"),
-        null_long.alias("line_id"), null_long.alias("order_id"),
-        F.lit(None).cast("date").alias("order_date"), null_long.alias("customer_id"),
-        F.col("r_qty").alias("qty"), F.col("r_cents").alias("amount"), null_long.alias("sales_cents"),
-    )
-    opening_rows = opening.select(
-        "product_id", F.lit(0).cast("bigint").alias("cycle"), F.lit(None).cast("date").alias("day"),
-        F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("order_ts"),
-        null_long.alias("line_id"), null_long.alias("order_id"),
-        F.lit(None).cast("date").alias("order_date"), null_long.alias("customer_id"),
-        F.greatest(F.col("q0"), F.lit(0)).alias("qty"), F.col("v0").alias("amount"),
-        null_long.alias("sales_cents"),
-    )
-    events = sales.unionByName(rec).unionByName(opening_rows)
-    keyed = (events.repartition(partitions, "product_id", "cycle") if partitions
-             else events.repartition("product_id", "cycle"))
-    ordered = keyed.sortWithinPartitions(
-        "product_id", "cycle", F.col("day").asc_nulls_first(), "kind", "order_ts", "line_id"
-    )
-    return ordered.mapInArrow(_cost_fold, _FOLD_SCHEMA)
+    received = receipts.join(days.select("product_id", "day", (F.col("cycle") + F.col("sellout")).alias("cycle")),
+                             ["product_id", "day"])
+    moves = stock_moves(allocated.where(F.col("shipped_qty") > 0), opening, received, products)
+    return in_cycles(moves, partitions).mapInArrow(_cost_fold, _FOLD_SCHEMA)
 
 
 def cost_sales(costed_cents: DataFrame) -> DataFrame:

@@ -80,13 +80,13 @@ def ledger_facts(long_table: DataFrame, purchase_orders: DataFrame, products: Da
 
 def _replayed_year(t: Tables, products: DataFrame, root: str) -> DataFrame:
     """The long ledger table of 2017 with the reorder settings of ``products``, written under ``root``."""
-    lines = demand.valid_lines(t.order_lines, t.products)
+    lines = demand.demanded(t.order_lines, t.products, "order_id", "customer_id")
     stock = lg.opening_state(t.opening_stock, t.products)
     orders = replay.open_orders_from_export(t.purchase_orders, t.products)
     long_table = replay.replay(stock, orders, lines, products, t.suppliers, YEAR_START, YEAR_END,
                                work_dir=f"{root}/_work").unionByName(
         replay.unstocked_backorders(lines, stock, YEAR_START, YEAR_END))
-    write_table(long_table, f"{root}/ledger", ["record_type"])
+    write_table(long_table, f"{root}/ledger")
     return t.spark.read.parquet(f"{root}/ledger")
 
 
@@ -138,8 +138,8 @@ def late_line_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     t = Tables(spark, data_dir)
     ledger = StoredLedger(spark, out_dir or new_run_folder(spark, "late_line_backfill"), YEAR_START, YEAR_END)
-    lines = demand.valid_lines(t.order_lines, t.products)
-    in_time, late = lines.where(~demand.is_late()), lines.where(demand.is_late())
+    in_time, late = (demand.demanded(t.order_lines.where(when), t.products, "order_id", "customer_id")
+                     for when in (~demand.is_late(), demand.is_late()))
     given = (lg.opening_state(t.opening_stock, t.products), replay.open_orders_from_export(t.purchase_orders, t.products))
     if ledger.version() is None:
         ledger.create(*given, in_time, t.products, t.suppliers)

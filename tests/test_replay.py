@@ -76,3 +76,21 @@ def test_overdue_orders_hold_back_reorders_and_never_arrive(spark):
     raised = sorted((r.product_id, r.day.day, r.qty) for r in out if r.record_type == "order")
     assert raised == [(2, 1, 2), (2, 2, 2), (3, 1, 3), (4, 1, 0), (4, 2, 0), (4, 3, 0)]
     assert sorted((r.product_id, r.day.day) for r in out if r.record_type == "receipt") == [(2, 2), (2, 3), (4, 2), (4, 3)]
+
+
+def test_lines_are_served_and_costed_once(spark):
+    """Sales, lost units and stock values come from one pass, and idle days need no rows of their own."""
+    products = spark.createDataFrame([(1, 1, Decimal("8"), Decimal("6"), 0, 0)], "product_id long, supplier_id long, "
+                                     "price decimal(10,4), cost_price decimal(10,4), reorder_level int, reorder_quantity int")
+    suppliers = spark.createDataFrame([(1, 1, 0)], "supplier_id long, lead_time int, delay_time int")
+    stock = spark.createDataFrame([(1, 3, 1000)], "product_id long, q0 long, v0 long")
+    orders = spark.createDataFrame([], "purchase_id long, product_id long, due date, qty long, cents long")
+    lines = spark.createDataFrame(
+        [(n, n, dt.datetime(2017, 1, 2, 9, n), D(2017, 1, 2), 1, 1, 2) for n in (1, 2)],
+        "line_id long, order_id long, order_ts timestamp_ntz, order_date date, customer_id long, product_id long, quantity int")
+    out = replay.replay(stock, orders, lines, products, suppliers, D(2017, 1, 1), D(2017, 1, 3))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "sequence(" not in plan
+    rows = sorted((r.record_type, r.day.day, r.qty, r.amount, r.cost) for r in out.collect())
+    assert rows == [("backorder", 2, 1, None, None), ("sale", 2, 1, 800, 333), ("sale", 2, 2, 1600, 667),
+                    ("snapshot", 1, 3, 1000, None), ("snapshot", 2, 0, 0, None), ("snapshot", 3, 0, 0, None)]
