@@ -18,7 +18,7 @@ from stockroom.operators import ledger as lg
 from stockroom.operators.restatement import StoredLedger
 from stockroom.plans.common import Tables
 from stockroom.plans.replenishment import reorder_policy
-from stockroom.sources.tables import new_run_folder, overwrite_partitions, write_table
+from stockroom.sources.tables import computed_once, new_run_folder, overwrite_partitions, write_table
 
 YEAR_START = dt.date(2017, 1, 1)
 YEAR_END = dt.date(2017, 12, 31)
@@ -78,9 +78,8 @@ def ledger_facts(long_table: DataFrame, purchase_orders: DataFrame, products: Da
     return facts
 
 
-def _replayed_year(t: Tables, products: DataFrame, root: str) -> DataFrame:
+def _replayed_year(t: Tables, lines: DataFrame, products: DataFrame, root: str) -> DataFrame:
     """The long ledger table of 2017 with the reorder settings of ``products``, written under ``root``."""
-    lines = demand.demanded(t.order_lines, t.products, "order_id", "customer_id")
     stock = lg.opening_state(t.opening_stock, t.products)
     orders = replay.open_orders_from_export(t.purchase_orders, t.products)
     long_table = replay.replay(stock, orders, lines, products, t.suppliers, YEAR_START, YEAR_END,
@@ -93,7 +92,9 @@ def _replayed_year(t: Tables, products: DataFrame, root: str) -> DataFrame:
 def _run(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> str:
     t = Tables(spark, data_dir)
     root = out_dir or new_run_folder(spark, job)
-    facts = ledger_facts(_replayed_year(t, t.products, root), t.purchase_orders, t.products)
+    with computed_once(demand.demanded(t.order_lines, t.products, "order_id", "customer_id")) as lines:
+        ledger = _replayed_year(t, lines, t.products, root)
+    facts = ledger_facts(ledger, t.purchase_orders, t.products)
     for name, df in facts.items():
         if name == "daily_inventory_fact":
             overwrite_partitions(df, f"{root}/{name}", ["inventory_date"])
@@ -175,7 +176,10 @@ def reorder_policy_backtest(spark: SparkSession, data_dir: str, out_dir: str | N
     root = out_dir or new_run_folder(spark, "reorder_policy_backtest")
     new = replenishment.apply_reorder_policy(t.products, reorder_policy(spark, data_dir))
     write_table(new, f"{root}/products")
-    old_year = _replayed_year(t, t.products, f"{root}/old")
-    new_year = _replayed_year(t, spark.read.parquet(f"{root}/products"), f"{root}/new")
+    with computed_once(demand.demanded(t.order_lines, t.products)) as lines:
+        # neither lost units nor stock value depends on who ordered, so these ledgers leave that out
+        lines = lines.withColumns({c: F.lit(None).cast("bigint") for c in ("order_id", "customer_id")})
+        old_year = _replayed_year(t, lines, t.products, f"{root}/old")
+        new_year = _replayed_year(t, lines, spark.read.parquet(f"{root}/products"), f"{root}/new")
     return _policy_outcome(old_year, "old").join(_policy_outcome(new_year, "new"), "product_id").select(
         "product_id", "old_lost_qty", "new_lost_qty", "old_avg_stock_value", "new_avg_stock_value")

@@ -9,7 +9,10 @@ directory.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,19 @@ def shuffle_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, kept on the executors' disks within the ``with`` block, so steps that share it don't repeat its work.
+
+    It keeps its partitioning, which spares later joins and aggregates on the same keys an exchange.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def output_root(spark: SparkSession, root: str | None = None) -> str:
     """Folder under which jobs write their tables.
 

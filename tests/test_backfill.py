@@ -81,3 +81,11 @@ def test_daily_purchase_orders_and_policy_backtest(spark, sf0001, scratch):
     lost = {r.product_id: r.q for r in spark.read.parquet(f"{scratch}/daily-orders/backorders_fact")
             .groupBy("product_id").agg(F.sum("quantity").alias("q")).collect()}
     assert all(r.old_lost_qty == lost.get(r.product_id, 0) for r in result)
+
+
+def test_both_replays_of_the_backtest_share_their_lines(spark, sf0001, scratch, monkeypatch):
+    cleaned, original = [], demand.demanded
+    monkeypatch.setattr(demand, "demanded", lambda *given: cleaned.append(original(*given)) or cleaned[-1])
+    backfill.reorder_policy_backtest(spark, sf0001, f"{scratch}/backtest-once")
+    assert len(cleaned) == 1 and "customer_id" not in cleaned[0].columns
+    assert not cleaned[0].is_cached
