@@ -39,17 +39,19 @@ def valid_lines(order_lines: DataFrame, products: DataFrame, partitions: int | N
     per-day demand aggregate and the within-day allocation window, and it
     spreads a busy product over as many tasks as it has trading days. The parts are never merged,
     as the de-duplication holds all lines of a part in memory.
+
+    If there is a column ``late``, a line counts as late only if no copy of it came in time.
     """
     known = products.select("product_id")
     keyed = order_lines.where(F.col("quantity") > 0).withColumn("order_date", F.to_date("order_ts"))
     # joins on the date add this filter; stated here, all their branches share one exchange
     keyed = keyed.where(F.col("order_date").isNotNull())
     by_key = keyed.repartition(partitions or shuffle_parts(order_lines), "product_id", "order_date")
-    return (
-        by_key
-        .distinct()
-        .join(known, "product_id", "left_semi")
-    )
+    if "late" in keyed.columns:
+        single = by_key.groupBy(*[c for c in keyed.columns if c != "late"]).agg(F.min("late").alias("late"))
+    else:
+        single = by_key.distinct()
+    return single.join(known, "product_id", "left_semi")
 
 
 def demanded(order_lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:

@@ -78,22 +78,21 @@ class StoredLedger:
                     f"{self.root}/restated/version=0")
 
     def apply(self, late: DataFrame, lines: DataFrame, stock: DataFrame, open_orders: DataFrame, products: DataFrame,
-              suppliers: DataFrame) -> int:
+              suppliers: DataFrame, all_lines: DataFrame | None = None) -> int:
         """Serve ``late`` lines in their place; returns the version that holds the result.
 
         ``lines`` are those in the ledger so far; late ones may be among them. The other arguments are those the
         ledger began with. Lines that it already holds change nothing, so a batch may be applied again.
+
+        Where it is known that the ledger holds none of the late lines, ``all_lines`` may give ``lines`` and ``late``
+        as one table with every line once. They are then neither looked up in the ledger nor told apart again.
         """
         before = self.version()
         version, s = before + 1, date_lit(self.start)
         work = f"{self.root}/_work/version={version}"
         table, days = self.ledger(before), self.days(before)
-        key = ["product_id", "order_date", "line_id"]
-        write_table(late.where(F.col("order_date").between(s, date_lit(self.end))).dropDuplicates(["line_id"]), f"{work}/given")
-        given = self.spark.read.parquet(f"{work}/given")
-        held = table.where(F.col("record_type").isin("sale", "backorder")).select(
-            "product_id", F.col("day").alias("order_date"), F.col("ref_id").alias("line_id")).join(given, key, "left_semi")
-        write_table(given.join(held, key, "left_anti"), f"{work}/late")
+        late = late.where(F.col("order_date").between(s, date_lit(self.end)))
+        write_table(late if all_lines is not None else self._not_held(late, table, f"{work}/given"), f"{work}/late")
         late = self.spark.read.parquet(f"{work}/late")
         if late.isEmpty():
             return before
@@ -106,14 +105,25 @@ class StoredLedger:
         write_table(self._until_equal(begun, plan, table, days), f"{work}/restated")
         restated = self.spark.read.parquet(f"{work}/restated")
         kept = plan.join(restated, "product_id").where(F.col("day") <= F.col("last")).select(plan.columns)
-        again = lines.join(late.select("line_id", "order_date"), ["line_id", "order_date"], "left_anti").select(late.columns)
-        again = again.unionByName(late).join(restated, "product_id").where(
+        if all_lines is None:
+            all_lines = lines.join(late.select("line_id", "order_date"), ["line_id", "order_date"], "left_anti").select(
+                late.columns).unionByName(late)
+        again = all_lines.join(restated, "product_id").where(
             F.col("order_date").between(F.col("first"), F.col("last"))).select(late.columns)
         ledger = replay.serve_days(kept, begun, again, products).unionByName(
             replay.unstocked_backorders(late, stock, self.start, self.end))
         self._write(version, ledger, kept, restated)
         return version
 
+    def _not_held(self, late: DataFrame, table: DataFrame, path: str) -> DataFrame:
+        """The lines of ``late``, each once, that the ledger ``table`` doesn't have; ``late`` is written to ``path``."""
+        key = ["product_id", "order_date", "line_id"]
+        write_table(late.dropDuplicates(["line_id"]), path)
+        given = self.spark.read.parquet(path)
+        held = table.where(F.col("record_type").isin("sale", "backorder")).select(
+            "product_id", F.col("day").alias("order_date"), F.col("ref_id").alias("line_id")).join(given, key, "left_semi")
+        return given.join(held, key, "left_anti")
+
     def _state_before(self, touched: DataFrame, table: DataFrame, days: DataFrame, stock: DataFrame) -> DataFrame:
         """Units and value of each product before its first late line, with that day as ``since``; ``latest`` is its last."""
         closes = table.where(F.col("record_type") == "snapshot").select(

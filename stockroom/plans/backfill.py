@@ -139,12 +139,15 @@ def late_line_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     t = Tables(spark, data_dir)
     ledger = StoredLedger(spark, out_dir or new_run_folder(spark, "late_line_backfill"), YEAR_START, YEAR_END)
-    in_time, late = (demand.demanded(t.order_lines.where(when), t.products, "order_id", "customer_id")
-                     for when in (~demand.is_late(), demand.is_late()))
+    received = t.order_lines.withColumn("late", demand.is_late()).where("late is not null")
     given = (lg.opening_state(t.opening_stock, t.products), replay.open_orders_from_export(t.purchase_orders, t.products))
-    if ledger.version() is None:
-        ledger.create(*given, in_time, t.products, t.suppliers)
-    ledger.apply(late, in_time, *given, t.products, t.suppliers)
+    with computed_once(demand.demanded(received, t.products, "order_id", "customer_id", "late")) as lines:
+        in_time, late = lines.where("not late").drop("late"), lines.where("late").drop("late")
+        if ledger.version() is None:
+            ledger.create(*given, in_time, t.products, t.suppliers)
+            ledger.apply(late, in_time, *given, t.products, t.suppliers, all_lines=lines)
+        else:
+            ledger.apply(late, in_time, *given, t.products, t.suppliers)
     return ledger.changed_closes().select(
         "product_id", F.col("day").alias("inventory_date"), F.col("old_qty").alias("old_quantity"), F.col("qty").alias("quantity"),
         from_cents(F.col("old_cents")).alias("old_cost_value"), from_cents(F.col("cents")).alias("cost_value"))

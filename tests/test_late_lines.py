@@ -1,5 +1,7 @@
 """A ledger that late lines correct equals one that had all lines from the start."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,19 @@ def test_a_job_that_stops_halfway_leaves_the_ledger(spark, case):
     spark.read.parquet(f"{full}/ledger").limit(50).write.parquet(f"{out}/ledger/version=2")
     store = StoredLedger(spark, out, backfill.YEAR_START, backfill.YEAR_END)
     assert store.version() == 1 and _same(store.ledger(), spark.read.parquet(f"{full}/ledger"))
+
+
+def test_ledger_and_correction_share_their_lines(spark, data_root, scratch, monkeypatch):
+    cleaned, original = [], demand.demanded
+    monkeypatch.setattr(demand, "demanded", lambda *given: cleaned.append(original(*given)) or cleaned[-1])
+    backfill.late_line_backfill(spark, f"{data_root}/sf0.001", f"{scratch}/late-once")
+    assert len(cleaned) == 1 and not cleaned[0].is_cached
+
+
+def test_a_line_with_a_copy_in_time_is_not_late(spark):
+    at = dt.datetime(2017, 3, 1, 9)
+    lines = spark.createDataFrame(
+        [(1, at, 7, 2, True), (1, at, 7, 2, False), (2, at, 7, 3, True), (2, at, 7, 3, True)],
+        "line_id long, order_ts timestamp_ntz, product_id long, quantity int, late boolean")
+    found = demand.demanded(lines, spark.createDataFrame([(7,)], "product_id long"), "late").collect()
+    assert sorted((r.line_id, r.late) for r in found) == [(1, False), (2, True)]
